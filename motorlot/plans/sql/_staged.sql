@@ -1,5 +1,6 @@
-rng AS (
-  SELECT min(snapshot_date) AS first_d, max(snapshot_date) AS last_d FROM listing_snapshots
+-- uses: range
+ls AS (
+  SELECT l.* FROM listing_snapshots l, rng WHERE l.snapshot_date >= rng.first_d AND l.snapshot_date <= rng.last_d
 ),
 staged AS (
   SELECT snapshot_date, car_id,
@@ -16,6 +17,6 @@ staged AS (
   FROM (
     SELECT *, row_number() OVER (PARTITION BY snapshot_date, car_id
                                  ORDER BY ad_date DESC NULLS LAST, indx DESC) AS rn
-    FROM listing_snapshots WHERE car_id IS NOT NULL
+    FROM ls WHERE car_id IS NOT NULL
   ) WHERE rn = 1
 )

@@ -3,7 +3,7 @@ trim_first AS (
   SELECT brand, model,
          CASE WHEN class IS NULL OR class = '' THEN 'Basic' ELSE replace(class, 'None', 'Basic') END AS class,
          min(snapshot_date) AS fd
-  FROM listing_snapshots WHERE brand IS NOT NULL AND model IS NOT NULL
+  FROM ls WHERE brand IS NOT NULL AND model IS NOT NULL
   GROUP BY 1, 2, 3
 ),
 classes AS (
@@ -18,7 +18,7 @@ obs AS (
   WHERE brand IS NOT NULL AND model IS NOT NULL AND snapshot_date >= first_d AND snapshot_date <= last_d
 ),
 pairs AS (
-  SELECT brand, model, min(snapshot_date) AS fd FROM listing_snapshots GROUP BY brand, model
+  SELECT brand, model, min(snapshot_date) AS fd FROM ls GROUP BY brand, model
 ),
 day_one AS (
   SELECT brand, model, min(body) AS body FROM (
