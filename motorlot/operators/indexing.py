@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motorlot.session import ensure_checkpoint_dir
+
 # Rows per range partition aimed at when numbering; a few million keeps
 # each task's sort in memory.
 ROWS_PER_PARTITION = 2_000_000
@@ -40,6 +42,7 @@ def contiguous_index(
     partition_by = list(partition_by or [])
     keys = [F.col(c) for c in partition_by] + [_order_col(c) for c in order]
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (

@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlot.functions.text import capitalize_first, fuel_alias, title_case_runs, transmission_label
+from motorlot.functions.text import (
+    capitalize_first,
+    class_key,
+    clean_class,
+    fuel_alias,
+    standardize_class,
+    title_case_runs,
+    transmission_label,
+)
 
 
 def _attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -218,3 +226,10 @@ def classes_by_model(modelled: DataFrame, brand: str | None = None, model: str |
         .withColumn("label", title_case_runs("class_new"))
         .orderBy(F.asc_nulls_first("brand"), F.asc_nulls_first("model"), F.asc_nulls_first("value"))
     )
+
+
+def class_mapping(listings: DataFrame) -> DataFrame:
+    """Each raw trim text (NULL included) with its count, warehouse key and cleaned trim."""
+    counts = listings.groupBy("class").agg(F.count(F.lit(1)).alias("count"))
+    key = class_key("class")
+    return counts.select("class", "count", key.alias("class_key"), standardize_class(clean_class(key)).alias("class_new"))

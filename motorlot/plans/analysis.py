@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorlot.operators import cleaning, reports
+from motorlot.operators import cleaning, reports, stats
 from motorlot.plans.frames import analysis_frames, view_frame
+from motorlot.sources import tables
 
 
 def listing_view(spark: SparkSession, root: str) -> DataFrame:
@@ -106,3 +107,48 @@ def models_by_brand(spark: SparkSession, root: str) -> DataFrame:
 
 def classes_by_model(spark: SparkSession, root: str) -> DataFrame:
     return reports.classes_by_model(analysis_frames(spark, root).modelled)
+
+
+# ---------------------------------------------------------------- distributions
+
+
+def _series(spark: SparkSession, root: str) -> DataFrame:
+    fr = analysis_frames(spark, root)
+    return stats.series_frame({"clean": fr.clean, "capped": fr.capped, "modelled": fr.modelled})
+
+
+def numeric_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of price over clean listings and of km over modelled listings."""
+    fr = analysis_frames(spark, root)
+    return stats.numeric_summary(fr.clean, "price").unionByName(stats.numeric_summary(fr.modelled, "km"))
+
+
+def approx_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based quartiles of price (clean) and km (modelled), for inputs too large to sort."""
+    fr = analysis_frames(spark, root)
+    return stats.approx_quartiles(fr.clean, "price").unionByName(stats.approx_quartiles(fr.modelled, "km"))
+
+
+def histogram(spark: SparkSession, root: str) -> DataFrame:
+    return stats.histogram(_series(spark, root))
+
+
+def density_curve(spark: SparkSession, root: str) -> DataFrame:
+    return stats.density_curve(_series(spark, root))
+
+
+def box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return stats.box_stats(_series(spark, root), ["series"])
+
+
+def price_spread(spark: SparkSession, root: str) -> DataFrame:
+    return stats.price_spread(analysis_frames(spark, root).capped)
+
+
+def price_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return stats.price_correlation(analysis_frames(spark, root).modelled)
+
+
+def class_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw trim text with its warehouse key, its cleaned trim and its row count."""
+    return reports.class_mapping(tables.listings(spark, root))

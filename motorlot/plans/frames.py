@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from motorlot.operators import cleaning
 from motorlot.operators.warehouse import WarehouseState, listing_view, rebuild_state
+from motorlot.session import ensure_checkpoint_dir
 from motorlot.sources import tables
 
 
@@ -43,10 +44,16 @@ def view_frame(spark: SparkSession, root: str) -> DataFrame:
     return listing_view(state.fact, state.classes, state.bodies)
 
 
+def materialized_view(spark: SparkSession, root: str) -> tuple[DataFrame, _dt.date]:
+    """The view written once to reliable storage, so several reports reuse it without recomputing."""
+    ensure_checkpoint_dir(spark)
+    state, _, last = warehouse(spark, root)
+    return listing_view(state.fact, state.classes, state.bodies).checkpoint(eager=True), last
+
+
 def analysis_frames(spark: SparkSession, root: str) -> AnalysisFrames:
     """view, clean, capped and modelled listings; ages are counted as of the last snapshot."""
-    state, _, last = warehouse(spark, root)
-    view = listing_view(state.fact, state.classes, state.bodies)
+    view, last = materialized_view(spark, root)
     clean = cleaning.clean_listings(view, tables.cities(spark, root), last)
     capped = cleaning.cap_price(clean)
     modelled = cleaning.drop_new_car_noise(capped)
