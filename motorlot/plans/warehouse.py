@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlot.operators import warehouse as wh
+from motorlot.operators.literal_load import literal_full_load, literal_incremental_load
 from motorlot.session import new_work_dir
 from motorlot.sources import storage, tables
 
@@ -231,3 +232,16 @@ def daily_replay_bodies(spark: SparkSession, root: str, state_root: str | None =
 
 def daily_replay_classes(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
     return daily_replay_state(spark, root, state_root).classes
+
+
+def incremental_load_literal(spark: SparkSession, root: str) -> DataFrame:
+    """Fact table after the original statements' first load and daily load of the first two dates."""
+    listings, observations = _inputs(spark, root)
+    days = snapshot_dates(listings)
+    out = new_work_dir(spark, "literal")
+    state = literal_full_load(_day(listings, days[0]), _day(observations, days[0]))
+    state.fact.write.mode("overwrite").parquet(f"{out}/{days[0]}/{FACT_TABLE}")
+    if len(days) > 1:
+        state = literal_incremental_load(state, _day(listings, days[1]), _day(observations, days[1]))
+        state.fact.write.mode("overwrite").parquet(f"{out}/{days[1]}/{FACT_TABLE}")
+    return spark.read.parquet(f"{out}/{days[min(1, len(days) - 1)]}/{FACT_TABLE}")
