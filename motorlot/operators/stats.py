@@ -19,18 +19,21 @@ from motorlot.session import ensure_checkpoint_dir
 
 from motorlot.functions.text import transmission_label
 
-# Series of the distribution plots: name, frame, value expression.
+# Series of the distribution plots: name, frame, column, divisor.
 SERIES = [
-    ("price_k_clean", "clean", F.col("price") / F.lit(1000.0)),
-    ("price_k_capped", "capped", F.col("price") / F.lit(1000.0)),
-    ("model_year_capped", "capped", F.col("model_year").cast("double")),
-    ("km_modelled", "modelled", F.col("km").cast("double")),
+    ("price_k_clean", "clean", "price", 1000.0),
+    ("price_k_capped", "capped", "price", 1000.0),
+    ("model_year_capped", "capped", "model_year", 1.0),
+    ("km_modelled", "modelled", "km", 1.0),
 ]
 
 
 def series_frame(frames: dict[str, DataFrame]) -> DataFrame:
     """(series, v) rows of the plotted series, NULL values left out."""
-    parts = [frames[f].select(F.lit(name).alias("series"), expr.alias("v")) for name, f, expr in SERIES]
+    parts = [
+        frames[f].select(F.lit(name).alias("series"), (F.col(c).cast("double") / F.lit(div)).alias("v"))
+        for name, f, c, div in SERIES
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

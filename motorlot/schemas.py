@@ -4,6 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+_TYPES = {
+    "int": T.IntegerType(),
+    "smallint": T.ShortType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(),
+    "binary": T.BinaryType(),
+    "array<double>": T.ArrayType(T.DoubleType()),
+}
+
+
+def struct(ddl: str) -> T.StructType:
+    """A StructType from ``"name type, ..."`` with simple types; needs no running session."""
+    fields = []
+    for part in ddl.split(","):
+        name, typ = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[typ.strip()], True))
+    return T.StructType(fields)
+
 RAW_LISTING_DDL = (
     "indx int, car_id string, title string, model_year int, ad_date date, transmission boolean, "
     "price string, fingerprint string, fuel string, brand string, model string, color string, "
@@ -17,11 +39,11 @@ FACT_DDL = (
     "fingerprint string, km int, color string, fuel string, city string"
 )
 
-RAW_LISTING = T.StructType.fromDDL(RAW_LISTING_DDL)
-RAW_BODY = T.StructType.fromDDL(RAW_BODY_DDL)
-BODY_DIM = T.StructType.fromDDL(BODY_DIM_DDL)
-CLASS_DIM = T.StructType.fromDDL(CLASS_DIM_DDL)
-FACT = T.StructType.fromDDL(FACT_DDL)
+RAW_LISTING = struct(RAW_LISTING_DDL)
+RAW_BODY = struct(RAW_BODY_DDL)
+BODY_DIM = struct(BODY_DIM_DDL)
+CLASS_DIM = struct(CLASS_DIM_DDL)
+FACT = struct(FACT_DDL)
 
 FACT_COLUMNS = [f.name for f in FACT.fields]
 RAW_LISTING_COLUMNS = [f.name for f in RAW_LISTING.fields]

@@ -11,12 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from motorlot.schemas import struct
+
 from motorlot.operators.features import Encoders
 from motorlot.operators.models import LinearModel, MLPModel
 
-_LINEAR = T.StructType.fromDDL("intercept double, w_num array<double>, w_model array<double>, w_fuel array<double>")
-_META = T.StructType.fromDDL("as_of_year int, n_models int, n_fuels int")
-_MLP = T.StructType.fromDDL("payload binary")
+_LINEAR = struct("intercept double, w_num array<double>, w_model array<double>, w_fuel array<double>")
+_META = struct("as_of_year int, n_models int, n_fuels int")
+_MLP = struct("payload binary")
 
 
 @dataclass

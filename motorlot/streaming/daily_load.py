@@ -25,17 +25,19 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+
+from motorlot.schemas import struct
 from pyspark.sql.streaming import StreamingQuery
 
 from motorlot.plans import warehouse as wp
 from motorlot.sources import storage
 
-LISTING_STREAM_SCHEMA = T.StructType.fromDDL(
+LISTING_STREAM_SCHEMA = struct(
     "indx int, car_id string, title string, model_year int, ad_date date, transmission boolean, price string, "
     "fingerprint string, fuel string, brand string, model string, color string, class string, km string, "
     "city string, snapshot_date date, landed_at timestamp"
 )
-BODY_STREAM_SCHEMA = T.StructType.fromDDL(
+BODY_STREAM_SCHEMA = struct(
     "id bigint, brand string, model string, body string, snapshot_date date, landed_at timestamp"
 )
 _ARRIVED = "_arrived"
