@@ -81,15 +81,7 @@ def fingerprint(car_id, price) -> Column:
 def digits_to_int(text) -> Column:
     """Keep only 0-9; no digit left gives 0, NULL stays NULL, overflow gives NULL."""
     d = F.regexp_replace(_col(text), r"[^0-9]", "")
-    # Leading zeros cannot overflow; strip them so the length test is exact.
-    d = F.regexp_replace(d, r"^0+(?=[0-9])", "")
-    return (
-        F.when(_col(text).isNull(), F.lit(None).cast("int"))
-        .when(d == "", F.lit(0))
-        .when(F.length(d) > 10, F.lit(None).cast("int"))
-        .otherwise(d.try_cast("bigint"))
-        .try_cast("int")
-    )
+    return F.when(d == "", F.lit(0)).otherwise(d.try_cast("int"))
 
 
 def class_key(cls) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlot.functions.text import class_key, digits_to_int, strip_ws
-from motorlot.operators.indexing import contiguous_index
+from motorlot.operators.indexing import checked_broadcast, contiguous_index
 from motorlot.schemas import FACT_COLUMNS, STAGED_COLUMNS
 
 PAIR = ["brand", "model"]
@@ -274,25 +274,28 @@ def rebuild_state(
         )
     )
 
-    # Fact: stage every day, resolve its trim id, then fold each car's days.
-    staged = resolve_class_id(stage_listings(rows, by_date=True, keep_trim=True), classes)
-    first = staged.groupBy("car_id").agg(
-        F.min(F.struct("snapshot_date", "model_year", "transmission", "km", "color", "fuel", "city", "fingerprint")).alias("f"),
-        F.max(F.struct(F.when(F.col("class_id").isNotNull(), F.col("snapshot_date")).alias("d"), "class_id")).alias("k"),
-    )
-    hist = staged.select("car_id", "snapshot_date", "price", "fingerprint", "ad_date").join(
-        first.select("car_id", F.col("f.snapshot_date").alias("_d0"), F.col("f.fingerprint").alias("_fp0")), "car_id"
-    )
+    # Fact: one hash partitioning on car_id serves staging, the per-car
+    # window and the final fold; the trim lookup is a broadcast of the
+    # class dimension, so it keeps that partitioning.
+    by_car = rows.repartition("car_id")
+    staged = resolve_class_id(stage_listings(by_car, by_date=True, keep_trim=True), checked_broadcast(classes))
+    w = Window.partitionBy("car_id").orderBy("snapshot_date")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d0 = F.first("snapshot_date").over(whole)
+    fp0 = F.first("fingerprint").over(whole)
+    prev_fp = F.last("fingerprint", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    hist = staged.withColumn("_d0", d0).withColumn("_fp0", fp0).withColumn("_prev", prev_fp)
     # Only the first day and days with a non-NULL fingerprint can change the
-    # price, and nothing changes once the first fingerprint is NULL.
-    hist = hist.filter(
-        (F.col("snapshot_date") == F.col("_d0")) | (F.col("_fp0").isNotNull() & F.col("fingerprint").isNotNull())
+    # price; nothing changes once the first fingerprint is NULL. A change is
+    # a fingerprint different from the last non-NULL one before it.
+    is_first = F.col("snapshot_date") == F.col("_d0")
+    changed = F.col("_fp0").isNotNull() & F.col("fingerprint").isNotNull() & (F.col("fingerprint") != F.col("_prev"))
+    folded = hist.groupBy("car_id").agg(
+        F.min(F.struct("snapshot_date", "model_year", "transmission", "km", "color", "fuel", "city")).alias("f"),
+        F.max(F.when(is_first | changed, F.struct("snapshot_date", "price", "fingerprint", "ad_date"))).alias("p"),
+        F.max(F.struct(F.when(F.col("class_id").isNotNull(), F.col("snapshot_date")).alias("d"), "class_id")).alias("k"),
     )
-    w = Window.partitionBy("car_id").orderBy("snapshot_date")
-    hist = hist.withColumn("_prev", F.lag("fingerprint").over(w))
-    changes = hist.filter((F.col("snapshot_date") == F.col("_d0")) | (F.col("fingerprint") != F.col("_prev")))
-    last_change = changes.groupBy("car_id").agg(F.max(F.struct("snapshot_date", "price", "fingerprint", "ad_date")).alias("p"))
-    fact = first.join(last_change, "car_id").select(
+    fact = folded.select(
         "car_id",
         F.col("k.class_id").alias("class_id"),
         F.col("f.model_year").alias("model_year"),
