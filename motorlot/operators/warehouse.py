@@ -323,3 +323,61 @@ def listing_view(fact: DataFrame, classes: DataFrame, bodies: DataFrame) -> Data
     """
     v = fact.join(classes, "class_id").join(bodies, PAIR)
     return v.select(*FACT_COLUMNS, "model", "brand", "class", "body")
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def daily_changes(listings: DataFrame) -> DataFrame:
+    """Per snapshot date: cars listed, new, repriced, with changed km, and delisted since the previous date.
+
+    New: first staged that day. Repriced / km changed: staged on this and the
+    previous snapshot date with different non-NULL fingerprints / different
+    km. Delisted: staged on the previous snapshot date but not on this one.
+    Per-car windows over one ``car_id`` partitioning; the calendar of
+    snapshot dates is one row per day.
+    """
+    staged = stage_listings(listings.repartition("car_id"), by_date=True)
+    days = listings.select("snapshot_date").distinct()
+    calendar = days.withColumn("_prev_day", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))).withColumn(
+        "_next_day", F.lead("snapshot_date").over(Window.orderBy("snapshot_date"))
+    )
+    w = Window.partitionBy("car_id").orderBy("snapshot_date")
+    h = (
+        staged.join(F.broadcast(calendar), "snapshot_date")
+        .withColumn("_seen_before", F.lag("snapshot_date").over(w))
+        .withColumn("_seen_after", F.lead("snapshot_date").over(w))
+        .withColumn("_fp_before", F.lag("fingerprint").over(w))
+        .withColumn("_km_before", F.lag("km").over(w))
+    )
+    consecutive = F.col("_seen_before").isNotNull() & (F.col("_seen_before") == F.col("_prev_day"))
+    per_day = h.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("listed"),
+        F.count(F.when(F.col("_seen_before").isNull(), 1)).alias("new"),
+        F.count(F.when(consecutive & (F.col("fingerprint") != F.col("_fp_before")), 1)).alias("repriced"),
+        F.count(F.when(consecutive & ~F.col("km").eqNullSafe(F.col("_km_before")), 1)).alias("km_changed"),
+    )
+    gone = (
+        h.filter(F.col("_next_day").isNotNull() & (F.col("_seen_after").isNull() | (F.col("_seen_after") != F.col("_next_day"))))
+        .groupBy(F.col("_next_day").alias("snapshot_date"))
+        .agg(F.count(F.lit(1)).alias("delisted"))
+    )
+    return (
+        calendar.select("snapshot_date")
+        .join(per_day, "snapshot_date", "left")
+        .join(gone, "snapshot_date", "left")
+        .select(
+            "snapshot_date",
+            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("listed", "new", "repriced", "km_changed", "delisted")],
+        )
+    )
+
+
+def price_history(listings: DataFrame) -> DataFrame:
+    """Per car and distinct staged price: first and last snapshot date and days seen at that price."""
+    staged = stage_listings(listings.repartition("car_id"), by_date=True)
+    return staged.groupBy("car_id", "price").agg(
+        F.min("snapshot_date").alias("first_seen"),
+        F.max("snapshot_date").alias("last_seen"),
+        F.count(F.lit(1)).alias("days"),
+    )

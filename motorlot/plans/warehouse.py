@@ -245,3 +245,13 @@ def incremental_load_literal(spark: SparkSession, root: str) -> DataFrame:
         state = literal_incremental_load(state, _day(listings, days[1]), _day(observations, days[1]))
         state.fact.write.mode("overwrite").parquet(f"{out}/{days[1]}/{FACT_TABLE}")
     return spark.read.parquet(f"{out}/{days[min(1, len(days) - 1)]}/{FACT_TABLE}")
+
+
+def daily_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot date: listed, new, repriced, km-changed and delisted cars."""
+    return wh.daily_changes(tables.listings(spark, root))
+
+
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per car, every distinct price with the dates it was first and last listed at it."""
+    return wh.price_history(tables.listings(spark, root))
