@@ -274,11 +274,13 @@ def rebuild_state(
         )
     )
 
-    # Fact: one hash partitioning on car_id serves staging, the per-car
-    # window and the final fold; the trim lookup is a broadcast of the
-    # class dimension, so it keeps that partitioning.
-    by_car = rows.repartition("car_id")
-    staged = resolve_class_id(stage_listings(by_car, by_date=True, keep_trim=True), checked_broadcast(classes))
+    # Fact: staging combines each car's rows of a day map-side before its
+    # shuffle, so copies of a hot car never meet in one task; the staged rows
+    # (at most one per car and day) are then hashed on car_id once, and the
+    # per-car window and the fold reuse that partitioning. The trim lookup is
+    # a broadcast of the size-checked class dimension.
+    staged = stage_listings(rows, by_date=True, keep_trim=True).repartition("car_id")
+    staged = resolve_class_id(staged, checked_broadcast(classes))
     w = Window.partitionBy("car_id").orderBy("snapshot_date")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     d0 = F.first("snapshot_date").over(whole)
@@ -337,7 +339,7 @@ def daily_changes(listings: DataFrame) -> DataFrame:
     Per-car windows over one ``car_id`` partitioning; the calendar of
     snapshot dates is one row per day.
     """
-    staged = stage_listings(listings.repartition("car_id"), by_date=True)
+    staged = stage_listings(listings, by_date=True).repartition("car_id")
     days = listings.select("snapshot_date").distinct()
     calendar = days.withColumn("_prev_day", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))).withColumn(
         "_next_day", F.lead("snapshot_date").over(Window.orderBy("snapshot_date"))
@@ -375,7 +377,7 @@ def daily_changes(listings: DataFrame) -> DataFrame:
 
 def price_history(listings: DataFrame) -> DataFrame:
     """Per car and distinct staged price: first and last snapshot date and days seen at that price."""
-    staged = stage_listings(listings.repartition("car_id"), by_date=True)
+    staged = stage_listings(listings, by_date=True)
     return staged.groupBy("car_id", "price").agg(
         F.min("snapshot_date").alias("first_seen"),
         F.max("snapshot_date").alias("last_seen"),
