@@ -346,7 +346,7 @@ def daily_changes(listings: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("car_id").orderBy("snapshot_date")
     h = (
-        staged.join(F.broadcast(calendar), "snapshot_date")
+        staged.join(checked_broadcast(calendar), "snapshot_date")
         .withColumn("_seen_before", F.lag("snapshot_date").over(w))
         .withColumn("_seen_after", F.lead("snapshot_date").over(w))
         .withColumn("_fp_before", F.lag("fingerprint").over(w))

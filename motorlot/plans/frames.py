@@ -51,9 +51,18 @@ def materialized_view(spark: SparkSession, root: str) -> tuple[DataFrame, _dt.da
     return listing_view(state.fact, state.classes, state.bodies).checkpoint(eager=True), last
 
 
-def analysis_frames(spark: SparkSession, root: str) -> AnalysisFrames:
-    """view, clean, capped and modelled listings; ages are counted as of the last snapshot."""
-    view, last = materialized_view(spark, root)
+def analysis_frames(spark: SparkSession, root: str, materialize: bool = True) -> AnalysisFrames:
+    """view, clean, capped and modelled listings; ages are counted as of the last snapshot.
+
+    With ``materialize`` the view is written once to reliable storage, for jobs
+    that run several actions over it; a job of one action leaves it lazy, and
+    the plan computes it once.
+    """
+    if materialize:
+        view, last = materialized_view(spark, root)
+    else:
+        state, _, last = warehouse(spark, root)
+        view = listing_view(state.fact, state.classes, state.bodies)
     clean = cleaning.clean_listings(view, tables.cities(spark, root), last)
     capped = cleaning.cap_price(clean)
     modelled = cleaning.drop_new_car_noise(capped)
