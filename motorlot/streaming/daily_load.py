@@ -3,8 +3,10 @@
 Listing rows and body observations are read as two file streams and
 handled together in ``foreachBatch``:
 
-1. the batch's rows are recorded under ``<state_root>/_arrived/<dataset>/epoch=<id>``
-   (overwritten when Spark retries the epoch, so nothing is counted twice);
+1. the batch's rows are recorded under
+   ``<state_root>/_arrived/<dataset>/epoch=<id>/snapshot_date=<day>``
+   (overwritten when Spark retries the epoch, so nothing is counted twice;
+   loading one day reads only that day's folders);
 2. a date is ready once both datasets have rows for it; dates are applied
    in order (the first by the first load, later ones by the daily load),
    stopping at the first date that is not ready;
@@ -60,7 +62,9 @@ class DailyLoadBatch:
         spark = batch.sparkSession
         for dataset, schema in (("listings", LISTING_STREAM_SCHEMA), ("bodies", BODY_STREAM_SCHEMA)):
             rows = batch.filter(F.col("_dataset") == dataset).select(*schema.fieldNames())
-            rows.write.mode("overwrite").parquet(f"{self.state_root}/{_ARRIVED}/{dataset}/epoch={epoch_id}")
+            rows.write.mode("overwrite").partitionBy("snapshot_date").parquet(
+                f"{self.state_root}/{_ARRIVED}/{dataset}/epoch={epoch_id}"
+            )
         touched = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
         if touched:
             self.apply_from(spark, min(touched))
