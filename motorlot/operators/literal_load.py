@@ -1,7 +1,7 @@
-"""The warehouse loads exactly as the original SQL statements behave.
+"""Literal warehouse loads: every step does exactly what its one SQL statement says.
 
-Kept for comparison with the default loads, which follow the loads' stated
-intent instead. Differences, all reproduced here:
+Kept beside the default loads, which keep keys unique, ids stable and bodies
+single, for comparing the two. What the literal loads do differently:
 
 * the first load takes any of the tied most-frequent bodies, and its trim
   table keeps the raw class text ('None' and '' included);
@@ -13,7 +13,7 @@ intent instead. Differences, all reproduced here:
 * every car's class id is re-resolved from today's raw rows by raw class
   text, so cars missing today (or with class 'None') get NULL.
 
-Where the statements leave a choice open (``LIMIT 1`` without order, several
+Where a statement leaves a choice open (``LIMIT 1`` without order, several
 staged rows updating one car) the smallest value is taken, so results are
 repeatable.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the jobs return.
 
 Each ``<name>.sql`` file is a query over the input tables, registered as
 views under their table names. A file may start with ``-- uses: a b`` to

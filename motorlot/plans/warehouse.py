@@ -235,7 +235,7 @@ def daily_replay_classes(spark: SparkSession, root: str, state_root: str | None
 
 
 def incremental_load_literal(spark: SparkSession, root: str) -> DataFrame:
-    """Fact table after the original statements' first load and daily load of the first two dates."""
+    """Fact table after the literal first load and literal daily load of the first two dates."""
     listings, observations = _inputs(spark, root)
     days = snapshot_dates(listings)
     out = new_work_dir(spark, "literal")

@@ -1,4 +1,4 @@
-"""The literal daily load keeps the original statements' behaviour on the two-day cases."""
+"""The literal loads keep their statement-by-statement behaviour on the two-day cases."""
 
 from pyspark.sql import functions as F
 
