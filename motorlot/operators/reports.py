@@ -1,8 +1,9 @@
 """Market reports over the analysis frames: shares, means, counts, top lists.
 
 Ties are broken by the group keys in ascending code-point order, so every
-report is deterministic. Totals come from a separate global aggregate joined
-back as one row, so no report moves its rows into a single task; top-k
+report is deterministic. Totals are scalar subqueries (one global aggregate
+computed once, with map-side combining), so no report moves its rows into a
+single task and none needs a join for them; top-k
 reports keep ``orderBy().limit()`` in the plan, which Spark runs as a
 per-partition top-k followed by a merge of k rows per partition.
 """
@@ -23,14 +24,9 @@ from motorlot.functions.text import (
 )
 
 
-def _attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate: a broadcast hash join on a constant key."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
 def _with_total(grouped: DataFrame, base: DataFrame, name: str = "_total") -> DataFrame:
-    """Attach the row count of ``base`` as a column."""
-    return _attach_one_row(grouped, base.agg(F.count(F.lit(1)).alias(name)))
+    """Attach the row count of ``base`` as a column, through a scalar subquery run once."""
+    return grouped.withColumn(name, base.agg(F.count(F.lit(1))).scalar())
 
 
 def _share(count_col: str, total_col: str):
@@ -59,8 +55,7 @@ def color_share(clean: DataFrame, k: int = 10) -> DataFrame:
     counts = clean.groupBy("color").agg(F.count(F.lit(1)).alias("count"))
     order = [F.desc("count"), F.asc_nulls_first("color")]
     top = counts.orderBy(*order).limit(k)
-    total = top.agg(F.sum("count").alias("_total"))
-    return _attach_one_row(top, total).select(
+    return top.withColumn("_total", top.agg(F.sum("count")).scalar()).select(
         "color", "count", _share("count", "_total")
     ).orderBy(*order)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from motorlot.operators import cleaning
 from motorlot.operators.warehouse import WarehouseState, listing_view, rebuild_state
-from motorlot.session import ensure_checkpoint_dir
+from motorlot.session import ensure_checkpoint_dir, materialize
 from motorlot.sources import tables
 
 
@@ -45,20 +45,20 @@ def view_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def materialized_view(spark: SparkSession, root: str) -> tuple[DataFrame, _dt.date]:
-    """The view written once to reliable storage, so several reports reuse it without recomputing."""
+    """The view written once as a table in the shared folder, so several reports reuse it without recomputing."""
     ensure_checkpoint_dir(spark)
     state, _, last = warehouse(spark, root)
-    return listing_view(state.fact, state.classes, state.bodies).checkpoint(eager=True), last
+    return materialize(listing_view(state.fact, state.classes, state.bodies), "listing-view"), last
 
 
-def analysis_frames(spark: SparkSession, root: str, materialize: bool = True) -> AnalysisFrames:
+def analysis_frames(spark: SparkSession, root: str, write_view: bool = True) -> AnalysisFrames:
     """view, clean, capped and modelled listings; ages are counted as of the last snapshot.
 
-    With ``materialize`` the view is written once to reliable storage, for jobs
+    With ``write_view`` the view is written once to reliable storage, for jobs
     that run several actions over it; a job of one action leaves it lazy, and
     the plan computes it once.
     """
-    if materialize:
+    if write_view:
         view, last = materialized_view(spark, root)
     else:
         state, _, last = warehouse(spark, root)

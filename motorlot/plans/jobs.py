@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from motorlot.operators import cleaning, reports, stats
 from motorlot.plans import pricing
 from motorlot.plans.frames import analysis_frames
-from motorlot.session import new_work_dir
+from motorlot.session import materialize, new_work_dir
 from motorlot.sources import tables
 from motorlot.sources.bundle import save_bundle
 
@@ -36,10 +36,10 @@ def market_analysis(spark: SparkSession, root: str, out: str | None = None) -> D
     """Read the warehouse view, clean it, and write every market report."""
     out = out or new_work_dir(spark, "market-analysis")
     fr = analysis_frames(spark, root)
-    clean = fr.clean.checkpoint(eager=True)
+    clean = materialize(fr.clean, "clean-listings")
     capped = cleaning.cap_price(clean)
     modelled = cleaning.drop_new_car_noise(capped)
-    series = stats.series_frame({"clean": clean, "capped": capped, "modelled": modelled}).checkpoint(eager=True)
+    series = materialize(stats.series_frame({"clean": clean, "capped": capped, "modelled": modelled}), "series")
     outputs = {
         "clean_listings": clean,
         "brand_share": reports.brand_share(clean),

@@ -67,3 +67,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     root = ensure_checkpoint_dir(spark)
     return f"{root}/{_APP_FOLDER}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in a fresh folder below the shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, but later reads of the table prune
+    columns and push filters into the scan.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
