@@ -106,14 +106,13 @@ def encode(df: DataFrame, enc: Encoders, age: Column, km: Column, automatic: Col
     models = enc.vocabulary.filter(F.col("dimension") == "model").select(F.col("value").alias("_mv"), F.col("slot").alias("model_slot"))
     fuels = enc.vocabulary.filter(F.col("dimension") == "fuel").select(F.col("value").alias("_fv"), F.col("slot").alias("fuel_slot"))
     ranks = enc.ranks.select(F.col("brand").alias("_bv"), "brand_rank")
-    sc = enc.scaler.select(F.col("median").alias("_med"), F.col("iqr").alias("_iqr"))
     out = (
         df.withColumn("_m", model).withColumn("_f", fuel).withColumn("_b", brand)
         .join(models, F.col("_m") == F.col("_mv"), how)
         .join(fuels, F.col("_f") == F.col("_fv"), how)
         .join(ranks, F.col("_b") == F.col("_bv"), how)
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(sc.withColumn("_one", F.lit(1))), "_one")
+        .withColumn("_med", enc.scaler.select("median").scalar())
+        .withColumn("_iqr", enc.scaler.select("iqr").scalar())
     )
     xs = F.array(
         age.cast("double"),
@@ -123,7 +122,7 @@ def encode(df: DataFrame, enc: Encoders, age: Column, km: Column, automatic: Col
         F.col("brand_rank").cast("double"),
     )
     encoded = F.col("model_slot").isNotNull() & F.col("fuel_slot").isNotNull() & F.col("brand_rank").isNotNull()
-    return out.withColumn("x_num", F.when(encoded, xs)).drop("_m", "_f", "_b", "_mv", "_fv", "_bv", "_one", "_med", "_iqr", "brand_rank")
+    return out.withColumn("x_num", F.when(encoded, xs)).drop("_m", "_f", "_b", "_mv", "_fv", "_bv", "_med", "_iqr", "brand_rank")
 
 
 def encode_listings(df: DataFrame, enc: Encoders, how: str = "inner") -> DataFrame:

@@ -69,10 +69,10 @@ def exact_quantiles(
     groups = list(groups or [])
     vc = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w"))
     cum = cumulative_counts(vc, value, groups)
-    n = vc.groupBy(*groups).agg(F.sum("_w").alias("n"))
-    rows = cum.join(n, groups) if groups else cum.withColumn("_one", F.lit(1)).join(
-        F.broadcast(n.withColumn("_one", F.lit(1))), "_one"
-    ).drop("_one")
+    if groups:
+        rows = cum.join(vc.groupBy(*groups).agg(F.sum("_w").alias("n")), groups)
+    else:
+        rows = cum.withColumn("n", vc.agg(F.sum("_w")).scalar())
     start = F.col("_cum") - F.col("_w")  # 0-based index of the value's first copy
 
     def holds(idx: Column) -> Column:
@@ -109,9 +109,11 @@ def numeric_summary(df: DataFrame, column: str) -> DataFrame:
         F.stddev_samp("v").alias("stddev"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
-    ).withColumn("_one", F.lit(1))
-    q = exact_quantiles(base, "v", QUARTILES, method="lower").drop("n").withColumn("_one", F.lit(1))
-    return moments.join(q, "_one", "left").select(
+    )
+    q = exact_quantiles(base, "v", QUARTILES, method="lower")
+    for name in QUARTILES:
+        moments = moments.withColumn(name, q.select(name).scalar())
+    return moments.select(
         F.lit(column).alias("column_name"),
         "count",
         "mean",
