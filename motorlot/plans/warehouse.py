@@ -57,18 +57,16 @@ def state_complete(spark: SparkSession, path: str) -> bool:
 
 
 def check_state(state: wh.WarehouseState) -> None:
-    """car_id is unique and every non-NULL class_id exists in the class table."""
-    dup = state.fact.groupBy("car_id").count().filter(F.col("count") > 1).limit(1).count()
-    if dup:
-        raise WarehouseCheckError("car_id is not unique in the fact table")
+    """car_id is unique and every non-NULL class_id exists in the class table (one job for both)."""
+    dup = state.fact.groupBy("car_id").count().filter(F.col("count") > 1).select(F.lit("duplicate car_id").alias("problem"))
     orphans = (
         state.fact.filter(F.col("class_id").isNotNull())
         .join(state.classes.select("class_id"), "class_id", "left_anti")
-        .limit(1)
-        .count()
+        .select(F.lit("class_id missing from the class table").alias("problem"))
     )
-    if orphans:
-        raise WarehouseCheckError("a class_id of the fact table is missing from the class table")
+    found = dup.limit(1).unionByName(orphans.limit(1)).collect()
+    if found:
+        raise WarehouseCheckError("; ".join(sorted({r["problem"] for r in found})))
 
 
 # ---------------------------------------------------------------- loads

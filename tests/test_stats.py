@@ -50,3 +50,23 @@ def test_histogram_constant_series(spark):
     df = spark.createDataFrame([("s", 5.0)] * 4, "series string, v double")
     rows = stats.histogram(df).collect()
     assert len(rows) == 1 and rows[0]["count"] == 4 and rows[0]["density"] is None
+
+
+def test_approx_quartiles_on_listings(spark, sf01):
+    from motorlot.plans import analysis
+
+    got = {r["column_name"]: r for r in analysis.approx_quartiles(spark, sf01).collect()}
+    exact = {r["column_name"]: r for r in analysis.numeric_summary(spark, sf01).collect()}
+    for col in ("price", "km"):
+        assert got[col]["n"] == exact[col]["count"]
+    fr = analysis.analysis_frames(spark, sf01)
+    for col, df in (("price", fr.clean), ("km", fr.modelled)):
+        s = np.sort(np.array([r[0] for r in df.select(col).collect()]))
+        n = len(s)
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            v = got[col][name]
+            lo, hi = np.searchsorted(s, v, "left") + 1, np.searchsorted(s, v, "right")
+            assert lo <= hi
+            t = p * n
+            dist = 0 if lo <= t <= hi else min(abs(lo - t), abs(hi - t))
+            assert dist <= 0.01 * n + 1

@@ -202,3 +202,29 @@ def test_brute_force_replay(spark, sf001):
     assert got_classes == classes
     got_bodies = {(r["brand"], r["model"]): r["body"] for r in state.bodies.collect()}
     assert got_bodies == bodies
+
+
+def test_daily_changes_counts(spark):
+    d3 = dt.date(2023, 11, 3)
+    rows = [
+        listing(D1, 0, "1", "100"), listing(D2, 0, "1", "100"), listing(d3, 0, "1", "90"),
+        listing(D1, 1, "2", "200"), listing(D2, 1, "2", "200", km="99 Km"),
+        listing(D2, 2, "3", "300"),
+        listing(D1, 3, "4", "400"), listing(d3, 3, "4", "350"),
+    ]
+    got = {r["snapshot_date"]: (r["listed"], r["new"], r["repriced"], r["km_changed"], r["delisted"])
+           for r in wh.daily_changes(spark.createDataFrame(rows, RAW)).collect()}
+    assert got[D1] == (3, 3, 0, 0, 0)
+    assert got[D2] == (3, 1, 0, 1, 1)
+    # car 4 comes back after a gap: not new, and not repriced against a day it was missing.
+    assert got[d3] == (2, 0, 1, 0, 2)
+
+
+def test_check_state_rejects_duplicates(spark):
+    fact = spark.createDataFrame([("1", 0), ("1", 0)], "car_id string, class_id int")
+    classes = spark.createDataFrame([(0,)], "class_id int")
+    with pytest.raises(wp.WarehouseCheckError):
+        wp.check_state(wh.WarehouseState(fact=fact, classes=classes, bodies=classes))
+    orphan = spark.createDataFrame([("1", 5)], "car_id string, class_id int")
+    with pytest.raises(wp.WarehouseCheckError):
+        wp.check_state(wh.WarehouseState(fact=orphan, classes=classes, bodies=classes))
