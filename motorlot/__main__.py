@@ -41,7 +41,9 @@ def main(argv=None) -> None:
     a = p.parse_args(argv)
     jobs_by_name = available_jobs()
     if a.list or not a.job:
-        print("\n".join(sorted(jobs_by_name)))
+        for name in sorted(jobs_by_name):
+            doc = (jobs_by_name[name].__doc__ or "").strip().splitlines()
+            print(f"{name:32s} {doc[0] if doc else ''}")
         return
     if a.root is None:
         p.error("TABLES_FOLDER is required")

@@ -18,3 +18,22 @@ from motorlot.functions.text import (
     transmission_label,
     vehicle_age,
 )
+
+__all__ = [
+    "capitalize_first",
+    "class_key",
+    "clean_class",
+    "digits_to_int",
+    "fingerprint",
+    "fuel_alias",
+    "listing_id",
+    "normalize_body",
+    "price_token",
+    "standardize_class",
+    "strip_ws",
+    "title_case_runs",
+    "title_year",
+    "transmission_flag",
+    "transmission_label",
+    "vehicle_age",
+]

@@ -86,32 +86,39 @@ def build_bundle(spark: SparkSession, root: str, f: Fitted, linear: models.Linea
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded 80/20 split of the modelled listings that depends only on car_id."""
     return fx.train_test_split(analysis_frames(spark, root).modelled).select("car_id", "split")
 
 
 def brand_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Brands ranked from cheapest to dearest mean training price."""
     return fit(spark, root).encoders.ranks
 
 
 def model_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """One-hot slots of the model names and fuels seen in training."""
     return fit(spark, root).encoders.vocabulary
 
 
 def km_scaler(spark: SparkSession, root: str) -> DataFrame:
+    """Median and interquartile range of training km, the mileage scaler."""
     return fit(spark, root).encoders.scaler
 
 
 def training_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature vectors and log-price labels of every encodable modelled listing."""
     f = fit(spark, root)
     return f.encoded.select("car_id", "split", "label", fx.dense_features(f.encoders).alias("features"))
 
 
 def train_linear_price(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares fit on log price; predictions for the hold-out listings."""
     f = fit(spark, root)
     return linear_predictions(f, fit_linear(f))
 
 
 def train_price_mlp(spark: SparkSession, root: str, batch_size: int = 32) -> DataFrame:
+    """Neural network fit on log price; predictions for the hold-out listings."""
     f = fit(spark, root)
     return mlp_predictions(f, fit_mlp(f, batch_size=batch_size))
 
@@ -127,6 +134,7 @@ def _evaluation(spark: SparkSession, f: Fitted, scored: dict[str, DataFrame]) ->
 
 
 def evaluate_price_model(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out R-squared of the linear and neural models and the count of unencodable rows."""
     f = fit(spark, root)
     scored = {
         "linear": linear_predictions(f, fit_linear(f)).checkpoint(eager=True),
@@ -181,6 +189,7 @@ def _scoring_bundle(spark: SparkSession, root: str) -> Bundle:
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Status and parsed km and year of each price request's form fields."""
     return scoring.validate_requests(tables.requests(spark, root)).select("request_id", "status", "km_value", "year_value")
 
 
@@ -190,17 +199,20 @@ def _encoded_requests(spark: SparkSession, root: str, b: Bundle) -> DataFrame:
 
 
 def encode_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Price requests turned into feature vectors, with a status per request."""
     b = _scoring_bundle(spark, root)
     enc = scoring.with_dense_features(_encoded_requests(spark, root, b), b.encoders)
     return enc.select("request_id", "status", "features")
 
 
 def predict_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Price estimates in EGP for every request, with a status instead of failures."""
     b = _scoring_bundle(spark, root)
     return scoring.predict_prices(_encoded_requests(spark, root, b), b.linear).select("request_id", "status", "predicted_price")
 
 
 def price_quote(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's quote text per request: rounded estimate beside the model's mean price."""
     b = _scoring_bundle(spark, root)
     scored = scoring.predict_prices(_encoded_requests(spark, root, b), b.linear)
     return scoring.price_quote(scored, b.averages).select("request_id", "estimate", "avg_price", "message")

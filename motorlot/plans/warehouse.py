@@ -171,14 +171,17 @@ def stage_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the distinct (brand, model) pairs the listings use."""
     return wh.model_dimension(tables.listings(spark, root), by_date=True)
 
 
 def modal_body(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the most observed body types of each (brand, model), ties kept."""
     return wh.modal_body(tables.bodies(spark, root), by_date=True)
 
 
 def unanimous_body(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the body of each (brand, model) whose observations all agree."""
     return wh.unanimous_body(tables.bodies(spark, root), by_date=True)
 
 
@@ -198,10 +201,12 @@ def full_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_load_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Body dimension of the first load: the most observed body per listed (brand, model)."""
     return full_load_state(spark, root).bodies
 
 
 def full_load_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Trim dimension of the first load, numbered from 0."""
     return full_load_state(spark, root).classes
 
 
@@ -225,10 +230,12 @@ def daily_replay(spark: SparkSession, root: str, state_root: str | None = None)
 
 
 def daily_replay_bodies(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Body dimension after the first load and every daily load."""
     return daily_replay_state(spark, root, state_root).bodies
 
 
 def daily_replay_classes(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Trim dimension, with its stable ids, after the first load and every daily load."""
     return daily_replay_state(spark, root, state_root).classes
 
 
