@@ -6,10 +6,12 @@ with production parameters and returns its full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlot.llm import decontaminate, language, main_text, quality_model, quality_rules, shards
+from motorlot.llm import decontaminate, language, line_runs, main_text, packing, quality_model, quality_rules, sentence_spans, shards
 from motorlot.session import materialize
 
 
@@ -74,3 +76,19 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every stored web page."""
     return main_text.extract_pages(_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack the tokens of all documents into as few sequences of 1024 as possible, one row per piece."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without later copies of runs of lines."""
+    return line_runs.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def remove_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without later copies of passages of several sentences."""
+    return sentence_spans.remove_repeated_spans(_table(spark, folder, "documents").select("doc_id", "text"))
