@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from motorlot.session import ensure_checkpoint_dir
 
-# Rows per range partition aimed at when numbering; a few million keeps
-# each task's sort in memory.
-ROWS_PER_PARTITION = 2_000_000
 # Largest table ever broadcast by these jobs, in rows.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -32,12 +29,14 @@ def contiguous_index(
     partition_by: list[str] | None = None,
     start: int | Column = 0,
     num_partitions: int | None = None,
+    data_type: str = "int",
 ) -> DataFrame:
     """Add ``name``: 0-based position of each row in ``order`` (within ``partition_by``).
 
     Rows equal in every ``order`` column get distinct, arbitrary positions, so
     callers pass a total order. ``start`` is added to every position; it can
-    be a column (for instance an offset joined in per group).
+    be a column (for instance an offset joined in per group). ``data_type`` is
+    ``long`` where there can be over two billion rows.
     """
     partition_by = list(partition_by or [])
     keys = [F.col(c) for c in partition_by] + [_order_col(c) for c in order]
@@ -62,7 +61,7 @@ def contiguous_index(
     out = ranged.join(offsets, ["_ci_pid", *partition_by], "inner")
     pos = F.col("_ci_off") + F.col("_ci_mid") - F.col("_ci_first")
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return out.withColumn(name, (pos + start_col).cast("int")).drop("_ci_pid", "_ci_mid", "_ci_off", "_ci_first")
+    return out.withColumn(name, (pos + start_col).cast(data_type)).drop("_ci_pid", "_ci_mid", "_ci_off", "_ci_first")
 
 
 def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
