@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlot.llm import decontaminate, language, line_runs, main_text, packing, quality_model, quality_rules, sentence_spans, shards
+from motorlot.llm import decontaminate, language, line_runs, main_text, near_duplicates, packing, quality_model, quality_rules, sentence_spans, shards
 from motorlot.session import materialize
 
 
@@ -92,3 +92,9 @@ def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without later copies of passages of several sentences."""
     return sentence_spans.remove_repeated_spans(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates and the number of links of every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicates.link_near_duplicates(docs)

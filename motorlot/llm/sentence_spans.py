@@ -19,9 +19,9 @@ from motorlot.session import materialize
 
 ship_by_value(__name__)
 
-SPAN = 3
+SPAN = 2
 # Words that a span has at least; shorter ones repeat by chance.
-MIN_WORDS = 12
+MIN_WORDS = 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
