@@ -68,7 +68,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     numbered = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"))
     removed = repeated_lines(numbered.select("row", "doc.text"), min_lines)
     # The hashed difference of line numbers keeps this linear in a text's lines.
-    joined = numbered.join(removed, "row", "left").withColumn("lines", F.split("doc.text", "\n"))
+    joined = numbered.join(removed.hint("shuffle_hash"), "row", "left").withColumn("lines", F.split("doc.text", "\n"))
     kept = F.expr("array_except(sequence(0, size(lines) - 1), removed)")
     text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(F.array_join(F.transform(kept, lambda k: F.get("lines", k)), "\n"))
     return joined.select(

@@ -114,5 +114,5 @@ def remove_repeated_spans(docs: DataFrame, size: int = SPAN) -> DataFrame:
     repeated = spans.groupBy("span").agg(F.min("pos").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = spans.join(repeated, "span").where("pos > first")
     removed = copies.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("removed"))
-    joined = numbered.join(removed, "row", "left").drop("row")
+    joined = numbered.join(removed.hint("shuffle_hash"), "row", "left").drop("row")
     return joined.mapInArrow(_cut, widened(docs.schema, n_sentences="long", n_removed="long"))
