@@ -194,7 +194,8 @@ def link_texts(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     # Buckets that hold the same texts are compared once, in the first band.
     buckets = buckets.where("n > 1").groupBy("n", "who", "least").agg(F.min(F.struct("band", "bucket")).alias("b")).select("n", "b.*")
     members = materialize(members.drop("band").join(buckets, "bucket"), "members")
-    compared = texts.join(members.select("row").distinct(), "row", "left_semi").mapInArrow(_with_sets, "row long, grams binary")
+    wanted = members.select("row").distinct().hint("shuffle_hash")
+    compared = texts.join(wanted, "row", "left_semi").mapInArrow(_with_sets, "row long, grams binary")
     compared = materialize(compared.join(sketches.drop("bands"), "row"), "compared")
 
     # Every block of a large bucket meets itself and every other block.
@@ -237,7 +238,7 @@ def link_near_duplicates(docs: DataFrame, with_text: bool = False) -> DataFrame:
     placed = found.select("row", "key").join(classes, "key").drop("key")
     return (
         (docs if with_text else docs.drop("text"))
-        .join(placed, "row", "left")
+        .join(placed.hint("shuffle_hash"), "row", "left")
         .withColumns({"class_id": F.coalesce("class_id", "row"), "n_links": F.coalesce("n_links", F.lit(0))})
         .withColumn("first_of_class", F.col("class_id") == F.col("row"))
         .drop("row")
