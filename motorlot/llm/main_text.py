@@ -151,7 +151,7 @@ def extract_main_text(page: str | None) -> str:
         share = max(0.0, 1 - links / len(text))
         own = (text.count(",") + min(len(text) / 100, 3)) * share
         element = block if tree.tags[block] in _CONTAINERS else tree.parents[block]
-        distance = 1
+        distance = 1.0
         while element >= 0:
             points[element] = points.get(element, 0) + own / distance
             chars[element] = chars.get(element, 0) + len(text)
