@@ -94,10 +94,13 @@ def literal_incremental_load(state: LiteralState, raw: DataFrame, raw_bodies: Da
     staged = _staged(raw)
     bodies = state.bodies.unionByName(sb.distinct().subtract(state.bodies))
     classes = _number_classes(sc.filter(F.col("class") != ""))
-    # Update known cars whose fingerprint differs (one staged row per car is taken).
-    upd = staged.groupBy("car_id").agg(F.min(F.struct("fingerprint", "price", "ad_date")).alias("u"))
-    f = state.fact.join(upd, "car_id", "left")
-    changed = F.coalesce(F.col("fingerprint") != F.col("u.fingerprint"), F.lit(False))
+    # Update known cars from a staged row whose fingerprint differs; of several, the smallest is taken.
+    known = state.fact.select("car_id", F.col("fingerprint").alias("_known"))
+    upd = staged.join(known, "car_id").filter(F.col("fingerprint") != F.col("_known"))
+    upd = upd.groupBy("car_id", "_known").agg(F.min(F.struct("fingerprint", "price", "ad_date")).alias("u"))
+    upd = upd.withColumnRenamed("_known", "fingerprint")
+    f = state.fact.join(upd, ["car_id", "fingerprint"], "left")
+    changed = F.col("u").isNotNull()
     f = f.select(
         "car_id", "class_id", "model_year",
         F.when(changed, F.col("u.ad_date")).otherwise(F.col("ad_date")).alias("ad_date"),

@@ -171,48 +171,34 @@ def _grads(layers, x_num, ms, fs, y, nm):
     return grads
 
 
-def _local_epoch(state, rows: pd.DataFrame, seed: int, batch_size: int, lr: float, nm: int):
-    layers, m, v, t = state
+def _descend(layers, rows: pd.DataFrame, steps: int, seed: int, batch_size: int, lr: float, nm: int):
+    """``steps`` Adam steps over shuffled mini-batches, passing over the rows as often as that takes."""
     layers = [(W.copy(), b.copy()) for W, b in layers]
-    m = [(a.copy(), c.copy()) for a, c in m]
-    v = [(a.copy(), c.copy()) for a, c in v]
+    m = [(np.zeros_like(W), np.zeros_like(b)) for W, b in layers]
+    v = [(np.zeros_like(W), np.zeros_like(b)) for W, b in layers]
     rows = rows.sort_values("car_id", kind="mergesort")
     x_num = np.stack(rows["x_num"].to_numpy()).astype(np.float64)
     ms = rows["model_slot"].to_numpy(np.int64)
     fs = rows["fuel_slot"].to_numpy(np.int64)
     y = rows["label"].to_numpy(np.float64)
-    order = np.random.default_rng(seed).permutation(len(y))
+    rng = np.random.default_rng(seed)
     b1, b2, eps = 0.9, 0.999, 1e-7
-    for start in range(0, len(order), batch_size):
-        idx = order[start : start + batch_size]
+    starts = range(0, len(y), batch_size)
+    for t in range(1, steps + 1):
+        at = (t - 1) % len(starts)
+        if at == 0:
+            order = rng.permutation(len(y))
+        idx = order[starts[at] : starts[at] + batch_size]
         grads = _grads(layers, x_num[idx], ms[idx], fs[idx], y[idx], nm)
-        t += 1
+        rate = lr * (1 - (t - 1) / steps)
         for li, (gW, gb) in enumerate(grads):
             for k, gr in ((0, gW), (1, gb)):
                 m[li][k][...] = b1 * m[li][k] + (1 - b1) * gr
                 v[li][k][...] = b2 * v[li][k] + (1 - b2) * gr * gr
                 mh = m[li][k] / (1 - b1**t)
                 vh = v[li][k] / (1 - b2**t)
-                layers[li][k][...] -= lr * mh / (np.sqrt(vh) + eps)
-    return layers, m, v, t
-
-
-_SHARD_OUT = T.StructType(
-    [T.StructField("shard", T.IntegerType()), T.StructField("n", T.LongType()), T.StructField("payload", T.BinaryType())]
-)
-
-
-def _epoch_fn(bstate, epoch: int, seed: int, batch_size: int, lr: float, nm: int):
-    def run(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        for shard, part in rows.groupby("shard", sort=True):
-            st = _local_epoch(bstate.value, part, seed * 1_000_003 + epoch * 1009 + int(shard), batch_size, lr, nm)
-            yield pd.DataFrame({"shard": [int(shard)], "n": [len(part)], "payload": [pickle.dumps(st)]})
-
-    return run
+                layers[li][k][...] -= rate * mh / (np.sqrt(vh) + eps)
+    return layers
 
 
 def _init_layers(width_in: int, hidden, mean_label: float, seed: int):
@@ -231,46 +217,32 @@ def train_mlp(
     n_models: int,
     n_fuels: int,
     hidden=(100, 70, 35),
-    epochs: int = 30,
+    steps: int = 4_000,
     batch_size: int = 32,
     lr: float = 1e-3,
     seed: int = 0,
-    rows_per_shard: int = 250_000,
-    shard_root: str | None = None,
+    max_rows: int = 200_000,
 ) -> MLPModel:
-    """Train the network; returns its weights. ``shard_root`` keeps the sharded rows between epochs."""
+    """Train the network on at most about ``max_rows`` rows, picked by a hash of their id.
+
+    The number of steps is fixed, so training is the same procedure and costs
+    the same whatever the size of the table. One task holds the sample; only
+    the finished weights reach the driver.
+    """
     ship_by_value(__name__)
-    spark = train.sparkSession
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
-    n_shards = max(1, math.ceil(stats["n"] / rows_per_shard))
-    sharded = train.select("car_id", "x_num", "model_slot", "fuel_slot", "label").withColumn(
-        "shard", F.pmod(F.xxhash64(F.lit(seed), F.col("car_id")), F.lit(n_shards)).cast("int")
-    ).repartition(n_shards, "shard")
-    if shard_root:
-        sharded.write.mode("overwrite").parquet(shard_root)
-        sharded = spark.read.parquet(shard_root)
-    else:
-        sharded = sharded.checkpoint(eager=True)
     layers = _init_layers(K + n_models + n_fuels, hidden, float(stats["mean"] or 0.0), seed)
-    m = [(np.zeros_like(W), np.zeros_like(b)) for W, b in layers]
-    v = [(np.zeros_like(W), np.zeros_like(b)) for W, b in layers]
-    t = 0
-    for epoch in range(epochs):
-        bstate = spark.sparkContext.broadcast((layers, m, v, t))
-        out = sharded.mapInPandas(_epoch_fn(bstate, epoch, seed, batch_size, lr, n_models), _SHARD_OUT).collect()
-        bstate.unpersist()
-        total = sum(r["n"] for r in out)
-        states = [(r["n"] / total, pickle.loads(r["payload"])) for r in out]
-
-        def avg(pick):
-            return [tuple(sum(wt * pick(st)[li][k] for wt, st in states) for k in range(2)) for li in range(len(layers))]
-
-        layers, m, v = avg(lambda s: s[0]), avg(lambda s: s[1]), avg(lambda s: s[2])
-        t = max(st[3] for _, st in states)
-    return MLPModel(layers, n_models, n_fuels)
+    share = F.pmod(F.xxhash64(F.lit(seed), F.col("car_id")), F.lit(1 << 30)) / (1 << 30)
+    sample = train.select("car_id", "x_num", "model_slot", "fuel_slot", "label").filter(share < max_rows / max(1, stats["n"]))
 
+    def run(batches):
+        frames = [pdf for pdf in batches if len(pdf)]
+        if frames:
+            fitted = _descend(layers, pd.concat(frames, ignore_index=True), steps, seed, batch_size, lr, n_models)
+            yield pd.DataFrame({"payload": [MLPModel(fitted, n_models, n_fuels).to_bytes()]})
 
-_PRED_OUT = "car_id string, predicted double"
+    out = sample.repartition(1).mapInPandas(run, "payload binary").first()
+    return MLPModel.from_bytes(out["payload"]) if out else MLPModel(layers, n_models, n_fuels)
 
 
 def predict_mlp(df: DataFrame, model: MLPModel, key: str = "car_id") -> DataFrame:

@@ -157,7 +157,7 @@ def histogram(values: DataFrame, max_bins: int = 50) -> DataFrame:
     h = F.lit(2.0) * (F.col("q3") - F.col("q1")) * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3.0))
     span = F.col("max") - F.col("min")
     bins = F.when((h == 0) | (span == 0), F.lit(1)).otherwise(
-        F.least(F.lit(max_bins), F.ceil(span / h).cast("int"))
+        F.least(F.lit(max_bins), F.ceil(span / h)).cast("int")
     )
     st = st.withColumn("B", bins).withColumn("w", span / F.col("B"))
 

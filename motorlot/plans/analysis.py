@@ -20,32 +20,32 @@ def listing_view(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_listings(spark: SparkSession, root: str) -> DataFrame:
     """Valid listings of the view with governorate, cleaned trim, age and normalised body."""
-    return analysis_frames(spark, root).clean
+    return analysis_frames(spark, root, write_view=False).clean
 
 
 def capped_listings(spark: SparkSession, root: str) -> DataFrame:
     """Clean listings priced below the 12,000,000 EGP cap."""
-    return analysis_frames(spark, root).capped
+    return analysis_frames(spark, root, write_view=False).capped
 
 
 def modelled_listings(spark: SparkSession, root: str) -> DataFrame:
     """Capped listings without new-model-year cars showing real mileage; the training frame."""
-    return analysis_frames(spark, root).modelled
+    return analysis_frames(spark, root, write_view=False).modelled
 
 
 def price_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Clean listings priced above the 12,000,000 EGP cap, for review."""
-    return cleaning.price_outliers(analysis_frames(spark, root).clean)
+    return cleaning.price_outliers(analysis_frames(spark, root, write_view=False).clean)
 
 
 def price_pairs(spark: SparkSession, root: str, brands: list[str] | None = None) -> DataFrame:
     """Price against model year and km per modelled listing, for all or chosen brands."""
-    return cleaning.price_pairs(analysis_frames(spark, root).modelled, brands)
+    return cleaning.price_pairs(analysis_frames(spark, root, write_view=False).modelled, brands)
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Clean listings per fuel, per transmission label and per body type, in one pass."""
-    return reports.category_counts(analysis_frames(spark, root).clean)
+    return reports.category_counts(analysis_frames(spark, root, write_view=False).clean)
 
 
 def model_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -60,77 +60,77 @@ def value_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 def brand_share(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen most listed brands and their percent of all clean listings."""
-    return reports.brand_share(analysis_frames(spark, root).clean)
+    return reports.brand_share(analysis_frames(spark, root, write_view=False).clean)
 
 
 def model_share(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen most listed (brand, model) pairs and their percent of all clean listings."""
-    return reports.model_share(analysis_frames(spark, root).clean)
+    return reports.model_share(analysis_frames(spark, root, write_view=False).clean)
 
 
 def color_share(spark: SparkSession, root: str) -> DataFrame:
     """The ten most common colours, each as a percent of those ten."""
-    return reports.color_share(analysis_frames(spark, root).clean)
+    return reports.color_share(analysis_frames(spark, root, write_view=False).clean)
 
 
 def model_avg_km(spark: SparkSession, root: str) -> DataFrame:
     """The thirty (brand, model) pairs with the highest mean km among those with over forty listings."""
-    return reports.model_avg_km(analysis_frames(spark, root).clean)
+    return reports.model_avg_km(analysis_frames(spark, root, write_view=False).clean)
 
 
 def top_brand_prices(spark: SparkSession, root: str) -> DataFrame:
     """Mean price of the twenty most listed brands, cheapest first."""
-    return reports.top_brand_prices(analysis_frames(spark, root).modelled)
+    return reports.top_brand_prices(analysis_frames(spark, root, write_view=False).modelled)
 
 
 def top_model_prices(spark: SparkSession, root: str) -> DataFrame:
     """Mean price of the forty most listed (brand, model) pairs, cheapest first."""
-    return reports.top_model_prices(analysis_frames(spark, root).modelled)
+    return reports.top_model_prices(analysis_frames(spark, root, write_view=False).modelled)
 
 
 def brand_avg_km(spark: SparkSession, root: str) -> DataFrame:
     """Mean mileage of brands with more than fifty clean listings, lowest first."""
-    return reports.brand_avg_km(analysis_frames(spark, root).clean)
+    return reports.brand_avg_km(analysis_frames(spark, root, write_view=False).clean)
 
 
 def brand_avg_age(spark: SparkSession, root: str) -> DataFrame:
     """Mean vehicle age of brands with more than fifty clean listings, youngest first."""
-    return reports.brand_avg_age(analysis_frames(spark, root).clean)
+    return reports.brand_avg_age(analysis_frames(spark, root, write_view=False).clean)
 
 
 def brand_avg_price(spark: SparkSession, root: str) -> DataFrame:
     """Mean price of brands with more than twenty capped listings, dearest first."""
-    return reports.brand_avg_price(analysis_frames(spark, root).capped)
+    return reports.brand_avg_price(analysis_frames(spark, root, write_view=False).capped)
 
 
 def governorate_share(spark: SparkSession, root: str) -> DataFrame:
     """Each mapped governorate's percent of all clean listings."""
-    return reports.governorate_share(analysis_frames(spark, root).clean)
+    return reports.governorate_share(analysis_frames(spark, root, write_view=False).clean)
 
 
 def brand_share_by_governorate(spark: SparkSession, root: str) -> DataFrame:
     """Each brand's percent of the listings of its mapped governorate."""
-    return reports.brand_share_by_governorate(analysis_frames(spark, root).clean)
+    return reports.brand_share_by_governorate(analysis_frames(spark, root, write_view=False).clean)
 
 
 def model_avg_price(spark: SparkSession, root: str) -> DataFrame:
     """Mean price and listing count per (brand, model) of the modelled listings."""
-    return reports.model_avg_price(analysis_frames(spark, root).modelled)
+    return reports.model_avg_price(analysis_frames(spark, root, write_view=False).modelled)
 
 
 def distinct_options(spark: SparkSession, root: str) -> DataFrame:
     """The sorted brand and fuel choices the price form offers."""
-    return reports.distinct_options(analysis_frames(spark, root).modelled)
+    return reports.distinct_options(analysis_frames(spark, root, write_view=False).modelled)
 
 
 def models_by_brand(spark: SparkSession, root: str) -> DataFrame:
     """The models the price form offers per brand, with display labels."""
-    return reports.models_by_brand(analysis_frames(spark, root).modelled)
+    return reports.models_by_brand(analysis_frames(spark, root, write_view=False).modelled)
 
 
 def classes_by_model(spark: SparkSession, root: str) -> DataFrame:
     """The trim choices the price form offers per (brand, model), with value and label."""
-    return reports.classes_by_model(analysis_frames(spark, root).modelled)
+    return reports.classes_by_model(analysis_frames(spark, root, write_view=False).modelled)
 
 
 # ---------------------------------------------------------------- distributions

@@ -58,8 +58,8 @@ def linear_predictions(f: Fitted, model: models.LinearModel) -> DataFrame:
     return _test(f).select("car_id", F.col("label").alias("actual"), model.predict().alias("predicted"))
 
 
-def fit_mlp(f: Fitted, batch_size: int = 32, epochs: int = 30, seed: int = 0) -> models.MLPModel:
-    return models.train_mlp(_train(f), f.encoders.n_models, f.encoders.n_fuels, epochs=epochs, batch_size=batch_size, seed=seed)
+def fit_mlp(f: Fitted, batch_size: int = 32, steps: int = 4_000, seed: int = 0) -> models.MLPModel:
+    return models.train_mlp(_train(f), f.encoders.n_models, f.encoders.n_fuels, steps=steps, batch_size=batch_size, seed=seed)
 
 
 def mlp_predictions(f: Fitted, model: models.MLPModel) -> DataFrame:
@@ -87,7 +87,7 @@ def build_bundle(spark: SparkSession, root: str, f: Fitted, linear: models.Linea
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     """A seeded 80/20 split of the modelled listings that depends only on car_id."""
-    return fx.train_test_split(analysis_frames(spark, root).modelled).select("car_id", "split")
+    return fx.train_test_split(analysis_frames(spark, root, write_view=False).modelled).select("car_id", "split")
 
 
 def brand_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +158,10 @@ def model_bundle_roundtrip(spark: SparkSession, root: str, path: str | None = No
     path = path or new_work_dir(spark, "bundle")
     save_bundle(spark, build_bundle(spark, root, f, fit_linear(f)), path)
     loaded = load_bundle(spark, path)
-    return linear_predictions(f, loaded.linear)
+    # Encoded anew with the stored encoders, so that every part of the bundle is used.
+    test = fx.encode_listings(f.modelled.filter(F.col("split") == "test"), loaded.encoders)
+    test = test.withColumn("split", F.lit("test")).withColumn("label", fx.log_price(F.col("price")))
+    return linear_predictions(Fitted(f.modelled, loaded.encoders, test), loaded.linear)
 
 
 def train_price_model(spark: SparkSession, root: str, path: str | None = None, batch_size: int = 32) -> DataFrame:

@@ -29,3 +29,13 @@ def test_literal_two_days(spark):
     ceed = [r["body"] for r in state.bodies.collect() if r["model"] == "Ceed"]
     assert sorted(ceed, key=str) == [None, "hatchback"]  # the known body is appended beside the NULL row
     assert sorted(r["class_id"] for r in state.classes.collect())[0] == 0  # renumbered from 0
+
+
+def test_update_comes_from_a_row_that_differs(spark):
+    """Of two staged rows of a car only the larger fingerprint is new; the car still gets its price."""
+    rows = [listing(D1, 0, "4", "400"), listing(D2, 0, "4", "400"), listing(D2, 1, "4", "500")]
+    raw, obs = spark.createDataFrame(rows, RAW), spark.createDataFrame([(D1, 1, "Kia", "Rio", "sedan")], OBS)
+    one, two = (raw.filter(F.col("snapshot_date") == F.lit(d)) for d in (D1, D2))
+    state = literal_incremental_load(literal_full_load(one, obs), two, obs.limit(0))
+    assert "4-500" in {r["fingerprint"] for r in state.fact.collect()}
+    assert state.fact.filter("fingerprint = '4-500'").first()["price"] == 500

@@ -75,18 +75,18 @@ def test_mlp_gradient(spark):
 
 def test_mlp_quality_and_repeatability(spark, fitted):
     lin = models.r_squared(pricing.linear_predictions(fitted, pricing.fit_linear(fitted))).first()["r2"]
-    mlp_a = pricing.mlp_predictions(fitted, pricing.fit_mlp(fitted, epochs=30))
+    mlp_a = pricing.mlp_predictions(fitted, pricing.fit_mlp(fitted, steps=4_000))
     r2 = models.r_squared(mlp_a).first()["r2"]
     assert r2 >= lin - 0.05
-    small = pricing.fit_mlp(fitted, epochs=2)
-    again = pricing.fit_mlp(fitted, epochs=2)
+    small = pricing.fit_mlp(fitted, steps=100)
+    again = pricing.fit_mlp(fitted, steps=100)
     assert all(np.array_equal(a[0], b[0]) for a, b in zip(small.layers, again.layers))
 
 
 def test_bundle_roundtrip_is_exact(spark, sf01, fitted):
     model = pricing.fit_linear(fitted)
     path = new_work_dir(spark, "test-bundle")
-    b = pricing.build_bundle(spark, sf01, fitted, model, pricing.fit_mlp(fitted, epochs=1))
+    b = pricing.build_bundle(spark, sf01, fitted, model, pricing.fit_mlp(fitted, steps=20))
     save_bundle(spark, b, path)
     save_bundle(spark, b, path)
     loaded = load_bundle(spark, path)
@@ -94,3 +94,25 @@ def test_bundle_roundtrip_is_exact(spark, sf01, fitted):
     c = pricing.linear_predictions(fitted, loaded.linear)
     assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
     assert loaded.mlp is not None and loaded.encoders.n_models == fitted.encoders.n_models
+
+
+def test_network_keeps_up_with_the_linear_model_on_little_data(spark, sf001):
+    """The evaluation job's R-squared of the network is at most 0.05 below the linear one."""
+    rows = {r["model"]: r["r2"] for r in pricing.evaluate_price_model(spark, sf001).collect()}
+    assert rows["mlp"] >= rows["linear"] - 0.05
+
+
+def test_roundtrip_scores_with_the_stored_encoders(spark, sf001, monkeypatch):
+    """A damaged scaler in the stored bundle changes the predictions."""
+    import dataclasses
+
+    load, good = pricing.load_bundle, {r["car_id"]: r["predicted"] for r in pricing.model_bundle_roundtrip(spark, sf001).collect()}
+
+    def damaged(spark, path):
+        bundle = load(spark, path)
+        scaler = bundle.encoders.scaler.withColumn("iqr", F.col("iqr") * 3)
+        return dataclasses.replace(bundle, encoders=dataclasses.replace(bundle.encoders, scaler=scaler))
+
+    monkeypatch.setattr(pricing, "load_bundle", damaged)
+    bad = {r["car_id"]: r["predicted"] for r in pricing.model_bundle_roundtrip(spark, sf001).collect()}
+    assert bad.keys() == good.keys() and any(abs(bad[k] - good[k]) > 1e-6 for k in good)
