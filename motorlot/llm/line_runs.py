@@ -49,7 +49,8 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
         length += step
 
     suffixes = materialize(suffixes, "suffixes")
-    firsts = suffixes.groupBy("rank").agg(F.min("pos").alias("first"))
+    # Stored, so that the join reads plain shuffles, whose large partitions Spark can split.
+    firsts = materialize(suffixes.groupBy("rank").agg(F.min("pos").alias("first")), "firsts")
     copies = suffixes.join(firsts, "rank").where("pos > first")
     covered = copies.select("row", F.explode(F.sequence("pos", F.col("pos") + (min_lines - 1))).alias("pos")).distinct()
     return covered.join(lines, ["row", "pos"]).groupBy("row").agg(F.collect_list("line").alias("removed"))

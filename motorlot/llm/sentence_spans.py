@@ -112,6 +112,8 @@ def remove_repeated_spans(docs: DataFrame, size: int = SPAN) -> DataFrame:
     spans = numbered.select("row", "text").mapInArrow(_spans(size), "row long, begin int, end int, span long")
     spans = materialize(spans.withColumn("pos", F.monotonically_increasing_id()), "spans")
     repeated = spans.groupBy("span").agg(F.min("pos").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Stored, so that the join reads plain shuffles, whose large partitions Spark can split.
+    repeated = materialize(repeated, "repeated")
     copies = spans.join(repeated, "span").where("pos > first")
     removed = copies.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("removed"))
     joined = numbered.join(removed.hint("shuffle_hash"), "row", "left").drop("row")
