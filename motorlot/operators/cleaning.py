@@ -18,6 +18,9 @@ CLEAN_COLUMNS = [
     "car_id", "model_year", "ad_date", "transmission", "price", "km", "color", "fuel", "city",
     "model", "brand", "class", "class_new", "body", "governorate", "age",
 ]
+# Columns that the frames' filters read.
+FILTER_COLUMNS = ["model_year", "price", "km"]
+DERIVED_FROM = {"class_new": "class", "age": "model_year", "governorate": "city"}
 
 
 def valid_listings(view: DataFrame) -> DataFrame:
@@ -34,16 +37,22 @@ def city_governorate(df: DataFrame, mapping: DataFrame) -> DataFrame:
     return df.join(m, "city", "left").withColumn("governorate", F.coalesce("_gov", F.lit(""))).drop("_gov")
 
 
-def clean_listings(view: DataFrame, mapping: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Valid listings with governorate, cleaned trim, age and normalised body."""
+def view_columns(columns: list[str]) -> list[str]:
+    """The columns of the listing view that clean ``columns`` are made from."""
+    return list(dict.fromkeys(DERIVED_FROM.get(c, c) for c in columns))
+
+
+def clean_listings(view: DataFrame, mapping: DataFrame, as_of: _dt.date, columns: list[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Valid listings with governorate, cleaned trim, age and normalised body, or those of them in ``columns``."""
     df = valid_listings(view)
-    df = city_governorate(df, mapping)
-    df = (
-        df.withColumn("class_new", standardize_class(clean_class("class")))
-        .withColumn("age", vehicle_age("model_year", as_of))
-        .withColumn("body", normalize_body("body"))
-    )
-    return df.select(*CLEAN_COLUMNS)
+    if "governorate" in columns:
+        df = city_governorate(df, mapping)
+    made = {
+        "class_new": standardize_class(clean_class("class")),
+        "age": vehicle_age("model_year", as_of),
+        "body": normalize_body("body"),
+    }
+    return df.withColumns({c: made[c] for c in columns if c in made}).select(*columns)
 
 
 def cap_price(clean: DataFrame, limit: int = PRICE_CAP) -> DataFrame:

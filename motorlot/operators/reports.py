@@ -24,9 +24,9 @@ from motorlot.functions.text import (
 )
 
 
-def _with_total(grouped: DataFrame, base: DataFrame, name: str = "_total") -> DataFrame:
-    """Attach the row count of ``base`` as a column, through a scalar subquery run once."""
-    return grouped.withColumn(name, base.agg(F.count(F.lit(1))).scalar())
+def _with_total(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Attach the sum of all group ``counts``; the subquery reuses the shuffle that counted the groups."""
+    return rows.withColumn("_total", counts.agg(F.sum("count")).scalar())
 
 
 def _share(count_col: str, total_col: str):
@@ -37,7 +37,7 @@ def brand_share(clean: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` most listed brands and their percent of all listings."""
     counts = clean.groupBy("brand").agg(F.count(F.lit(1)).alias("count"))
     top = counts.orderBy(F.desc("count"), F.asc("brand")).limit(k)
-    return _with_total(top, clean).select("brand", "count", _share("count", "_total")).orderBy(
+    return _with_total(top, counts).select("brand", "count", _share("count", "_total")).orderBy(
         F.desc("count"), F.asc("brand")
     )
 
@@ -47,7 +47,7 @@ def model_share(clean: DataFrame, k: int = 15) -> DataFrame:
     counts = clean.groupBy("brand", "model").agg(F.count(F.lit(1)).alias("count"))
     order = [F.desc("count"), F.asc("brand"), F.asc("model")]
     top = counts.orderBy(*order).limit(k)
-    return _with_total(top, clean).select("brand", "model", "count", _share("count", "_total")).orderBy(*order)
+    return _with_total(top, counts).select("brand", "model", "count", _share("count", "_total")).orderBy(*order)
 
 
 def color_share(clean: DataFrame, k: int = 10) -> DataFrame:
@@ -55,7 +55,7 @@ def color_share(clean: DataFrame, k: int = 10) -> DataFrame:
     counts = clean.groupBy("color").agg(F.count(F.lit(1)).alias("count"))
     order = [F.desc("count"), F.asc_nulls_first("color")]
     top = counts.orderBy(*order).limit(k)
-    return top.withColumn("_total", top.agg(F.sum("count")).scalar()).select(
+    return _with_total(top, top).select(
         "color", "count", _share("count", "_total")
     ).orderBy(*order)
 
@@ -170,7 +170,7 @@ def governorate_share(clean: DataFrame) -> DataFrame:
     """Each governorate's percent of all listings; unmapped ('') counts in the total but is hidden."""
     counts = clean.groupBy("governorate").agg(F.count(F.lit(1)).alias("count"))
     return (
-        _with_total(counts, clean)
+        _with_total(counts, counts)
         .select("governorate", "count", _share("count", "_total"))
         .filter(F.col("governorate") != "")
         .orderBy(F.desc("share_pct"), F.asc("governorate"))
@@ -181,7 +181,7 @@ def brand_share_by_governorate(clean: DataFrame) -> DataFrame:
     """Each brand's percent of the listings of its (mapped) governorate."""
     mapped = clean.filter(F.col("governorate") != "")
     counts = mapped.groupBy("governorate", "brand").agg(F.count(F.lit(1)).alias("count"))
-    totals = mapped.groupBy("governorate").agg(F.count(F.lit(1)).alias("total"))
+    totals = counts.groupBy("governorate").agg(F.sum("count").alias("total"))
     return (
         counts.join(totals, "governorate")
         .select("governorate", "brand", "count", _share("count", "total"), "total")

@@ -29,6 +29,10 @@ from motorlot.schemas import FACT_COLUMNS, STAGED_COLUMNS
 
 PAIR = ["brand", "model"]
 TRIM = ["brand", "model", "class"]
+# Staged columns with the trim key that numbering needs.
+KEYED_COLUMNS = STAGED_COLUMNS + TRIM
+# Columns that a changed price updates.
+PRICED = ["price", "fingerprint", "ad_date"]
 
 
 @dataclass
@@ -43,7 +47,7 @@ class WarehouseState:
 # ---------------------------------------------------------------- staging
 
 
-def stage_listings(raw: DataFrame, by_date: bool = True, keep_trim: bool = False) -> DataFrame:
+def stage_listings(raw: DataFrame, by_date: bool = True, columns: list[str] = STAGED_COLUMNS) -> DataFrame:
     """One typed fact row per car (per ``snapshot_date`` when ``by_date``).
 
     The winning row of a car is the one with the latest ``ad_date`` (NULL
@@ -51,32 +55,24 @@ def stage_listings(raw: DataFrame, by_date: bool = True, keep_trim: bool = False
     structs, so it combines map-side and a car seen many times cannot pile
     up in one task. price and km keep only their digits (no digit gives 0,
     overflow gives NULL); model_year becomes a smallint (NULL when out of range).
-    With ``keep_trim`` the winner's brand, model and trim key stay as well.
+    Only ``columns`` go into the structs, so a scan reads no others; the
+    winner's brand, model and trim key (``class``) can be among them.
     """
     keys = (["snapshot_date"] if by_date else []) + ["car_id"]
-    payload = ["model_year", "transmission", "price", "fingerprint", "km", "color", "fuel", "city", "brand", "model", "class"]
+    typed = {
+        "model_year": lambda c: c.try_cast("smallint"),
+        "price": digits_to_int,
+        "km": digits_to_int,
+        "class": class_key,
+    }
+    payload = [c for c in columns if c not in ("car_id", "ad_date")]
     win = (
         raw.filter(F.col("car_id").isNotNull())
         .groupBy(*keys)
         .agg(F.max(F.struct("ad_date", "indx", *payload)).alias("w"))
     )
-    out = win.select(
-        *keys,
-        F.col("w.model_year").try_cast("smallint").alias("model_year"),
-        F.col("w.ad_date").alias("ad_date"),
-        F.col("w.transmission").alias("transmission"),
-        digits_to_int(F.col("w.price")).alias("price"),
-        F.col("w.fingerprint").alias("fingerprint"),
-        digits_to_int(F.col("w.km")).alias("km"),
-        F.col("w.color").alias("color"),
-        F.col("w.fuel").alias("fuel"),
-        F.col("w.city").alias("city"),
-        F.col("w.brand").alias("brand"),
-        F.col("w.model").alias("model"),
-        class_key(F.col("w.class")).alias("class"),
-    )
-    cols = (["snapshot_date"] if by_date else []) + STAGED_COLUMNS + (TRIM if keep_trim else [])
-    return out.select(*cols)
+    values = [c for c in columns if c != "car_id"]
+    return win.select(*keys, *[typed.get(c, lambda v: v)(F.col(f"w.{c}")).alias(c) for c in values])
 
 
 def model_dimension(raw: DataFrame, by_date: bool = True) -> DataFrame:
@@ -171,7 +167,7 @@ def full_load(raw: DataFrame, raw_bodies: DataFrame) -> WarehouseState:
     """First load from one day's raw listings and body observations."""
     classes = assign_class_ids(trim_keys(raw))
     bodies = attach_body(model_dimension(raw, by_date=False), winning_body(raw_bodies, by_date=False))
-    staged = stage_listings(raw, by_date=False, keep_trim=True)
+    staged = stage_listings(raw, by_date=False, columns=KEYED_COLUMNS)
     fact = resolve_class_id(staged, classes).select(*FACT_COLUMNS)
     return WarehouseState(fact=fact, classes=classes, bodies=bodies)
 
@@ -215,7 +211,7 @@ def incremental_load(state: WarehouseState, raw: DataFrame, raw_bodies: DataFram
     """Apply one day's raw listings and body observations to yesterday's state."""
     bodies = grow_bodies(state.bodies, raw, raw_bodies)
     classes = assign_class_ids(trim_keys(raw), state.classes)
-    staged = resolve_class_id(stage_listings(raw, by_date=False, keep_trim=True), classes).select(*FACT_COLUMNS)
+    staged = resolve_class_id(stage_listings(raw, by_date=False, columns=KEYED_COLUMNS), classes).select(*FACT_COLUMNS)
     fact = apply_listings(state.fact, staged)
     return WarehouseState(fact=fact, classes=classes, bodies=bodies)
 
@@ -223,39 +219,19 @@ def incremental_load(state: WarehouseState, raw: DataFrame, raw_bodies: DataFram
 # ---------------------------------------------------------------- one-pass rebuild
 
 
-def rebuild_state(
-    listings: DataFrame,
-    observations: DataFrame,
-    first_date: _dt.date | None = None,
-    last_date: _dt.date | None = None,
-) -> WarehouseState:
-    """The state after the first load on ``first_date`` and daily loads up to ``last_date``.
+def history_classes(rows: DataFrame) -> DataFrame:
+    """Trim keys of all days, numbered by the day they first appeared, then (brand, model, class)."""
+    keys = trim_keys(rows).groupBy(*TRIM).agg(F.min("snapshot_date").alias("_first"))
+    return contiguous_index(keys, ["_first", *TRIM], "class_id").select("class_id", "class", "brand", "model")
 
-    Equal to running ``full_load`` then ``incremental_load`` day by day, but
-    computed from the whole history at once:
-
-    * classes: a trim key's id is its position when keys are ordered by the
-      day they first appeared, then (brand, model, class);
-    * bodies: a pair first listed on the first day takes that day's modal
-      body; otherwise (or if none) the unanimous body of the earliest later
-      day on or after it was first listed;
-    * fact: the columns of a car's first staged day, with price, fingerprint
-      and ad_date of the last day its non-NULL fingerprint changed, and the
-      trim id of the last day its trim key resolved.
-    """
-    if first_date is None or last_date is None:
-        lo, hi = listings.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
-        first_date = first_date or lo
-        last_date = last_date or hi
-    in_range = (F.col("snapshot_date") >= F.lit(first_date)) & (F.col("snapshot_date") <= F.lit(last_date))
-    rows = listings.filter(in_range)
-    obs = observations.filter(in_range)
 
-    # Classes: first day of every trim key, numbered in (first day, key) order.
-    keys = trim_keys(rows).groupBy(*TRIM).agg(F.min("snapshot_date").alias("_first"))
-    classes = contiguous_index(keys, ["_first", *TRIM], "class_id").select("class_id", "class", "brand", "model")
+def history_bodies(rows: DataFrame, obs: DataFrame, first_date: _dt.date) -> DataFrame:
+    """One body per listed pair over all days.
 
-    # Bodies.
+    A pair first listed on the first day takes that day's modal body; otherwise
+    (or if none) the unanimous body of the earliest later day on or after it
+    was first listed.
+    """
     pairs = model_dimension(rows, by_date=True).groupBy(*PAIR).agg(F.min("snapshot_date").alias("_fd"))
     day_one = winning_body(obs.filter(F.col("snapshot_date") == F.lit(first_date)), by_date=False)
     agreed = unanimous_body(obs.filter(F.col("snapshot_date") > F.lit(first_date)), by_date=True)
@@ -265,7 +241,7 @@ def rebuild_state(
         .groupBy(*PAIR)
         .agg(F.min(F.struct("snapshot_date", "body")).alias("_u"))
     )
-    bodies = (
+    return (
         pairs.join(day_one.withColumnRenamed("body", "_m"), PAIR, "left")
         .join(later, PAIR, "left")
         .select(
@@ -274,57 +250,112 @@ def rebuild_state(
         )
     )
 
-    # Fact: staging combines each car's rows of a day map-side before its
-    # shuffle, so copies of a hot car never meet in one task; the staged rows
-    # (at most one per car and day) are then hashed on car_id once, and the
-    # per-car window and the fold reuse that partitioning. The trim lookup is
-    # a broadcast of the size-checked class dimension.
-    staged = stage_listings(rows, by_date=True, keep_trim=True).repartition("car_id")
-    staged = resolve_class_id(staged, checked_broadcast(classes))
-    w = Window.partitionBy("car_id").orderBy("snapshot_date")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    d0 = F.first("snapshot_date").over(whole)
-    fp0 = F.first("fingerprint").over(whole)
-    prev_fp = F.last("fingerprint", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    hist = staged.withColumn("_d0", d0).withColumn("_fp0", fp0).withColumn("_prev", prev_fp)
-    # Only the first day and days with a non-NULL fingerprint can change the
-    # price; nothing changes once the first fingerprint is NULL. A change is
-    # a fingerprint different from the last non-NULL one before it.
-    is_first = F.col("snapshot_date") == F.col("_d0")
-    changed = F.col("_fp0").isNotNull() & F.col("fingerprint").isNotNull() & (F.col("fingerprint") != F.col("_prev"))
-    folded = hist.groupBy("car_id").agg(
-        F.min(F.struct("snapshot_date", "model_year", "transmission", "km", "color", "fuel", "city")).alias("f"),
-        F.max(F.when(is_first | changed, F.struct("snapshot_date", "price", "fingerprint", "ad_date"))).alias("p"),
-        F.max(F.struct(F.when(F.col("class_id").isNotNull(), F.col("snapshot_date")).alias("d"), "class_id")).alias("k"),
-    )
-    fact = folded.select(
-        "car_id",
-        F.col("k.class_id").alias("class_id"),
-        F.col("f.model_year").alias("model_year"),
-        F.col("p.ad_date").alias("ad_date"),
-        F.col("f.transmission").alias("transmission"),
-        F.col("p.price").alias("price"),
-        F.col("p.fingerprint").alias("fingerprint"),
-        F.col("f.km").alias("km"),
-        F.col("f.color").alias("color"),
-        F.col("f.fuel").alias("fuel"),
-        F.col("f.city").alias("city"),
-    )
-    return WarehouseState(fact=fact, classes=classes, bodies=bodies)
+
+def fold_history(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per car with ``columns`` as the daily loads would leave them.
+
+    Most columns stay as first staged. price, fingerprint and ad_date are of
+    the last day the non-NULL fingerprint changed. brand, model and class are
+    of the last day that brand and model were known, and NULL without one.
+
+    Staging combines each car's rows of a day map-side before its shuffle, so
+    copies of a hot car never meet in one task; the staged rows (at most one
+    per car and day) are then hashed on car_id once, and the per-car window and
+    the fold reuse that partitioning.
+    """
+    priced = [c for c in columns if c in PRICED]
+    trim = [c for c in columns if c in TRIM]
+    lasting = [c for c in columns if c not in ("car_id", *PRICED, *TRIM)]
+    staged_columns = ["car_id", *lasting, *(PRICED if priced else []), *(PAIR if trim else []), *[c for c in trim if c == "class"]]
+    staged = stage_listings(rows, by_date=True, columns=staged_columns).repartition("car_id")
+    folds = [F.min(F.struct("snapshot_date", *lasting)).alias("f")]
+    if priced:
+        w = Window.partitionBy("car_id").orderBy("snapshot_date")
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        staged = staged.withColumns({
+            "_d0": F.first("snapshot_date").over(whole),
+            "_fp0": F.first("fingerprint").over(whole),
+            "_prev": F.last("fingerprint", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+        })
+        # Only the first day and days with a non-NULL fingerprint can change the
+        # price; nothing changes once the first fingerprint is NULL. A change is
+        # a fingerprint different from the last non-NULL one before it.
+        is_first = F.col("snapshot_date") == F.col("_d0")
+        changed = F.col("_fp0").isNotNull() & F.col("fingerprint").isNotNull() & (F.col("fingerprint") != F.col("_prev"))
+        folds.append(F.max(F.when(is_first | changed, F.struct("snapshot_date", *priced))).alias("p"))
+    if trim:
+        known = F.col("brand").isNotNull() & F.col("model").isNotNull()
+        folds.append(F.max(F.when(known, F.struct("snapshot_date", *trim))).alias("k"))
+    source = dict.fromkeys(lasting, "f") | dict.fromkeys(priced, "p") | dict.fromkeys(trim, "k")
+    folded = staged.groupBy("car_id").agg(*folds)
+    return folded.select("car_id", *[F.col(f"{source[c]}.{c}").alias(c) for c in columns if c != "car_id"])
+
+
+def rebuild_state(
+    listings: DataFrame,
+    observations: DataFrame,
+    first_date: _dt.date | None = None,
+    last_date: _dt.date | None = None,
+) -> WarehouseState:
+    """The state after the first load on ``first_date`` and daily loads up to ``last_date``.
+
+    Equal to running ``full_load`` then ``incremental_load`` day by day, but
+    computed from the whole history at once.
+    """
+    rows, obs, first_date = _history(listings, observations, first_date, last_date)
+    classes = history_classes(rows)
+    fact = resolve_class_id(fold_history(rows, KEYED_COLUMNS), checked_broadcast(classes))
+    return WarehouseState(fact=fact.select(*FACT_COLUMNS), classes=classes, bodies=history_bodies(rows, obs, first_date))
+
+
+def _history(listings: DataFrame, observations: DataFrame, first_date: _dt.date | None, last_date: _dt.date | None):
+    """Listings and observations between the dates (by default all), and the first date."""
+    if first_date is None or last_date is None:
+        lo, hi = listings.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+        first_date, last_date = first_date or lo, last_date or hi
+    in_range = (F.col("snapshot_date") >= F.lit(first_date)) & (F.col("snapshot_date") <= F.lit(last_date))
+    return listings.filter(in_range), observations.filter(in_range), first_date
 
 
 # ---------------------------------------------------------------- view
 
+VIEW_COLUMNS = [*FACT_COLUMNS, "model", "brand", "class", "body"]
+
 
 def listing_view(fact: DataFrame, classes: DataFrame, bodies: DataFrame) -> DataFrame:
     """Each listing with its brand, model, trim and body.
 
     Both joins are inner: a listing without a class id drops out, a NULL
-    body stays. The dimensions are small; adaptive execution turns these
-    joins into broadcasts once their measured size allows it.
+    body stays. The dimensions are broadcast after a check of their size.
+    """
+    return fact.join(checked_broadcast(classes), "class_id").join(checked_broadcast(bodies), PAIR).select(*VIEW_COLUMNS)
+
+
+def rebuild_view(
+    listings: DataFrame,
+    observations: DataFrame,
+    first_date: _dt.date | None = None,
+    last_date: _dt.date | None = None,
+    columns: list[str] = VIEW_COLUMNS,
+) -> DataFrame:
+    """``columns`` of the listing view over the rebuilt state, reading only what they need.
+
+    Every car keeps its own trim through the fold, so trims are numbered only
+    for ``class_id`` and body observations are read only for ``body``. Every
+    listed pair has a row among the bodies, so leaving that join out keeps the
+    same cars.
     """
-    v = fact.join(classes, "class_id").join(bodies, PAIR)
-    return v.select(*FACT_COLUMNS, "model", "brand", "class", "body")
+    rows, obs, first_date = _history(listings, observations, first_date, last_date)
+    needed = [c for c in columns if c not in ("class_id", "body", *PAIR)] + PAIR
+    if "class_id" in columns and "class" not in needed:
+        needed.append("class")
+    view = fold_history(rows, needed).filter(F.col("brand").isNotNull())
+    if "class_id" in columns:
+        view = resolve_class_id(view, checked_broadcast(history_classes(rows)))
+    if "body" in columns:
+        bodies = history_bodies(rows, obs, first_date).checkpoint(eager=True)
+        view = view.join(checked_broadcast(bodies), PAIR)
+    return view.select(*columns)
 
 
 # ---------------------------------------------------------------- monitoring

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from motorlot.operators import cleaning, reports, stats
 from motorlot.plans import pricing
-from motorlot.plans.frames import analysis_frames
+from motorlot.plans.frames import frames_of, listing_source
 from motorlot.session import materialize, new_work_dir
 from motorlot.sources import tables
 from motorlot.sources.bundle import save_bundle
@@ -32,11 +32,12 @@ def _write_all(spark: SparkSession, outputs: dict[str, DataFrame], out: str) ->
     return reduce(DataFrame.unionByName, parts)
 
 
-def market_analysis(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def market_analysis(spark: SparkSession, root: str, out: str | None = None, state_root: str | None = None) -> DataFrame:
     """Read the warehouse view, clean it, and write every market report."""
     out = out or new_work_dir(spark, "market-analysis")
-    fr = analysis_frames(spark, root)
-    clean = materialize(fr.clean, "clean-listings")
+    view, last = listing_source(spark, root, state_root=state_root)
+    view = materialize(view, "listing-view")
+    clean = materialize(frames_of(view, tables.cities(spark, root), last).clean, "clean-listings")
     capped = cleaning.cap_price(clean)
     modelled = cleaning.drop_new_car_noise(capped)
     series = materialize(stats.series_frame({"clean": clean, "capped": capped, "modelled": modelled}), "series")
@@ -60,8 +61,8 @@ def market_analysis(spark: SparkSession, root: str, out: str | None = None) -> D
         "box_stats": stats.box_stats(series, ["series"]),
         "price_spread": stats.price_spread(capped),
         "price_correlation": stats.price_correlation(modelled),
-        "model_counts": reports.model_counts(fr.view),
-        "value_frequencies": reports.value_frequencies(fr.view),
+        "model_counts": reports.model_counts(view),
+        "value_frequencies": reports.value_frequencies(view),
     }
     return _write_all(spark, outputs, out)
 

@@ -20,6 +20,9 @@ from motorlot.session import ensure_checkpoint_dir, new_work_dir
 from motorlot.sources import tables
 from motorlot.sources.bundle import Bundle, load_bundle, save_bundle
 
+# What the model learns from and the price form offers, beside model year, km and price.
+MODEL_COLUMNS = ["car_id", "transmission", "fuel", "brand", "model", "class_new"]
+
 
 @dataclass
 class Fitted:
@@ -30,7 +33,7 @@ class Fitted:
 
 def fit(spark: SparkSession, root: str, seed: int = 0) -> Fitted:
     ensure_checkpoint_dir(spark)
-    fr = analysis_frames(spark, root)
+    fr = analysis_frames(spark, root, MODEL_COLUMNS)
     modelled = fx.train_test_split(fr.modelled, seed=seed).checkpoint(eager=True)
     enc = fx.fit_encoders(modelled.filter(F.col("split") == "train"), fr.as_of.year)
     encoded = (
@@ -87,7 +90,7 @@ def build_bundle(spark: SparkSession, root: str, f: Fitted, linear: models.Linea
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     """A seeded 80/20 split of the modelled listings that depends only on car_id."""
-    return fx.train_test_split(analysis_frames(spark, root, write_view=False).modelled).select("car_id", "split")
+    return fx.train_test_split(analysis_frames(spark, root, ["car_id"]).modelled).select("car_id", "split")
 
 
 def brand_rank(spark: SparkSession, root: str) -> DataFrame:

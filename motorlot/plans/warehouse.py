@@ -10,6 +10,7 @@ tables committed.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,15 +36,6 @@ def state_dir(state_root: str, day: _dt.date) -> str:
     return f"{state_root.rstrip('/')}/{day.isoformat()}"
 
 
-def write_state(state: wh.WarehouseState, path: str) -> wh.WarehouseState:
-    """Write the three tables (bodies, classes, then the fact) and read them back."""
-    spark = state.fact.sparkSession
-    state.bodies.write.mode("overwrite").parquet(f"{path}/{BODY_TABLE}")
-    state.classes.write.mode("overwrite").parquet(f"{path}/{CLASS_TABLE}")
-    state.fact.write.mode("overwrite").parquet(f"{path}/{FACT_TABLE}")
-    return read_state(spark, path)
-
-
 def read_state(spark: SparkSession, path: str) -> wh.WarehouseState:
     return wh.WarehouseState(
         fact=spark.read.parquet(f"{path}/{FACT_TABLE}"),
@@ -56,6 +48,15 @@ def state_complete(spark: SparkSession, path: str) -> bool:
     return all(storage.is_complete(spark, f"{path}/{t}") for t in (BODY_TABLE, CLASS_TABLE, FACT_TABLE))
 
 
+def latest_state(spark: SparkSession, state_root: str) -> tuple[wh.WarehouseState, _dt.date]:
+    """The newest day below ``state_root`` whose three tables committed, and its date."""
+    for name in reversed(storage.list_dirs(spark, state_root)):
+        path = f"{state_root.rstrip('/')}/{name}"
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}", name) and state_complete(spark, path):
+            return read_state(spark, path), _dt.date.fromisoformat(name)
+    raise FileNotFoundError(f"no completed warehouse state in {state_root}")
+
+
 def check_state(state: wh.WarehouseState) -> None:
     """car_id is unique and every non-NULL class_id exists in the class table (one job for both)."""
     dup = state.fact.groupBy("car_id").count().filter(F.col("count") > 1).select(F.lit("duplicate car_id").alias("problem"))
@@ -84,7 +85,7 @@ def run_full_load(listings: DataFrame, observations: DataFrame, day: _dt.date, o
     first.bodies.write.mode("overwrite").parquet(f"{out}/{BODY_TABLE}")
     first.classes.write.mode("overwrite").parquet(f"{out}/{CLASS_TABLE}")
     classes = spark.read.parquet(f"{out}/{CLASS_TABLE}")
-    staged = wh.stage_listings(raw, by_date=False, keep_trim=True)
+    staged = wh.stage_listings(raw, by_date=False, columns=wh.KEYED_COLUMNS)
     fact = wh.resolve_class_id(staged, classes).select(*first.fact.columns)
     fact.write.mode("overwrite").parquet(f"{out}/{FACT_TABLE}")
     state = read_state(spark, out)
@@ -106,7 +107,7 @@ def run_incremental_load(
     wh.grow_bodies(state.bodies, raw, raw_bodies).write.mode("overwrite").parquet(f"{out}/{BODY_TABLE}")
     wh.assign_class_ids(wh.trim_keys(raw), state.classes).write.mode("overwrite").parquet(f"{out}/{CLASS_TABLE}")
     classes = spark.read.parquet(f"{out}/{CLASS_TABLE}")
-    staged = wh.resolve_class_id(wh.stage_listings(raw, by_date=False, keep_trim=True), classes)
+    staged = wh.resolve_class_id(wh.stage_listings(raw, by_date=False, columns=wh.KEYED_COLUMNS), classes)
     wh.apply_listings(state.fact, staged.select(*state.fact.columns)).write.mode("overwrite").parquet(
         f"{out}/{FACT_TABLE}"
     )
