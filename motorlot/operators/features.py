@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorlot.operators.indexing import contiguous_index
+from motorlot.operators.indexing import checked_broadcast, contiguous_index
 from motorlot.operators.stats import exact_quantiles
 
 NUMERIC_FEATURES = ["age", "km_scaled", "automatic", "class_score", "brand_rank"]
@@ -100,17 +100,17 @@ def encode(df: DataFrame, enc: Encoders, age: Column, km: Column, automatic: Col
            model: Column, fuel: Column, brand: Column, how: str = "inner") -> DataFrame:
     """Attach ``x_num``, ``model_slot`` and ``fuel_slot``; ``how='left'`` keeps rows that do not encode.
 
-    Lookups are dimension-sized (brands, model names, fuels); adaptive
-    execution broadcasts them once their measured size allows.
+    The lookups (brands, model names, fuels) are broadcast after a check of
+    their size, so that a common brand or fuel doesn't gather in one task.
     """
     models = enc.vocabulary.filter(F.col("dimension") == "model").select(F.col("value").alias("_mv"), F.col("slot").alias("model_slot"))
     fuels = enc.vocabulary.filter(F.col("dimension") == "fuel").select(F.col("value").alias("_fv"), F.col("slot").alias("fuel_slot"))
     ranks = enc.ranks.select(F.col("brand").alias("_bv"), "brand_rank")
     out = (
         df.withColumn("_m", model).withColumn("_f", fuel).withColumn("_b", brand)
-        .join(models, F.col("_m") == F.col("_mv"), how)
-        .join(fuels, F.col("_f") == F.col("_fv"), how)
-        .join(ranks, F.col("_b") == F.col("_bv"), how)
+        .join(checked_broadcast(models), F.col("_m") == F.col("_mv"), how)
+        .join(checked_broadcast(fuels), F.col("_f") == F.col("_fv"), how)
+        .join(checked_broadcast(ranks), F.col("_b") == F.col("_bv"), how)
         .withColumn("_med", enc.scaler.select("median").scalar())
         .withColumn("_iqr", enc.scaler.select("iqr").scalar())
     )

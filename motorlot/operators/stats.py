@@ -1,10 +1,10 @@
 """Distribution statistics: summaries, quantiles, histograms, densities, box plots, correlation.
 
-Exact quantiles are computed without gathering a column into one task:
-values are counted per distinct value, the counts are range-partitioned and
-turned into cumulative counts (each partition adds the totals of the
-partitions before it), and a quantile is read from the distinct value whose
-cumulative range holds the wanted rank. Everything stays grouped by an
+Everything exact is read from a stored table of value counts, so the listings
+are passed over once. The counts are range-partitioned and turned into
+cumulative counts (each partition adds the totals of the partitions before it),
+and a quantile is the distinct value whose cumulative range holds the wanted
+rank; no column is gathered into one task. Everything stays grouped by an
 optional set of keys, so per-group statistics run in the same pass.
 """
 
@@ -15,9 +15,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorlot.session import ensure_checkpoint_dir
-
 from motorlot.functions.text import transmission_label
+from motorlot.operators.indexing import checked_broadcast
+from motorlot.session import ensure_checkpoint_dir
 
 # Series of the distribution plots: name, frame, column, divisor.
 SERIES = [
@@ -40,21 +40,29 @@ def series_frame(frames: dict[str, DataFrame]) -> DataFrame:
     return out.filter(F.col("v").isNotNull())
 
 
-def cumulative_counts(df: DataFrame, value: str, groups: list[str], weight: str = "_w") -> DataFrame:
-    """Add ``_cum``: the inclusive running total of ``weight`` in ``value`` order within ``groups``."""
+def value_counts(df: DataFrame, value: str, groups: list[str]) -> DataFrame:
+    """Rows per distinct non-NULL ``value`` and group, as ``_w``."""
+    return df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w"))
+
+
+def ranked_values(df: DataFrame, value: str, groups: list[str]) -> DataFrame:
+    """Stored value counts with ``_cum``, their inclusive running total in ``value`` order, and the group's total ``n``."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*groups, value]
-    ranged = df.repartitionByRange(n_parts, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    counts = value_counts(df, value, groups).repartitionByRange(n_parts, *groups, value)
+    ranged = counts.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     local_w = Window.partitionBy("_pid", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_run", F.sum(weight).over(local_w))
-    totals = ranged.groupBy("_pid", *groups).agg(F.sum(weight).alias("_tot"))
-    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0))).drop("_tot")
-    return local.join(offsets, ["_pid", *groups]).withColumn("_cum", F.col("_off") + F.col("_run")).drop(
-        "_pid", "_run", "_off"
+    local = ranged.withColumn("_run", F.sum("_w").over(local_w))
+    # One row per partition and group.
+    totals = ranged.groupBy("_pid", *groups).agg(F.sum("_w").alias("_tot"))
+    whole = Window.partitionBy(*groups)
+    before = whole.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid", *groups, F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"), F.sum("_tot").over(whole).alias("n")
     )
+    ranked = local.join(checked_broadcast(offsets), ["_pid", *groups])
+    return ranked.withColumn("_cum", F.col("_off") + F.col("_run")).drop("_pid", "_run", "_off")
 
 
 def exact_quantiles(
@@ -67,12 +75,11 @@ def exact_quantiles(
     NULL values are ignored.
     """
     groups = list(groups or [])
-    vc = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w"))
-    cum = cumulative_counts(vc, value, groups)
-    if groups:
-        rows = cum.join(vc.groupBy(*groups).agg(F.sum("_w").alias("n")), groups)
-    else:
-        rows = cum.withColumn("n", vc.agg(F.sum("_w")).scalar())
+    return quantiles_of(ranked_values(df, value, groups), value, probs, groups, method)
+
+
+def quantiles_of(rows: DataFrame, value: str, probs: dict[str, float], groups: list[str], method: str = "linear") -> DataFrame:
+    """The quantiles, as ``exact_quantiles`` gives them, of values that ``ranked_values`` stored."""
     start = F.col("_cum") - F.col("_w")  # 0-based index of the value's first copy
 
     def holds(idx: Column) -> Column:
@@ -102,22 +109,23 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 def numeric_summary(df: DataFrame, column: str) -> DataFrame:
     """count, mean, sample stddev, min, observed quartiles and max of one column."""
-    base = df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull())
-    moments = base.agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("stddev"),
+    ranked = ranked_values(df.select(F.col(column).alias("v")), "v", [])
+    mean = ranked.agg((F.sum(F.col("_w") * F.col("v").cast("double")) / F.sum("_w")).alias("mean"))
+    moments = ranked.withColumn("mean", mean.scalar()).agg(
+        F.coalesce(F.sum("_w"), F.lit(0)).alias("count"),
+        F.first("mean").alias("mean"),
+        F.sum(F.col("_w") * F.pow(F.col("v") - F.col("mean"), 2)).alias("_squares"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
-    q = exact_quantiles(base, "v", QUARTILES, method="lower")
+    q = quantiles_of(ranked, "v", QUARTILES, [], method="lower")
     for name in QUARTILES:
         moments = moments.withColumn(name, q.select(name).scalar())
     return moments.select(
         F.lit(column).alias("column_name"),
         "count",
         "mean",
-        F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"),
+        F.when(F.col("count") >= 2, F.sqrt(F.col("_squares") / (F.col("count") - 1))).alias("stddev"),
         F.col("min").cast("int").alias("min"),
         F.col("q1").cast("int").alias("q1"),
         F.col("median").cast("int").alias("median"),
@@ -142,18 +150,11 @@ def approx_quartiles(df: DataFrame, column: str, accuracy: int = 10_000) -> Data
     )
 
 
-def series_stats(values: DataFrame, groups: list[str]) -> DataFrame:
-    """n, min, max, mean, sample stddev and interpolated quartiles per group of ``v``."""
-    moments = values.groupBy(*groups).agg(
-        F.min("v").alias("min"), F.max("v").alias("max"), F.stddev_samp("v").alias("s")
-    )
-    q = exact_quantiles(values, "v", QUARTILES, groups, method="linear")
-    return q.join(moments, groups)
-
-
 def histogram(values: DataFrame, max_bins: int = 50) -> DataFrame:
     """Equal-width bins per series, Freedman-Diaconis bin count capped at ``max_bins``."""
-    st = series_stats(values, ["series"])
+    ranked = ranked_values(values, "v", ["series"])
+    edges = ranked.groupBy("series").agg(F.min("v").alias("min"), F.max("v").alias("max"))
+    st = quantiles_of(ranked, "v", QUARTILES, ["series"]).join(checked_broadcast(edges), "series")
     h = F.lit(2.0) * (F.col("q3") - F.col("q1")) * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3.0))
     span = F.col("max") - F.col("min")
     bins = F.when((h == 0) | (span == 0), F.lit(1)).otherwise(
@@ -168,11 +169,11 @@ def histogram(values: DataFrame, max_bins: int = 50) -> DataFrame:
         return F.col("min") + i * F.col("w")
 
     raw_bin = F.when(F.col("w") == 0, F.lit(1)).otherwise(F.floor((F.col("v") - F.col("min")) / F.col("w")).cast("int") + 1)
-    joined = values.join(F.broadcast(st.select("series", "min", "w", "B")), "series")
+    joined = ranked.join(checked_broadcast(st.select("series", "min", "w", "B")), "series")
     b = F.least(F.greatest(raw_bin, F.lit(1)), F.col("B"))
     # Correct a floating-point slip so that lo <= v < hi holds for the bin.
     b = F.when((b > 1) & (F.col("v") < lo_of(b)), b - 1).when((b < F.col("B")) & (F.col("v") >= hi_of(b)), b + 1).otherwise(b)
-    counts = joined.groupBy("series", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = joined.groupBy("series", b.alias("bin")).agg(F.sum("_w").alias("count"))
     grid = st.select("series", "n", "min", "w", F.explode(F.sequence(F.lit(1), F.col("B"))).alias("bin"))
     return (
         grid.join(counts, ["series", "bin"], "left")
@@ -197,23 +198,29 @@ def density_curve(values: DataFrame, points: int = 200) -> DataFrame:
     array per value, exploded and summed with map-side combining), so no
     value list is gathered in one place.
     """
-    st = values.groupBy("series").agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("min"), F.max("v").alias("max")
-    ).filter((F.col("n") >= 2) & (F.col("s") > 0))
+    ensure_checkpoint_dir(values.sparkSession)
+    vc = value_counts(values, "v", ["series"]).checkpoint(eager=True)
+    w, v = F.col("_w"), F.col("v")
+    means = vc.groupBy("series").agg((F.sum(w * v) / F.sum(w)).alias("mean"))
+    st = vc.join(checked_broadcast(means), "series").groupBy("series").agg(
+        F.sum(w).alias("n"),
+        F.sqrt(F.sum(w * F.pow(v - F.col("mean"), 2)) / F.nullif(F.sum(w) - 1, F.lit(0))).alias("s"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    ).filter((F.col("n") >= 2) & (F.col("min") < F.col("max")))
     st = st.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).withColumn(
         "step", (F.col("max") - F.col("min")) / F.lit(points - 1)
     )
-    vc = values.groupBy("series", "v").agg(F.count(F.lit(1)).alias("c"))
-    j = vc.join(F.broadcast(st), "series")
+    j = vc.join(checked_broadcast(st), "series")
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
     contrib = F.transform(
         F.sequence(F.lit(0), F.lit(points - 1)),
-        lambda i: F.col("c") * F.exp(-F.pow((F.col("min") + i * F.col("step") - F.col("v")) / F.col("h"), 2) / 2) / norm,
+        lambda i: F.col("_w") * F.exp(-F.pow((F.col("min") + i * F.col("step") - F.col("v")) / F.col("h"), 2) / 2) / norm,
     )
     exploded = j.select("series", F.posexplode(contrib).alias("point", "d"))
     sums = exploded.groupBy("series", "point").agg(F.sum("d").alias("density"))
     return (
-        sums.join(F.broadcast(st.select("series", "min", "step")), "series")
+        sums.join(checked_broadcast(st.select("series", "min", "step")), "series")
         .select("series", "point", (F.col("min") + F.col("point") * F.col("step")).alias("x"), "density")
         .orderBy("series", "point")
     )
@@ -221,16 +228,18 @@ def density_curve(values: DataFrame, points: int = 200) -> DataFrame:
 
 def box_stats(values: DataFrame, groups: list[str]) -> DataFrame:
     """Interpolated quartiles, whiskers at the last values within 1.5 IQR, and outlier counts."""
-    q = exact_quantiles(values, "v", QUARTILES, groups, method="linear")
+    ranked = ranked_values(values, "v", groups)
+    q = quantiles_of(ranked, "v", QUARTILES, groups)
     iqr = F.col("q3") - F.col("q1")
-    q = q.withColumn("_flo", F.col("q1") - 1.5 * iqr).withColumn("_fhi", F.col("q3") + 1.5 * iqr)
-    j = values.filter(F.col("v").isNotNull()).join(q.select(*groups, "_flo", "_fhi"), groups)
-    w = j.groupBy(*groups).agg(
-        F.min(F.when(F.col("v") >= F.col("_flo"), F.col("v"))).cast("double").alias("lo"),
-        F.max(F.when(F.col("v") <= F.col("_fhi"), F.col("v"))).cast("double").alias("hi"),
-        F.count(F.when((F.col("v") < F.col("_flo")) | (F.col("v") > F.col("_fhi")), 1)).alias("n_outliers"),
+    fences = q.drop("n").withColumns({"_flo": F.col("q1") - 1.5 * iqr, "_fhi": F.col("q3") + 1.5 * iqr})
+    above, below = F.col("v") >= F.col("_flo"), F.col("v") <= F.col("_fhi")
+    quartiles = ["q1", "median", "q3"]
+    out = ranked.join(checked_broadcast(fences), groups).groupBy(*groups, "n", *quartiles).agg(
+        F.min(F.when(above, F.col("v"))).cast("double").alias("lo"),
+        F.max(F.when(below, F.col("v"))).cast("double").alias("hi"),
+        F.coalesce(F.sum(F.when(~above | ~below, F.col("_w"))), F.lit(0)).alias("n_outliers"),
     )
-    return q.join(w, groups).select(*groups, "n", "q1", "median", "q3", "lo", "hi", "n_outliers")
+    return out.select(*groups, "n", *quartiles, "lo", "hi", "n_outliers")
 
 
 def price_spread(capped: DataFrame, distinct_prices: bool = True) -> DataFrame:
