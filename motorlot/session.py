@@ -70,13 +70,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{_APP_FOLDER}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, partition_by: str | None = None):
     """Write ``df`` as a Parquet table in a fresh folder below the shared folder and read it back.
 
     Cuts the lineage like a checkpoint, but later reads of the table prune
-    columns and push filters into the scan.
+    columns and push filters into the scan. With ``partition_by``, a filter on
+    that column reads only the matching files.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
