@@ -9,17 +9,13 @@ Both train on the compact feature form (``x_num``, ``model_slot``,
   driver, where the minimum-norm solution is taken. One-hot blocks are
   collinear with the intercept, but the fitted values are unique.
 * Network: hidden ReLU layers and a linear output, mean squared error, Adam.
-  The training rows are hashed into shards, written once, and every epoch
-  each shard runs one local pass of mini-batch Adam from the broadcast
-  weights inside ``mapInPandas``; the driver averages weights and Adam
-  moments by shard size (federated averaging). Rows never leave the
-  executors; only weights travel.
+  It takes a fixed number of steps over a bounded sample of the training rows,
+  in one task; its predictions are spread over the cluster.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -122,19 +118,40 @@ def train_linear(train: DataFrame, n_models: int, n_fuels: int) -> LinearModel:
 # ---------------------------------------------------------------- network
 
 
+# How a network is stored: one row per layer, its weights row by row.
+LAYER_ROWS = "layer int, n_in int, weights array<double>, bias array<double>"
+
+
 @dataclass
 class MLPModel:
     layers: list  # [(W, b), ...]; the first W has rows for x_num, model slots, fuel slots
     n_models: int
     n_fuels: int
 
-    def to_bytes(self) -> bytes:
-        return pickle.dumps(([(np.asarray(W), np.asarray(b)) for W, b in self.layers], self.n_models, self.n_fuels))
+    def to_rows(self) -> list[tuple]:
+        """One row per layer, as in ``LAYER_ROWS``."""
+        return [(i, len(W), np.ravel(W).tolist(), np.ravel(b).tolist()) for i, (W, b) in enumerate(self.layers)]
 
     @staticmethod
-    def from_bytes(data: bytes) -> "MLPModel":
-        layers, nm, nf = pickle.loads(data)
-        return MLPModel(layers, nm, nf)
+    def from_rows(rows, n_models: int, n_fuels: int) -> "MLPModel":
+        ordered = sorted(rows, key=lambda r: r["layer"])
+        layers = [(np.array(r["weights"]).reshape(r["n_in"], -1), np.array(r["bias"])) for r in ordered]
+        return MLPModel(layers, n_models, n_fuels)
+
+    def predict(self) -> Column:
+        """Prediction on log scale from ``x_num``, ``model_slot`` and ``fuel_slot``; NULL where one of them is."""
+        ship_by_value(__name__)
+
+        def run(x_num: pd.Series, model_slot: pd.Series, fuel_slot: pd.Series) -> pd.Series:
+            known = (x_num.notna() & model_slot.notna() & fuel_slot.notna()).to_numpy()
+            out = np.full(len(x_num), np.nan)
+            if known.any():
+                x = np.stack(x_num[known].to_numpy()).astype(np.float64)
+                slots = (s[known].to_numpy(np.int64) for s in (model_slot, fuel_slot))
+                out[known], _ = _forward(self.layers, x, *slots, self.n_models)
+            return pd.Series(out)
+
+        return F.pandas_udf(run, "double")("x_num", "model_slot", "fuel_slot")
 
 
 def _first_layer(W, x_num, ms, fs, K_, nm):
@@ -239,29 +256,10 @@ def train_mlp(
         frames = [pdf for pdf in batches if len(pdf)]
         if frames:
             fitted = _descend(layers, pd.concat(frames, ignore_index=True), steps, seed, batch_size, lr, n_models)
-            yield pd.DataFrame({"payload": [MLPModel(fitted, n_models, n_fuels).to_bytes()]})
+            yield pd.DataFrame(MLPModel(fitted, n_models, n_fuels).to_rows(), columns=["layer", "n_in", "weights", "bias"])
 
-    out = sample.repartition(1).mapInPandas(run, "payload binary").first()
-    return MLPModel.from_bytes(out["payload"]) if out else MLPModel(layers, n_models, n_fuels)
-
-
-def predict_mlp(df: DataFrame, model: MLPModel, key: str = "car_id") -> DataFrame:
-    """(key, predicted) for rows with ``x_num``, ``model_slot`` and ``fuel_slot``."""
-    ship_by_value(__name__)
-    spark = df.sparkSession
-    bm = spark.sparkContext.broadcast(model.to_bytes())
-    key_type = dict(df.dtypes)[key]
-
-    def run(batches):
-        mdl = MLPModel.from_bytes(bm.value)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["x_num"].to_numpy()).astype(np.float64)
-            pred, _ = _forward(mdl.layers, x, pdf["model_slot"].to_numpy(np.int64), pdf["fuel_slot"].to_numpy(np.int64), mdl.n_models)
-            yield pd.DataFrame({key: pdf[key], "predicted": pred})
-
-    return df.select(key, "x_num", "model_slot", "fuel_slot").mapInPandas(run, f"{key} {key_type}, predicted double")
+    out = sample.repartition(1).mapInPandas(run, LAYER_ROWS).collect()
+    return MLPModel.from_rows(out, n_models, n_fuels) if out else MLPModel(layers, n_models, n_fuels)
 
 
 def r_squared(scored: DataFrame) -> DataFrame:

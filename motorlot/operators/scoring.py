@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from motorlot.functions.text import strip_ws
 from motorlot.operators.features import Encoders, dense_features, encode
-from motorlot.operators.models import LinearModel
+from motorlot.operators.models import LinearModel, MLPModel
 
 FORM_FIELDS = ["brand", "model", "year", "km", "transmission", "fuel", "class"]
 KM_MAX = 999_999
@@ -95,7 +95,7 @@ def with_dense_features(encoded: DataFrame, enc: Encoders) -> DataFrame:
     return encoded.withColumn("features", F.when(F.col("x_num").isNotNull(), dense_features(enc)))
 
 
-def predict_prices(encoded: DataFrame, model: LinearModel) -> DataFrame:
+def predict_prices(encoded: DataFrame, model: LinearModel | MLPModel) -> DataFrame:
     """Price in EGP, exp(y) - 1 of the model's log-price output, for requests with status ok."""
     return encoded.withColumn(
         "predicted_price", F.when((F.col("status") == "ok") & F.col("x_num").isNotNull(), F.expm1(model.predict()))

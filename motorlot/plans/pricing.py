@@ -57,7 +57,8 @@ def fit_linear(f: Fitted) -> models.LinearModel:
     return models.train_linear(_train(f), f.encoders.n_models, f.encoders.n_fuels)
 
 
-def linear_predictions(f: Fitted, model: models.LinearModel) -> DataFrame:
+def predictions(f: Fitted, model: models.LinearModel | models.MLPModel) -> DataFrame:
+    """Actual and predicted log price of the hold-out listings."""
     return _test(f).select("car_id", F.col("label").alias("actual"), model.predict().alias("predicted"))
 
 
@@ -65,12 +66,6 @@ def fit_mlp(f: Fitted, batch_size: int = 32, steps: int = 4_000, seed: int = 0)
     return models.train_mlp(_train(f), f.encoders.n_models, f.encoders.n_fuels, steps=steps, batch_size=batch_size, seed=seed)
 
 
-def mlp_predictions(f: Fitted, model: models.MLPModel) -> DataFrame:
-    test = _test(f)
-    pred = models.predict_mlp(test, model)
-    return test.select("car_id", F.col("label").alias("actual")).join(pred, "car_id")
-
-
 def catalog(f: Fitted) -> DataFrame:
     """One serving row per training listing with its brand rank and model slot."""
     ranks = f.encoders.ranks.select("brand", "brand_rank")
@@ -117,13 +112,13 @@ def training_features(spark: SparkSession, root: str) -> DataFrame:
 def train_linear_price(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares fit on log price; predictions for the hold-out listings."""
     f = fit(spark, root)
-    return linear_predictions(f, fit_linear(f))
+    return predictions(f, fit_linear(f))
 
 
 def train_price_mlp(spark: SparkSession, root: str, batch_size: int = 32) -> DataFrame:
     """Neural network fit on log price; predictions for the hold-out listings."""
     f = fit(spark, root)
-    return mlp_predictions(f, fit_mlp(f, batch_size=batch_size))
+    return predictions(f, fit_mlp(f, batch_size=batch_size))
 
 
 def _evaluation(spark: SparkSession, f: Fitted, scored: dict[str, DataFrame]) -> DataFrame:
@@ -140,8 +135,8 @@ def evaluate_price_model(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out R-squared of the linear and neural models and the count of unencodable rows."""
     f = fit(spark, root)
     scored = {
-        "linear": linear_predictions(f, fit_linear(f)).checkpoint(eager=True),
-        "mlp": mlp_predictions(f, fit_mlp(f)).checkpoint(eager=True),
+        "linear": predictions(f, fit_linear(f)).checkpoint(eager=True),
+        "mlp": predictions(f, fit_mlp(f)).checkpoint(eager=True),
     }
     return _evaluation(spark, f, scored)
 
@@ -164,7 +159,7 @@ def model_bundle_roundtrip(spark: SparkSession, root: str, path: str | None = No
     # Encoded anew with the stored encoders, so that every part of the bundle is used.
     test = fx.encode_listings(f.modelled.filter(F.col("split") == "test"), loaded.encoders)
     test = test.withColumn("split", F.lit("test")).withColumn("label", fx.log_price(F.col("price")))
-    return linear_predictions(Fitted(f.modelled, loaded.encoders, test), loaded.linear)
+    return predictions(Fitted(f.modelled, loaded.encoders, test), loaded.linear)
 
 
 def train_price_model(spark: SparkSession, root: str, path: str | None = None, batch_size: int = 32) -> DataFrame:
@@ -175,8 +170,8 @@ def train_price_model(spark: SparkSession, root: str, path: str | None = None, b
     bundle = build_bundle(spark, root, f, linear, mlp)
     save_bundle(spark, bundle, path)
     scored = {
-        "linear": linear_predictions(f, linear).checkpoint(eager=True),
-        "mlp": mlp_predictions(f, mlp).checkpoint(eager=True),
+        "linear": predictions(f, linear).checkpoint(eager=True),
+        "mlp": predictions(f, mlp).checkpoint(eager=True),
     }
     n_train = _train(f).count()
     ev = _evaluation(spark, f, scored)
@@ -224,11 +219,19 @@ def price_quote(spark: SparkSession, root: str) -> DataFrame:
     return scoring.price_quote(scored, b.averages).select("request_id", "estimate", "avg_price", "message")
 
 
-def score_requests(spark: SparkSession, requests: DataFrame, bundle_path: str, out: str) -> DataFrame:
-    """Validate, encode, score and quote every request with a saved bundle; write the quotes table."""
+def score_requests(
+    spark: SparkSession, requests: DataFrame, bundle_path: str, out: str, network: bool = False
+) -> DataFrame:
+    """Validate, encode, score and quote every request with a saved bundle; write the quotes table.
+
+    The bundle's linear model gives the estimates, or with ``network`` its neural network.
+    """
     b = load_bundle(spark, bundle_path)
+    model = b.mlp if network else b.linear
+    if model is None:
+        raise ValueError(f"the bundle in {bundle_path} was saved without a network")
     validated = scoring.validate_requests(requests)
-    scored = scoring.predict_prices(scoring.encode_requests(validated, b.encoders, b.catalog, b.fuels), b.linear)
+    scored = scoring.predict_prices(scoring.encode_requests(validated, b.encoders, b.catalog, b.fuels), model)
     quotes = scoring.price_quote(scored, b.averages).select("request_id", "status", "predicted_price", "message")
     quotes.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -11,14 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from motorlot.schemas import struct
-
 from motorlot.operators.features import Encoders
-from motorlot.operators.models import LinearModel, MLPModel
+from motorlot.operators.models import LAYER_ROWS, LinearModel, MLPModel
+from motorlot.schemas import struct
 
 _LINEAR = struct("intercept double, w_num array<double>, w_model array<double>, w_fuel array<double>")
 _META = struct("as_of_year int, n_models int, n_fuels int")
-_MLP = struct("payload binary")
+_MLP = struct(LAYER_ROWS)
 
 
 @dataclass
@@ -42,8 +41,7 @@ def save_bundle(spark: SparkSession, b: Bundle, path: str) -> None:
     b.catalog.write.mode("overwrite").parquet(f"{path}/catalog")
     b.fuels.write.mode("overwrite").parquet(f"{path}/fuels")
     b.averages.write.mode("overwrite").parquet(f"{path}/averages")
-    payload = [(bytearray(b.mlp.to_bytes()),)] if b.mlp is not None else []
-    spark.createDataFrame(payload, _MLP).write.mode("overwrite").parquet(f"{path}/mlp")
+    spark.createDataFrame(b.mlp.to_rows() if b.mlp is not None else [], _MLP).write.mode("overwrite").parquet(f"{path}/mlp")
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
@@ -57,12 +55,12 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
         n_fuels=meta["n_fuels"],
         as_of_year=meta["as_of_year"],
     )
-    mlp_row = spark.read.parquet(f"{path}/mlp").first()
+    layers = spark.read.parquet(f"{path}/mlp").collect()
     return Bundle(
         linear=LinearModel(lin["intercept"], list(lin["w_num"]), list(lin["w_model"]), list(lin["w_fuel"])),
         encoders=enc,
         catalog=spark.read.parquet(f"{path}/catalog"),
         fuels=spark.read.parquet(f"{path}/fuels"),
         averages=spark.read.parquet(f"{path}/averages"),
-        mlp=MLPModel.from_bytes(bytes(mlp_row["payload"])) if mlp_row is not None else None,
+        mlp=MLPModel.from_rows(layers, meta["n_models"], meta["n_fuels"]) if layers else None,
     )

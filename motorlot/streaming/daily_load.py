@@ -108,13 +108,3 @@ def start_daily_load(
     writer = both.writeStream.foreachBatch(DailyLoadBatch(state_root)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def latest_state(spark: SparkSession, state_root: str):
-    """The newest completed dated state, or None."""
-    days = [d for d in storage.list_dirs(spark, state_root) if not d.startswith("_")]
-    for d in sorted(days, reverse=True):
-        path = f"{state_root.rstrip('/')}/{d}"
-        if wp.state_complete(spark, path):
-            return wp.read_state(spark, path)
-    return None

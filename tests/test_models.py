@@ -43,7 +43,7 @@ def test_ols_matches_numpy(spark, fitted):
     w, *_ = np.linalg.lstsq(X, np.array([r["label"] for r in train]), rcond=None)
     Xt = np.hstack([np.ones((len(test), 1)), dense(test, enc)])
     expected = Xt @ w
-    got = {r["car_id"]: r["predicted"] for r in pricing.linear_predictions(fitted, model).collect()}
+    got = {r["car_id"]: r["predicted"] for r in pricing.predictions(fitted, model).collect()}
     assert np.allclose([got[r["car_id"]] for r in test], expected, atol=1e-6)
 
 
@@ -74,8 +74,8 @@ def test_mlp_gradient(spark):
 
 
 def test_mlp_quality_and_repeatability(spark, fitted):
-    lin = models.r_squared(pricing.linear_predictions(fitted, pricing.fit_linear(fitted))).first()["r2"]
-    mlp_a = pricing.mlp_predictions(fitted, pricing.fit_mlp(fitted, steps=4_000))
+    lin = models.r_squared(pricing.predictions(fitted, pricing.fit_linear(fitted))).first()["r2"]
+    mlp_a = pricing.predictions(fitted, pricing.fit_mlp(fitted, steps=4_000))
     r2 = models.r_squared(mlp_a).first()["r2"]
     assert r2 >= lin - 0.05
     small = pricing.fit_mlp(fitted, steps=100)
@@ -90,8 +90,8 @@ def test_bundle_roundtrip_is_exact(spark, sf01, fitted):
     save_bundle(spark, b, path)
     save_bundle(spark, b, path)
     loaded = load_bundle(spark, path)
-    a = pricing.linear_predictions(fitted, model)
-    c = pricing.linear_predictions(fitted, loaded.linear)
+    a = pricing.predictions(fitted, model)
+    c = pricing.predictions(fitted, loaded.linear)
     assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
     assert loaded.mlp is not None and loaded.encoders.n_models == fitted.encoders.n_models
 
@@ -116,3 +116,26 @@ def test_roundtrip_scores_with_the_stored_encoders(spark, sf001, monkeypatch):
     monkeypatch.setattr(pricing, "load_bundle", damaged)
     bad = {r["car_id"]: r["predicted"] for r in pricing.model_bundle_roundtrip(spark, sf001).collect()}
     assert bad.keys() == good.keys() and any(abs(bad[k] - good[k]) > 1e-6 for k in good)
+
+
+def test_whole_training_and_scoring_jobs(spark, sf001):
+    """The stored bundle quotes every request, with either of its models."""
+    from motorlot.sources import tables
+
+    path = new_work_dir(spark, "test-training")
+    rows = {r["model"]: r for r in pricing.train_price_model(spark, sf001, path).collect()}
+    assert rows.keys() == {"linear", "mlp"} and rows["mlp"]["n"] == rows["linear"]["n"] > 0
+    # Every modelled listing is a training row, a scored hold-out row, or counted as not encodable.
+    held_out = pricing.train_test_split(spark, sf001).filter("split = 'test'").count()
+    assert rows["linear"]["n"] + rows["linear"]["n_unencodable"] == held_out
+
+    requests = tables.requests(spark, sf001)
+    quotes = {
+        network: {r["request_id"]: r for r in pricing.score_requests(spark, requests, path, f"{path}/quotes-{network}", network).collect()}
+        for network in (False, True)
+    }
+    assert len(quotes[True]) == len(quotes[False]) == requests.count()
+    ok = [k for k, r in quotes[False].items() if r["status"] == "ok"]
+    assert ok and all(r["predicted_price"] is None for r in quotes[True].values() if r["status"] != "ok")
+    ratios = sorted(quotes[True][k]["predicted_price"] / quotes[False][k]["predicted_price"] for k in ok)
+    assert 0.7 < ratios[len(ratios) // 2] < 1.4
