@@ -7,7 +7,9 @@ later. A suffix that shares its rank with no other is settled and drops out,
 which is most of them in the first round. Doubling stops at the shortest run
 that counts. Suffixes of equal rank are then an interval of the suffix array
 whose longest common prefix has at least that many lines, and longer repeated
-runs appear as overlapping windows. In each interval the first copy stays.
+runs appear as overlapping windows. A line as long as a passage counts by itself:
+its interval is known after the first ranking. In each interval the first copy
+stays.
 """
 
 from __future__ import annotations
@@ -20,13 +22,23 @@ from motorlot.session import materialize
 
 # Lines in the shortest run that counts as repeated.
 MIN_LINES = 2
+# Words in a line that counts as repeated by itself.
+PASSAGE_WORDS = 50
 
 
 def _rank(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     """Suffixes (row, pos) that share their ``keys`` with others, with ``rank``, their group's place in sorted order."""
     shared = suffixes.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").drop("n")
     ranks = contiguous_index(shared, keys, "rank_new", data_type="long")
-    return suffixes.join(ranks, keys).select("row", "pos", F.col("rank_new").alias("rank"))
+    return materialize(suffixes.join(ranks, keys).select("row", "pos", "passage", F.col("rank_new").alias("rank")), "suffixes")
+
+
+def _later_copies(suffixes: DataFrame, length: int) -> DataFrame:
+    """Places (row, pos) that the first ``length`` lines of each suffix cover, but for the first suffix of its rank."""
+    # Stored, so that the join reads plain shuffles, whose large partitions Spark can split.
+    firsts = materialize(suffixes.groupBy("rank").agg(F.min("pos").alias("first")), "firsts")
+    copies = suffixes.join(firsts, "rank").where("pos > first")
+    return copies.select("row", F.explode(F.sequence("pos", F.col("pos") + (length - 1))).alias("pos"))
 
 
 def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
@@ -37,27 +49,24 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     passed over.
     """
     lines = docs.select("row", F.posexplode(F.split("text", "\n")).alias("line", "content")).withColumn("content", F.trim("content"))
-    lines = lines.where("content != ''").select("row", "line", F.xxhash64("content").alias("id"))
+    passage = (F.length("content") > PASSAGE_WORDS) & (F.regexp_count("content", F.lit(r"\S+")) >= PASSAGE_WORDS)
+    lines = lines.where("content != ''").select("row", "line", F.xxhash64("content").alias("id"), passage.alias("passage"))
     lines = materialize(lines.withColumn("pos", F.monotonically_increasing_id()), "lines")
 
     suffixes, length = _rank(lines, ["id"]), 1
+    passages = _later_copies(suffixes.where("passage"), length)
     while length < min_lines:
-        suffixes = materialize(suffixes, "suffixes")
         step = min(length, min_lines - length)
         later = suffixes.select("row", (F.col("pos") - step).alias("pos"), F.col("rank").alias("rank_after"))
         suffixes = _rank(suffixes.join(later, ["row", "pos"]), ["rank", "rank_after"])
         length += step
 
-    suffixes = materialize(suffixes, "suffixes")
-    # Stored, so that the join reads plain shuffles, whose large partitions Spark can split.
-    firsts = materialize(suffixes.groupBy("rank").agg(F.min("pos").alias("first")), "firsts")
-    copies = suffixes.join(firsts, "rank").where("pos > first")
-    covered = copies.select("row", F.explode(F.sequence("pos", F.col("pos") + (min_lines - 1))).alias("pos")).distinct()
+    covered = _later_copies(suffixes, length).union(passages).distinct()
     return covered.join(lines, ["row", "pos"]).groupBy("row").agg(F.collect_list("line").alias("removed"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``docs`` without later copies of line runs, with ``n_lines`` and ``n_removed``.
+    """``docs`` without later copies of line runs and passages, with ``n_lines`` and ``n_removed``.
 
     The first copy is the one that comes first in ``docs``, whose rows must
     come from stored files. Copies inside one document count. Documents keep

@@ -88,6 +88,13 @@ def test_quality_model_separates_classes(spark):
     assert all((r.score >= 0.5) == bool(r.label) for r in scored)
 
 
+def test_a_line_as_long_as_a_passage_counts_by_itself(stored):
+    passage, short = " ".join(f"w{i}" for i in range(50)), " ".join(f"w{i}" for i in range(49))
+    texts = [f"a\n{passage}\nb", f"c\n {passage}\nd", passage, f"e\n{short}\nf", f"g\n{short}\nh"]
+    found = line_runs.remove_repeated_lines(stored(list(enumerate(texts)))).collect()
+    assert [r["text"] for r in found] == [texts[0], "c\nd", "", *texts[3:]]
+
+
 def test_line_runs_match_brute_force(stored):
     rng = random.Random(3)
     rows = [(k, "\n".join(rng.choice(["a", "b", "c", "", " d"]) + str(rng.randrange(6)) for _ in range(rng.randrange(12)))) for k in range(60)]
