@@ -92,7 +92,7 @@ def test_a_line_as_long_as_a_passage_counts_by_itself(stored):
     passage, short = " ".join(f"w{i}" for i in range(50)), " ".join(f"w{i}" for i in range(49))
     texts = [f"a\n{passage}\nb", f"c\n {passage}\nd", passage, f"e\n{short}\nf", f"g\n{short}\nh"]
     found = line_runs.remove_repeated_lines(stored(list(enumerate(texts)))).collect()
-    assert [r["text"] for r in found] == [texts[0], "c\nd", "", *texts[3:]]
+    assert {r.doc_id: r.text for r in found} == dict(enumerate([texts[0], "c\nd", "", *texts[3:]]))
 
 
 def test_line_runs_match_brute_force(stored):
