@@ -10,6 +10,7 @@ little of a clean document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -159,12 +160,16 @@ def find_leaks(automaton: Automaton, first: np.ndarray, hashes: np.ndarray) -> t
     return hit, items
 
 
-def _cut(text: bytes, spans: list[tuple[int, int]]) -> str:
-    kept, at = [], 0
-    for begin, end in spans:
-        kept.append(text[at:begin])
-        at = end
-    return b"".join([*kept, text[at:]]).decode("utf-8", "replace")
+def _item_blocks(items: DataFrame) -> Iterator[list[tuple[str | None, str]]]:
+    """Test items (id, text) in blocks for one automaton each; only one block is in memory at a time."""
+    block, size = [], 0
+    for row in items.select("item_id", "text").where("text is not null").toLocalIterator():
+        if size >= AUTOMATON_WORDS:
+            yield block
+            block, size = [], 0
+        block.append((None if row.item_id is None else str(row.item_id), row.text))
+        size += len(row.text.split())
+    yield block
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame, with_text: bool = True) -> DataFrame:
@@ -179,14 +184,7 @@ def remove_leaks(docs: DataFrame, items: DataFrame, with_text: bool = True) -> D
     ``docs`` named like a result, or ``hits``, are replaced.
     """
     docs = docs.drop(*_FOUND)
-    blocks, size = [[]], 0
-    for row in items.select("item_id", "text").where("text is not null").toLocalIterator():
-        if size >= AUTOMATON_WORDS:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((None if row.item_id is None else str(row.item_id), row.text))
-        size += len(row.text.split())
-    for k, block in enumerate(blocks):
+    for k, block in enumerate(_item_blocks(items)):
         docs = _read_texts(materialize(docs, "leaks") if k else docs, build_automaton(block))
     kept = [c for c in docs.columns if c not in _FOUND]
     return _cut_texts(docs).drop("hits") if with_text else docs.select(*(c for c in kept if c != "text"), *_FOUND[:-1])

@@ -27,7 +27,7 @@ MAX_ORDER = 3
 UNDETERMINED = "und"
 # Buckets per count row: a task sends one row per language and run of buckets.
 _RUN = 1 << 8
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")  # numbers such as ² and ½ match too
 _SPACE = 32
 
 
@@ -101,9 +101,13 @@ def fit_languages(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     return LanguageModel(languages, prior, weights.astype(np.float32))
 
 
+def _has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER_OR_NUMBER.finditer(text))
+
+
 def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     """The likeliest language of each text and its posterior probability."""
-    known = [bool(t and _LETTER.search(t)) and bool(model.languages) for t in texts]
+    known = [bool(t and model.languages and _has_letter(t)) for t in texts]
     if not any(known):
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     buckets, first = _ngram_buckets([t if ok else "" for t, ok in zip(texts, known)])

@@ -75,7 +75,7 @@ def test_odd_rows_and_clashing_columns(stored, name):
 def test_language_learns_from_labelled_texts(spark):
     rows = [(t, lang) for t, lang in ((EN, "en"), (DE, "de")) for _ in range(5)] + [(None, "en"), (EN, None)]
     model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
-    assert language.score_texts(model, ["the dog runs", "der hund läuft", None, "123 !"])[0] == ["en", "de", "und", "und"]
+    assert language.score_texts(model, ["the dog runs", "der hund läuft", None, "123 !", "5 ½ ²"])[0] == ["en", "de", "und", "und", "und"]
     empty = language.fit_languages(spark.createDataFrame([], "text string, lang string"))
     assert language.score_texts(empty, [EN])[0] == ["und"]
 
