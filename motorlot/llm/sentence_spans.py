@@ -1,4 +1,4 @@
-"""Removing passages that repeat, by hashing every run of a few consecutive sentences.
+"""Removing passages that repeat, by hashing every run of a few consecutive sentences and every long one.
 
 All spans of all documents are hashed and grouped. Where a hash occurs more than
 once, the first span in the order of the documents stays, and the sentences that
@@ -22,6 +22,8 @@ ship_by_value(__name__)
 SPAN = 2
 # Words that a span has at least; shorter ones repeat by chance.
 MIN_WORDS = 16
+# Words in a sentence that is a span by itself.
+PASSAGE_WORDS = 50
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -61,8 +63,14 @@ def _spans(size: int):
             # Spans of short sentences reach on until they have enough words.
             end = np.maximum(at + size, np.searchsorted(total, total[:-1] + MIN_WORDS))
             owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            at = at[end <= first[1:][owner]]
-            owner, end = owner[at], end[at]
+            last = first[1:][owner]
+            inside = end <= last
+            alone = lengths >= PASSAGE_WORDS
+            whole = (at == first[owner]) & (total[last] - total[at] >= MIN_WORDS)
+            ranges = [(at[inside], end[inside]), (at[alone], at[alone] + 1), (at[whole], last[whole])]
+            # In the order of the text, and each range once.
+            at, end = np.divmod(np.unique(np.concatenate([begin << 32 | stop for begin, stop in ranges])), 1 << 32)
+            owner = owner[at]
             spans = run_hashes(hashes, at, end).view(np.int64)
             columns = [pa.array(at - first[owner], pa.int32()), pa.array(end - first[owner], pa.int32()), pa.array(spans)]
             yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(owner)), *columns], ["row", "begin", "end", "span"])
@@ -100,7 +108,9 @@ def remove_repeated_spans(docs: DataFrame, size: int = SPAN) -> DataFrame:
     """``docs`` without the sentences of repeated spans, with ``n_sentences`` and ``n_removed``.
 
     A span is ``size`` consecutive sentences, or more if these have under
-    ``MIN_WORDS`` words; case and punctuation don't matter. The first copy is
+    ``MIN_WORDS`` words; case and punctuation don't matter. A sentence of
+    ``PASSAGE_WORDS`` words is a span by itself, and so is a whole text of
+    ``MIN_WORDS`` words, however few sentences it has. The first copy is
     the one that comes first in ``docs``, whose rows must come from stored
     files. Documents keep their row even if nothing is left of the text. A
     null text has no sentences and stays null; repeated rows are copies like

@@ -120,6 +120,13 @@ def test_repeated_passage_is_cut_from_later_documents(stored):
     assert all(found[k] == f"{_words(12, k)}. {_words(12, 50 + k)}." for k in (1, 2, 3))
 
 
+def test_copies_of_one_long_sentence_and_of_whole_texts_are_cut(stored):
+    long, short, tail = _words(50, 1), _words(16, 2), f"{_words(9, 3)}. {_words(9, 4)}. end"
+    texts = [long, short, tail, f"{_words(5, 5)}. {long}. {_words(5, 6)}.", f"{_words(5, 7)}. {short}. {_words(5, 8)}.", long, short, tail, _words(15, 9), _words(15, 9)]
+    found = {r.doc_id: r.text for r in sentence_spans.remove_repeated_spans(stored(list(enumerate(texts)))).collect()}
+    assert found == dict(enumerate([*texts[:3], f"{_words(5, 5)}. {_words(5, 6)}.", texts[4], "", "", "", *texts[8:]]))
+
+
 def test_near_duplicates_match_brute_force(stored, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 16)  # so that the large group is split into blocks
     rng, rows = random.Random(5), []
