@@ -20,7 +20,7 @@ from motorlot.session import materialize
 
 def _with_texts(changed: DataFrame, touched: str, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` with the new text's length, without documents that lost all their words."""
-    left = changed.where(F.col(touched).isNull() | (F.col(touched) == 0) | F.col("text").rlike(r"\w"))
+    left = changed.where(F.col(touched).isNull() | (F.col(touched) == 0) | F.col("text").rlike(r"[\p{L}\p{N}]"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)

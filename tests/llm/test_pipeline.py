@@ -20,3 +20,18 @@ def test_stages_keep_columns_and_clean_documents(spark, sf001):
 
 def test_odd_documents_run_through(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0
+
+
+def test_texts_in_other_scripts_lose_only_the_passage(spark, tmp_path):
+    # Made-up texts and a made-up test item.
+    item = "what is the sum of two and three in this small made up question"
+    rest = ["это остаётся в тексте", "这些文字留在文本里"]
+    spark.createDataFrame([("q1", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    leaked = spark.createDataFrame([(k, f"{text} {item}") for k, text in enumerate(rest)], "doc_id long, text string")
+    assert [r.text.strip() for r in corpus_pipeline.remove_benchmark_text(spark, leaked, str(tmp_path)).orderBy("doc_id").collect()] == rest
+
+    lines = ["первая строка\nвторая строка", "第一行\n第二行"]
+    texts = [*lines, *(f"{run}\n{text}" for run, text in zip(lines, rest)), lines[0]]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/docs")
+    kept = corpus_pipeline.drop_repeated_lines(spark, spark.read.parquet(f"{tmp_path}/docs"), str(tmp_path))
+    assert [r.text for r in kept.orderBy("doc_id").collect()] == [*lines, *rest]
