@@ -32,17 +32,60 @@ _STOP = np.isin(np.arange(256), list(b".!?"))
 _BLANK = np.isin(np.arange(256), list(b" \t\r\n\v\f"))
 
 
+def _codes(chars: str) -> np.ndarray:
+    """The UTF-8 bytes of each character as one number."""
+    return np.array([int.from_bytes(c.encode(), "big") for c in chars])
+
+
+# Full stops, question and exclamation marks of other scripts, and Unicode's line ends. They need no white space after them.
+_WIDE_STOPS = _codes("\u3002\uff0e\uff01\uff1f\uff61\u0964\u0965\u061f\u06d4\u0589\u1362\u1367\u1368\u104a\u104b\u17d4\u17d5\u0f0d\u0f0e\u203c\u2047\u2048\u2049\u0085\u2028\u2029")
+# Scripts without spaces between words: first and last character, and how many characters are about a word.
+_UNSPACED = [(*_codes("\u3041\u9fff"), 2), (*_codes("\U00020000\U0003fffd"), 2), (*_codes("\u0e01\u0eff"), 4), (*_codes("\u1000\u109f"), 4), (*_codes("\u1780\u17ff"), 4)]
+# Thai and Lao have a space where a sentence ends, and no stop.
+_SPACE_ENDS = _codes("\u0e01\u0eff")
+
+
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First bytes, lengths and codes (as in ``_codes``) of the characters beyond ASCII."""
+    at = np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[at] >= 0xE0) + (data[at] >= 0xF0)
+    codes = data[at].astype(np.int64)
+    for k in (1, 2, 3):
+        more = sizes > k
+        codes[more] = codes[more] << 8 | data[at[more] + k]
+    return at, sizes, codes
+
+
+def _word_counts(starts: np.ndarray, ends: np.ndarray, at: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """How many words each run of letters counts as, given the characters beyond ASCII."""
+    quarters = np.zeros(len(codes) + 1, np.int64)
+    for low, high, size in _UNSPACED:
+        quarters[1:][(codes >= low) & (codes <= high)] = 4 // size
+    quarters = np.cumsum(quarters)
+    return np.maximum(1, (quarters[np.searchsorted(at, ends)] - quarters[np.searchsorted(at, starts)]) // 4)
+
+
 def find_sentences(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sentences with words: first byte, hash of their words, word count; and each text's first sentence.
 
     A sentence ends after a full stop, exclamation or question mark before
-    white space, at a line break and at the end of the text. It reaches to the
-    first byte of the next one.
+    white space, after such a mark of another script, at a line break and at
+    the end of the text; in Thai and Lao also at a space. It reaches to the
+    first byte of the next one. In scripts without spaces between words, two
+    or four characters count as a word.
     """
     data, offsets = utf8(column)
-    starts, ends, first_word = find_words(_LOWER[data], offsets, _WORD)
+    data = _LOWER[data]
+    at, sizes, codes = _characters(data)
+    spaced = at[(codes >= _SPACE_ENDS[0]) & (codes <= _SPACE_ENDS[1])] + 2
+    spaced = spaced[spaced + 1 < len(data)]
+    wide = np.isin(codes, _WIDE_STOPS)
+    for k in range(3):
+        data[at[wide & (sizes > k)] + k] = 10
+    starts, ends, first_word = find_words(data, offsets, _WORD)
     ending = data == 10
     ending[:-1] |= _STOP[data[:-1]] & _BLANK[data[1:]]
+    ending[spaced] |= _BLANK[data[spaced + 1]]
     # Words with a sentence end or a text's start between them and the word before begin a sentence.
     passed = np.cumsum(ending)[starts] if len(starts) else starts
     begins = np.ones(len(starts), bool)
@@ -50,8 +93,9 @@ def find_sentences(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     begins[first_word[:-1][first_word[:-1] < len(starts)]] = True
     words = np.flatnonzero(begins)
     stops = np.append(words[1:], len(starts))
-    hashes = run_hashes(span_hashes(_LOWER[data], starts, ends), words, stops[: len(words)])
-    return starts[words], hashes, stops[: len(words)] - words, np.searchsorted(words, first_word)
+    hashes = run_hashes(span_hashes(data, starts, ends), words, stops[: len(words)])
+    counted = np.concatenate([[0], np.cumsum(_word_counts(starts, ends, at, codes))])
+    return starts[words], hashes, counted[stops[: len(words)]] - counted[words], np.searchsorted(words, first_word)
 
 
 def _spans(size: int):

@@ -127,6 +127,21 @@ def test_copies_of_one_long_sentence_and_of_whole_texts_are_cut(stored):
     assert found == dict(enumerate([*texts[:3], f"{_words(5, 5)}. {_words(5, 6)}.", texts[4], "", "", "", *texts[8:]]))
 
 
+def test_repeated_passages_in_scripts_without_spaces_are_cut(stored):
+    # Made-up strings of letters, not real sentences.
+    def letters(first: str, n: int, seed: int) -> str:
+        return "".join(chr(ord(first) + k) for k in random.Random(seed).choices(range(40), k=n))
+
+    def han(seed):
+        return letters("\u4e00", 20, seed)
+
+    thai = " ".join(letters("\u0e01", 40, k) for k in range(2))
+    passage = f"{han(1)}。{han(2)}！"
+    texts = [f"{han(3)}。{passage}{han(4)}？", f"{han(5)}。{passage}{han(6)}？", f"{han(7)}。{han(8)}", f"{han(7)}。{han(8)}", thai, f"{letters('ก', 9, 7)} {thai} {letters('ก', 9, 8)}"]
+    found = {r.doc_id: r.text for r in sentence_spans.remove_repeated_spans(stored(list(enumerate(texts)))).collect()}
+    assert found == dict(enumerate([texts[0], f"{han(5)}。{han(6)}？", texts[2], "", thai, f"{letters('ก', 9, 7)} {letters('ก', 9, 8)}"]))
+
+
 def test_near_duplicates_match_brute_force(stored, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 16)  # so that the large group is split into blocks
     rng, rows = random.Random(5), []
