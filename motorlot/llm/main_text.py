@@ -5,7 +5,8 @@ around it, fewer the farther away they are, discounted by the share of its text
 that is links. The element with the most points is the article's container; it
 is kept with those siblings that score well or read like paragraphs. Elements
 that by their tag, role or class hold menus, adverts, forms, comments and the
-like are left out beforehand.
+like are left out beforehand, unless the article itself stands in them: a page's
+wrapper may be named after the sidebar that it also holds.
 """
 
 from __future__ import annotations
@@ -45,20 +46,30 @@ _AROUND = re.compile(
 )
 
 
-def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
+# Names that say what an element also holds, or that it lacks it.
+_HOLDS = re.compile(r"(?:has|have|with|without|no)[-_]")
+# Parts that are never a wrapper of the article, however much text they have.
+_NOTICE = re.compile(r"(?<![a-z])(?:cookies?|consent|gdpr|popup|modal|login|signup)(?![a-z])")
+
+
+def _left_out(tag: str, attributes: str, in_article: bool) -> float | None:
+    """None for an element to keep; else the share of its text to weigh against the rest of the page before it goes."""
     if tag in _LEFT_OUT or tag == "header" and not in_article:
-        return True
+        return 0.1 if tag == "form" else 0.0
     if not attributes or tag in ("body", "html", "main"):
-        return False
+        return None
     if _HIDDEN.search(_ATTRIBUTE.sub(" ", attributes)):
-        return True
+        return 0.0
+    shares = []
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "role" and value in _ROLES or name == "aria-hidden" and value == "true":
-            return True
-        if name in ("class", "id") and (_AROUND.search(value) or not in_article and re.search(r"(?<![a-z])header(?![a-z])", value)):
-            return True
-    return False
+            return 0.0
+        if name in ("class", "id"):
+            for word in value.split():
+                if _AROUND.search(word) or not in_article and re.search(r"(?<![a-z])header(?![a-z])", word):
+                    shares.append(1.0 if _HOLDS.match(word) else 0.0 if _NOTICE.search(word) else 0.1)
+    return min(shares, default=None)
 
 
 class _Page:
@@ -68,11 +79,12 @@ class _Page:
         self.tags, self.parents, self.ends = ["html"], [-1], [0]
         self.pieces: list[tuple[int, str]] = []  # element, text
         self.open = [0]
-        at, outside = 0, 0  # outside: the open element, if any, that is left out with all it holds
+        self.out: dict[int, float] = {}  # elements to leave out with all they hold, as ``_left_out`` weighs them
+        at = 0
         while at < len(page):
             tag = _TAG.search(page, at)
             begin = tag.start() if tag else len(page)
-            if begin > at and not outside:
+            if begin > at:
                 self.pieces.append((self.open[-1], page[at:begin]))
             if not tag:
                 break
@@ -86,24 +98,59 @@ class _Page:
                 end = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
             elif name in _VOID:
-                if not outside and name in ("br", "hr"):
+                if name in ("br", "hr"):
                     self.pieces.append((self.open[-1], " "))
             else:
                 if name not in _INLINE:
                     self._close(*_ENDS.get(name, _P))
-                if outside not in self.open:
-                    outside = 0
                 in_article = any(self.tags[k] in ("article", "main") for k in self.open)
                 self.tags.append(name)
                 self.parents.append(self.open[-1])
                 self.ends.append(0)
                 self.open.append(len(self.tags) - 1)
-                if not outside and _left_out(name, tag[3], in_article):
-                    outside = self.open[-1]
-            if outside not in self.open:
-                outside = 0
+                if (share := _left_out(name, tag[3], in_article)) is not None:
+                    self.out[self.open[-1]] = share
         while self.open:
             self.ends[self.open.pop()] = len(self.tags)
+        if self.out:
+            self._leave_out()
+
+    def _leave_out(self) -> None:
+        """Drop the text of elements in ``out``, but for those that hold the article."""
+        count = len(self.tags)
+        linked, sizes = [False] * count, [0] * count
+        for k in range(1, count):
+            linked[k] = self.tags[k] == "a" or linked[self.parents[k]]
+        for element, text in self.pieces:
+            if not linked[element]:
+                sizes[element] += len(text.strip())
+        # Text in each element, without that of elements in it that are to be left out.
+        for k in range(count - 1, 0, -1):
+            if k not in self.out:
+                sizes[self.parents[k]] += sizes[k]
+        rest = sizes[0]
+
+        def keep(element: int) -> int:
+            kept = 0
+            while element > 0:
+                if self.out.pop(element, None) is not None:
+                    kept += sizes[element]
+                element = self.parents[element]
+            return kept
+
+        articles = [k for k in range(1, count) if self.tags[k] in ("article", "main") and k not in self.out and sizes[k]]
+        if articles:
+            longest = max(articles, key=lambda k: (self.tags[k] == "main", sizes[k]))
+            if self.tags[longest] == "main" or sizes[longest] > rest:
+                rest += keep(longest)
+        if self.out:
+            wrapper = max(self.out, key=lambda k: self.out[k] * sizes[k])
+            if self.out[wrapper] * sizes[wrapper] > rest:
+                keep(wrapper)
+        gone = [False] * count
+        for k in range(1, count):
+            gone[k] = k in self.out or gone[self.parents[k]]
+        self.pieces = [(element, text) for element, text in self.pieces if not gone[element]]
 
     def _close(self, ended: frozenset[str], shield: frozenset[str]) -> None:
         """End the innermost open element of these tags, and all inside it, unless a shielding one comes first."""

@@ -246,3 +246,14 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text.extract_main_text(page) == "Title First, bold & plain. Second, long, line."
     assert [main_text.extract_main_text(p) for p in (None, "", "<p", "<script>x", "plain")] == ["", "", "", "", "plain"]
     assert not re.search("<", main_text.extract_main_text("<div>" * 2000 + "deep"))
+
+
+def test_main_text_keeps_wrappers_named_after_what_they_also_hold():
+    article, around = "<h2>Title</h2><p>First, plain.</p><p>Second, long, line.</p>", "<div class=sidebar><p>One, two, three, four.</p></div>"
+    for inner in (article, f"<article>{article}</article>", f"<main>{article}</main>"):
+        for name in ("content has-sidebar", "page widget", "social-share"):
+            page = f'<body><nav><a href=/>Home</a></nav><div class="{name}"><div class="row with-menu">{inner}</div>{around}</div><footer>End</footer>'
+            assert main_text.extract_main_text(page) == "Title First, plain. Second, long, line."
+    comments = f"<div class=comments>{'<p>Nice, really, nice.</p>' * 5}</div>"
+    assert main_text.extract_main_text(f"<div>{article}</div>{comments}") == "Title First, plain. Second, long, line."
+    assert main_text.extract_main_text("<div class=cookie-consent><p>We use cookies.</p></div>") == ""
