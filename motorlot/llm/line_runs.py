@@ -24,6 +24,8 @@ from motorlot.session import materialize
 MIN_LINES = 2
 # Words in a line that counts as repeated by itself.
 PASSAGE_WORDS = 50
+# All white space of Unicode, such as the carriage return before a line feed.
+_BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def _rank(suffixes: DataFrame, keys: list[str]) -> DataFrame:
@@ -48,7 +50,7 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     Lines are compared without white space around them; lines without text are
     passed over.
     """
-    lines = docs.select("row", F.posexplode(F.split("text", "\n")).alias("line", "content")).withColumn("content", F.trim("content"))
+    lines = docs.select("row", F.posexplode(F.split("text", "\n")).alias("line", "content")).withColumn("content", F.btrim("content", F.lit(_BLANKS)))
     passage = (F.length("content") > PASSAGE_WORDS) & (F.regexp_count("content", F.lit(r"\S+")) >= PASSAGE_WORDS)
     lines = lines.where("content != ''").select("row", "line", F.xxhash64("content").alias("id"), passage.alias("passage"))
     lines = materialize(lines.withColumn("pos", F.monotonically_increasing_id()), "lines")

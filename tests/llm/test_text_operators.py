@@ -95,16 +95,17 @@ def test_a_line_as_long_as_a_passage_counts_by_itself(stored):
     assert {r.doc_id: r.text for r in found} == dict(enumerate([texts[0], "c\nd", "", *texts[3:]]))
 
 
-def test_line_runs_match_brute_force(stored):
+@pytest.mark.parametrize("ends", [("\n",), ("\n", "\r\n", "\t\u3000\n")])
+def test_line_runs_match_brute_force(stored, ends):
     rng = random.Random(3)
-    rows = [(k, "\n".join(rng.choice(["a", "b", "c", "", " d"]) + str(rng.randrange(6)) for _ in range(rng.randrange(12)))) for k in range(60)]
+    rows = [(k, ends[k % len(ends)].join(rng.choice(["a", "b", "c", "", " d"]) + str(rng.randrange(6)) for _ in range(rng.randrange(12)))) for k in range(60)]
     for length in (1, 2, 3):
         seen, expected = set(), {}
         for k, text in rows:
             lines, gone = text.split("\n"), set()
-            at = [i for i, line in enumerate(lines) if line.strip(" ")]
+            at = [i for i, line in enumerate(lines) if line.strip()]
             for i in range(len(at) - length + 1):
-                run = tuple(lines[j].strip(" ") for j in at[i : i + length])
+                run = tuple(lines[j].strip() for j in at[i : i + length])
                 gone |= set(at[i : i + length]) if run in seen else set()
                 seen.add(run)
             expected[k] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
