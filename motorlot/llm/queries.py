@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlot.llm import decontaminate, language, line_runs, main_text, near_duplicates, packing, quality_model, quality_rules, sentence_spans, shards
+from motorlot.llm import decontaminate, language, line_runs, main_text, near_duplicates, packing, quality_model, quality_rules, sentence_spans, shards, vector_forest
 from motorlot.session import materialize
 
 
@@ -98,3 +98,9 @@ def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates and the number of links of every document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return near_duplicates.link_near_duplicates(docs)
+
+
+def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return vector_forest.nearest_vectors(vectors, F.col("vec_id") % 50 == 0)
