@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorlot.session import ensure_checkpoint_dir
+from motorlot.session import ensure_checkpoint_dir, materialize
 
 # Largest table ever broadcast by these jobs, in rows.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -64,6 +64,15 @@ def contiguous_index(
     return out.withColumn(name, (pos + start_col).cast(data_type)).drop("_ci_pid", "_ci_mid", "_ci_off", "_ci_first")
 
 
+def number_rows(df: DataFrame, name: str = "row") -> DataFrame:
+    """Add ``name``: a number per row that follows the order of ``df``, with gaps.
+
+    The numbered rows are stored, and the result reads only that copy. Numbers made
+    anew in each scan would differ when files are dealt to other partitions.
+    """
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only if it holds at most ``limit`` rows; else leave the join to the planner.
 

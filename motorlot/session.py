@@ -9,10 +9,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from motorlot.sources import storage
+
 _APP_FOLDER = "motorlot"
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def build_session(master: str | None = None, app_name: str = "motorlot", shuffle_partitions: int | None = None):
@@ -67,7 +72,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     root = ensure_checkpoint_dir(spark)
-    return f"{root}/{_APP_FOLDER}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{_scratch.get() or f'{root}/{_APP_FOLDER}'}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession):
+    """Inside the block new work folders lie in one of their own, which is deleted at its end.
+
+    Results that are needed later must be written to a folder from outside the block.
+    """
+    folder = new_work_dir(spark, "scratch")
+    outer = _scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        storage.delete(spark, folder)
 
 
 def materialize(df, name: str, partition_by: str | None = None):

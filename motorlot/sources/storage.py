@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made, with all it holds."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def is_complete(spark: SparkSession, table_path: str) -> bool:
     """True when a table's write job committed (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{table_path.rstrip('/')}/_SUCCESS")
