@@ -196,14 +196,16 @@ _FOUND = ("n_words", "n_hit", "leaked_items", "hits")
 
 def _read_texts(docs: DataFrame, automaton: Automaton) -> DataFrame:
     """Read the documents through one automaton, adding to what earlier readings found."""
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    # Plain collections, since executors may not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(automaton))
     later = "hits" in docs.columns
 
     def read(batches):
+        automaton = Automaton(**shared.value)
         for batch in text_blocks(batches):
             columns = dict(zip(batch.schema.names, batch.columns))
             _, _, first, hashes = _words(*utf8(columns["text"]))
-            hit, items = find_leaks(shared.value, first, hashes)
+            hit, items = find_leaks(automaton, first, hashes)
             leaked = [items.get(k, set()) for k in range(batch.num_rows)]
             if later:
                 for k, (pairs, found) in enumerate(zip(columns["hits"].to_pylist(), columns["leaked_items"].to_pylist())):

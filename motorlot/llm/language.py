@@ -39,17 +39,18 @@ class LanguageModel:
 
 
 def _ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all character n-grams of the lower-cased texts, and each text's first position.
+    """Buckets of all character n-grams of the lower-cased texts, and each text's first position (plus the total).
 
     ASCII characters that are no letters count as spaces. Every position gives
-    one n-gram of each order; texts are separated by spaces.
+    one n-gram of each order; the spaces between texts give none.
     """
-    codes, first = char_codes([t.lower() for t in texts])
+    codes, first, ends = char_codes([t.lower() for t in texts], MAX_ORDER)
     codes[(codes < 97) | ((codes > 122) & (codes < 128))] = _SPACE
     rows = char_ngrams(codes, MAX_ORDER, BUCKET_BITS)
     # A position between two spaces says nothing about the language.
     blank = (codes == _SPACE) & (np.append(codes[1:], _SPACE) == _SPACE)
-    return np.where(blank, BUCKETS, np.stack(rows)), first
+    blank[ends + MAX_ORDER - 1] = True
+    return np.where(blank, BUCKETS, np.stack(rows)), np.append(first, len(codes))
 
 
 def _count_ngrams(batches):
@@ -135,11 +136,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     repeated rows and ids and extra columns change nothing.
     """
     docs = docs.drop("lang_pred", "score")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, since executors may not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.prior, model.weights))
 
     def score(batches):
+        model = LanguageModel(*shared.value)
         for batch in text_blocks(batches):
-            languages, scores = score_texts(shared.value, batch.column("text").to_pylist())
+            languages, scores = score_texts(model, batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                 [*batch.schema.names, "lang_pred", "score"],

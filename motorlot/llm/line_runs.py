@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlot.operators.indexing import contiguous_index
+from motorlot.operators.indexing import contiguous_index, number_rows
 from motorlot.session import materialize
 
 # Lines in the shortest run that counts as repeated.
@@ -70,14 +70,13 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """``docs`` without later copies of line runs and passages, with ``n_lines`` and ``n_removed``.
 
-    The first copy is the one that comes first in ``docs``, whose rows must
-    come from stored files. Copies inside one document count. Documents keep
+    The first copy is the one that comes first in ``docs``. Copies inside one document count. Documents keep
     their row even if all their lines go. A null text stays null with no
     lines; repeated rows are copies like others. Columns of ``docs`` named
     like a result are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
-    numbered = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    numbered = number_rows(docs.select(F.struct(*docs.columns).alias("doc")))
     removed = repeated_lines(numbered.select("row", "doc.text"), min_lines)
     # The hashed difference of line numbers keeps this linear in a text's lines.
     joined = numbered.join(removed.hint("shuffle_hash"), "row", "left").withColumn("lines", F.split("doc.text", "\n"))

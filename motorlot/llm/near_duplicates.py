@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from motorlot.executors import ship_by_value
 from motorlot.llm.components import connected_components
 from motorlot.llm.quality_rules import at_most
-from motorlot.llm.textblocks import byte_table, find_words, mix, run_hashes, span_hashes, text_blocks, utf8, window_hashes
+from motorlot.llm.textblocks import byte_table, find_words, mix, run_hashes, set_aside, span_hashes, text_blocks, utf8, window_hashes
+from motorlot.operators.indexing import number_rows
 from motorlot.session import materialize
 
 ship_by_value(__name__)
@@ -218,11 +219,10 @@ def link_near_duplicates(docs: DataFrame, with_text: bool = False) -> DataFrame:
     which first_of_class is true. ``n_links`` counts a document's links, copies
     included. Case of A to Z and punctuation don't matter; texts under ``NGRAM``
     words are one sequence. Null texts and texts without words have no links and
-    a class of their own. ``docs`` must come from stored files, since its rows
-    are numbered in order. Columns of ``docs`` named like a result, or ``row``
-    or ``key``, are replaced.
+    a class of their own. Columns of ``docs`` named like a result are replaced.
     """
-    docs = docs.drop("class_id", "n_links", "first_of_class", "row", "key").withColumn("row", F.monotonically_increasing_id())
+    docs, own = set_aside(docs.drop("class_id", "n_links", "first_of_class"))
+    docs = number_rows(docs)
     texts = docs.select("row", "text")
     found = materialize(texts.mapInArrow(_sketch, "row long, key long, sketch binary, bands array<long>"), "sketches")
     sets = found.groupBy("key").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
@@ -236,10 +236,10 @@ def link_near_duplicates(docs: DataFrame, with_text: bool = False) -> DataFrame:
         .select("key", F.coalesce("root", "row").alias("class_id"), (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
     placed = found.select("row", "key").join(classes, "key").drop("key")
+    own = [c for c, name in zip(own, docs.columns) if with_text or name != "text"]
     return (
         (docs if with_text else docs.drop("text"))
         .join(placed.hint("shuffle_hash"), "row", "left")
         .withColumns({"class_id": F.coalesce("class_id", "row"), "n_links": F.coalesce("n_links", F.lit(0))})
-        .withColumn("first_of_class", F.col("class_id") == F.col("row"))
-        .drop("row")
+        .select(*own, "class_id", "n_links", (F.col("class_id") == F.col("row")).alias("first_of_class"))
     )

@@ -31,8 +31,8 @@ _WORD = byte_table(r"[^\x20\x09-\x0D]")
 _NEW = 0
 
 
-def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of all words with each text's first word, and of all character n-grams with each text's first position.
+def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Buckets of all words with each text's first word, and of all character n-grams with each text's first and last position.
 
     A word gives two buckets: its own, and whether it repeats the word before.
     Words use the first half of the buckets and n-grams the second.
@@ -45,18 +45,18 @@ def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     repeated[1:] = words[1:] == words[:-1]
     repeated[first_word[:-1][first_word[:-1] < len(words)]] = _NEW
     words = np.stack([words, repeated])
-    codes, first = char_codes([t or "" for t in batch.column("text").to_pylist()])
+    codes, first, last = char_codes([t or "" for t in batch.column("text").to_pylist()], MAX_ORDER)
     grams = np.stack(char_ngrams(codes, MAX_ORDER, BUCKET_BITS - 1)[MIN_ORDER - 1 :]).astype(np.int64) + half
-    return words, first_word, grams, first
+    return words, first_word, grams, first, last
 
 
 def _bags(batches):
     """Distinct buckets of each text with their share of the text's features."""
     for batch in text_blocks(batches):
-        words, first_word, grams, first = _features(batch)
+        words, first_word, grams, first, last = _features(batch)
         buckets, shares = [], []
         for k in range(batch.num_rows):
-            own = np.concatenate([words[:, first_word[k] : first_word[k + 1]].ravel(), grams[:, first[k] : first[k + 1]].ravel()])
+            own = np.concatenate([words[:, first_word[k] : first_word[k + 1]].ravel(), grams[:, first[k] : last[k] + 1].ravel()])
             found, counts = np.unique(own, return_counts=True)
             buckets.append(found.astype(np.int32))
             shares.append((counts / len(own)).astype(np.float32))
@@ -123,11 +123,13 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     def score(batches):
         for batch in text_blocks(batches):
             weights = shared.value
-            words, first_word, grams, first = _features(batch)
+            words, first_word, grams, first, last = _features(batch)
             of_words = np.concatenate([[0.0], np.cumsum(weights[words].sum(axis=0), dtype=np.float64)])
-            of_grams = np.add.reduceat(sum(weights[g] for g in grams), first[:-1], dtype=np.float64)
+            # Sums from each first to each last position; every other one is of the spaces between.
+            borders = np.stack([first, last + 1], axis=1).ravel()
+            of_grams = np.add.reduceat(sum(weights[g] for g in grams), borders, dtype=np.float64)[::2]
             total = of_words[first_word[1:]] - of_words[first_word[:-1]] + of_grams
-            n = len(words) * np.diff(first_word) + len(grams) * np.diff(first)
+            n = len(words) * np.diff(first_word) + len(grams) * (last + 1 - first)
             odds = total / n + weights[-1]
             scores = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])

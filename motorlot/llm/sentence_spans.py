@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlot.executors import ship_by_value
-from motorlot.llm.textblocks import byte_table, find_words, run_hashes, span_hashes, text_blocks, utf8, widened
+from motorlot.llm.textblocks import byte_table, find_words, run_hashes, set_aside, span_hashes, text_blocks, utf8, widened
+from motorlot.operators.indexing import number_rows
 from motorlot.session import materialize
 
 ship_by_value(__name__)
@@ -155,14 +156,13 @@ def remove_repeated_spans(docs: DataFrame, size: int = SPAN) -> DataFrame:
     ``MIN_WORDS`` words; case and punctuation don't matter. A sentence of
     ``PASSAGE_WORDS`` words is a span by itself, and so is a whole text of
     ``MIN_WORDS`` words, however few sentences it has. The first copy is
-    the one that comes first in ``docs``, whose rows must come from stored
-    files. Documents keep their row even if nothing is left of the text. A
-    null text has no sentences and stays null; repeated rows are copies like
-    others. Columns of ``docs`` named like a result, ``row`` or ``removed`` are
-    replaced.
+    the one that comes first in ``docs``. Documents keep their row even if
+    nothing is left of the text. A null text has no sentences and stays null;
+    repeated rows are copies like others. Columns of ``docs`` named like a
+    result are replaced.
     """
-    docs = docs.drop("row", "removed", "n_sentences", "n_removed")
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    docs, own = set_aside(docs.drop("n_sentences", "n_removed"))
+    numbered = number_rows(docs)
     spans = numbered.select("row", "text").mapInArrow(_spans(size), "row long, begin int, end int, span long")
     spans = materialize(spans.withColumn("pos", F.monotonically_increasing_id()), "spans")
     repeated = spans.groupBy("span").agg(F.min("pos").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -171,4 +171,5 @@ def remove_repeated_spans(docs: DataFrame, size: int = SPAN) -> DataFrame:
     copies = spans.join(repeated, "span").where("pos > first")
     removed = copies.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("removed"))
     joined = numbered.join(removed.hint("shuffle_hash"), "row", "left").drop("row")
-    return joined.mapInArrow(_cut, widened(docs.schema, n_sentences="long", n_removed="long"))
+    cut = joined.mapInArrow(_cut, widened(docs.schema, n_sentences="long", n_removed="long"))
+    return cut.select(*own, "n_sentences", "n_removed")

@@ -13,6 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motorlot.executors import ship_by_value
@@ -121,10 +123,16 @@ def byte_table(pattern: str) -> np.ndarray:
     return np.array([b >= 128 or bool(re.match(pattern, chr(b))) for b in range(256)])
 
 
-def char_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of all texts, each followed by a space, and each text's first position (plus the total)."""
-    first = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
-    return np.frombuffer((" ".join(texts) + " ").encode("utf-32-le", "replace"), np.uint32).copy(), first
+def char_codes(texts: list[str], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code points of all texts, and each text's first position and the one after its last character.
+
+    ``gap`` spaces follow each text, so that no n-gram of up to that length, begun
+    in a text or right after it, reaches into the next one.
+    """
+    ends = np.cumsum([len(t) + gap for t in texts]) - gap
+    first = np.concatenate([[0], ends[:-1] + gap])
+    spaces = " " * gap
+    return np.frombuffer((spaces.join(texts) + spaces).encode("utf-32-le", "replace"), np.uint32).copy(), first, ends
 
 
 def char_ngrams(codes: np.ndarray, orders: int, bits: int) -> list[np.ndarray]:
@@ -139,6 +147,17 @@ def char_ngrams(codes: np.ndarray, orders: int, bits: int) -> list[np.ndarray]:
     return out
 
 
+def set_aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with neutral names for all columns but the text, and expressions that give the old ones back.
+
+    Columns named like those that an operator adds for its own use keep their values.
+    """
+    quoted = [f"`{c.replace('`', '``')}`" for c in docs.columns]
+    neutral = [c if c == "text" else f"column_{k}" for k, c in enumerate(docs.columns)]
+    renamed = docs.select(*(F.col(q).alias(n) for q, n in zip(quoted, neutral)))
+    return renamed, [F.col(n).alias(c) for n, c in zip(neutral, docs.columns)]
+
+
 def widened(schema: StructType, **columns: str) -> StructType:
     """A copy of ``schema`` with further columns, given as name=type."""
     more = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in columns.items()))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from motorlot.session import materialize
+from motorlot.session import ensure_checkpoint_dir, materialize
+from motorlot.sources import storage
 
 
 def test_stages_keep_columns_and_clean_documents(spark, sf001):
@@ -35,3 +36,29 @@ def test_texts_in_other_scripts_lose_only_the_passage(spark, tmp_path):
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/docs")
     kept = corpus_pipeline.drop_repeated_lines(spark, spark.read.parquet(f"{tmp_path}/docs"), str(tmp_path))
     assert [r.text for r in kept.orderBy("doc_id").collect()] == [*lines, *rest]
+
+
+def test_columns_of_any_name_are_kept_and_only_the_result_stays(spark, tmp_path):
+    names = ["key", "row", "hits", "score", "n_hit", "removed", "band.x"]
+    texts = [f"the cat number {k} saw the dog and then the dog ran home again" for k in range(6)]
+    schema = "doc_id long, text string, lang string, " + ", ".join(f"`{n}` string" for n in names)
+    rows = [(k, text, "en", *(f"{n}{k}" for n in names)) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, schema)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert all(r[n] == f"{n}{r.doc_id}" for r in kept.collect() for n in names)
+
+    root = f"{ensure_checkpoint_dir(spark)}/motorlot"
+    before = set(storage.list_dirs(spark, root))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+    made = set(storage.list_dirs(spark, root)) - before - {"rdd-checkpoints"}
+    assert len(made) == 1 and made.pop().startswith("packing")
+
+
+def test_no_documents(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
