@@ -64,6 +64,26 @@ def contiguous_index(
     return out.withColumn(name, (pos + start_col).cast(data_type)).drop("_ci_pid", "_ci_mid", "_ci_off", "_ci_first")
 
 
+def running_count(df: DataFrame, order: list[str], counted: Column, name: str, partition_by: list[str]) -> DataFrame:
+    """Add ``name``: how many earlier rows of the group, in ``order``, have ``counted``.
+
+    Groups are split over range partitions like in ``contiguous_index``. ``order``
+    must be total and the columns of ``partition_by`` not null.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    keys = [*partition_by, *order]
+    ranged = df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    ranged = ranged.withColumns({"_rc_pid": F.spark_partition_id(), "_rc_one": counted.cast("long")}).checkpoint(eager=True)
+    totals = ranged.groupBy("_rc_pid", *partition_by).agg(F.sum("_rc_one").alias("_rc_n"))
+    earlier = Window.partitionBy(*partition_by).orderBy("_rc_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_rc_pid", *partition_by, F.coalesce(F.sum("_rc_n").over(earlier), F.lit(0)).alias("_rc_off"))
+    before = Window.partitionBy("_rc_pid", *partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.withColumn("_rc_in", F.coalesce(F.sum("_rc_one").over(before), F.lit(0)))
+    found = inside.join(offsets, ["_rc_pid", *partition_by]).withColumn(name, F.col("_rc_off") + F.col("_rc_in"))
+    return found.drop("_rc_pid", "_rc_one", "_rc_off", "_rc_in")
+
+
 def number_rows(df: DataFrame, name: str = "row") -> DataFrame:
     """Add ``name``: a number per row that follows the order of ``df``, with gaps.
 

@@ -3,14 +3,12 @@
 Both train on the compact feature form (``x_num``, ``model_slot``,
 ``fuel_slot``), where the one-hot parts are slot numbers.
 
-* OLS: the normal equations X'X w = X'y are summed on the executors with
-  group-bys per slot (one-hot columns make most of X'X a count table), and
-  only the p x p system (p = 1 + 5 + model slots + fuel slots) reaches the
-  driver, where the minimum-norm solution is taken. One-hot blocks are
+* OLS: the normal equations are summed on the executors per model name, whose
+  unknowns are eliminated there. The rest, one unknown per numeric feature and
+  fuel, is solved on the driver for the minimum norm: one-hot blocks are
   collinear with the intercept, but the fitted values are unique.
 * Network: hidden ReLU layers and a linear output, mean squared error, Adam.
-  It takes a fixed number of steps over a bounded sample of the training rows,
-  in one task; its predictions are spread over the cluster.
+  Shards of all rows train copies in parallel, which are averaged between rounds.
 """
 
 from __future__ import annotations
@@ -20,12 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from motorlot.executors import ship_by_value
 from motorlot.operators.features import NUMERIC_FEATURES
+from motorlot.operators.indexing import checked_broadcast
+from motorlot.session import materialize
 
 K = len(NUMERIC_FEATURES)
 
@@ -33,66 +32,13 @@ K = len(NUMERIC_FEATURES)
 # ---------------------------------------------------------------- linear
 
 
-@dataclass
-class LinearModel:
-    intercept: float
-    w_num: list[float]
-    w_model: list[float]
-    w_fuel: list[float]
+def min_norm_solve(A: np.ndarray, b: np.ndarray, squares: np.ndarray, rtol: float = 1e-11) -> np.ndarray:
+    """Minimum-norm solution of the (possibly singular) symmetric system A w = b.
 
-    def predict(self) -> Column:
-        """Prediction on log scale from ``x_num``, ``model_slot`` and ``fuel_slot``."""
-        terms = F.lit(self.intercept)
-        for i, w in enumerate(self.w_num):
-            terms = terms + F.lit(w) * F.col("x_num")[i]
-        wm = F.array(*[F.lit(float(v)) for v in self.w_model]) if self.w_model else F.array().cast("array<double>")
-        wf = F.array(*[F.lit(float(v)) for v in self.w_fuel]) if self.w_fuel else F.array().cast("array<double>")
-        return terms + F.get(wm, F.col("model_slot")) + F.get(wf, F.col("fuel_slot"))
-
-
-def _sum_cols(prefix_vals):
-    return [F.sum(v).alias(n) for n, v in prefix_vals]
-
-
-def normal_equations(train: DataFrame, n_models: int, n_fuels: int) -> tuple[np.ndarray, np.ndarray]:
-    """X'X and X'y for X = [1, x_num, one-hot(model), one-hot(fuel)], summed on the executors."""
-    z = [F.lit(1.0)] + [F.col("x_num")[i] for i in range(K)]
-    y = F.col("label")
-    zz = [(f"zz_{i}_{j}", z[i] * z[j]) for i in range(K + 1) for j in range(i, K + 1)]
-    zy = [(f"zy_{i}", z[i] * y) for i in range(K + 1)]
-    row = train.agg(*_sum_cols(zz + zy)).first()
-
-    def per_slot(slot):
-        return train.groupBy(slot).agg(*_sum_cols([(f"z_{i}", z[i]) for i in range(K + 1)] + [("y", y)])).collect()
-
-    by_model = per_slot("model_slot")
-    by_fuel = per_slot("fuel_slot")
-    cross = train.groupBy("model_slot", "fuel_slot").agg(F.count(F.lit(1)).alias("c")).collect()
-
-    p = 1 + K + n_models + n_fuels
-    A = np.zeros((p, p))
-    b = np.zeros(p)
-    for i in range(K + 1):
-        b[i] = row[f"zy_{i}"] or 0.0
-        for j in range(i, K + 1):
-            A[i, j] = A[j, i] = row[f"zz_{i}_{j}"] or 0.0
-    for rows, base in ((by_model, 1 + K), (by_fuel, 1 + K + n_models)):
-        slot_col = "model_slot" if base == 1 + K else "fuel_slot"
-        for r in rows:
-            s = base + r[slot_col]
-            for i in range(K + 1):
-                A[i, s] = A[s, i] = r[f"z_{i}"]
-            A[s, s] = r["z_0"]
-            b[s] = r["y"]
-    for r in cross:
-        m, f = 1 + K + r["model_slot"], 1 + K + n_models + r["fuel_slot"]
-        A[m, f] = A[f, m] = r["c"]
-    return A, b
-
-
-def min_norm_solve(A: np.ndarray, b: np.ndarray, rtol: float = 1e-11) -> np.ndarray:
-    """Minimum-norm solution of the (possibly singular) symmetric system A w = b."""
-    d = np.sqrt(np.clip(np.diag(A), 0, None))
+    ``squares`` are the unknowns' sums of squares, against which a direction
+    counts as empty.
+    """
+    d = np.sqrt(squares)
     d[d == 0] = 1.0
     As = A / np.outer(d, d)
     vals, vecs = np.linalg.eigh(As)
@@ -103,16 +49,45 @@ def min_norm_solve(A: np.ndarray, b: np.ndarray, rtol: float = 1e-11) -> np.ndar
     return ws / d
 
 
-def train_linear(train: DataFrame, n_models: int, n_fuels: int) -> LinearModel:
-    """Ordinary least squares with an intercept and no regularisation."""
-    A, b = normal_equations(train, n_models, n_fuels)
-    w = min_norm_solve(A, b)
-    return LinearModel(
-        intercept=float(w[0]),
-        w_num=[float(v) for v in w[1 : 1 + K]],
-        w_model=[float(v) for v in w[1 + K : 1 + K + n_models]],
-        w_fuel=[float(v) for v in w[1 + K + n_models :]],
-    )
+@dataclass
+class LinearModel:
+    intercept: float
+    w_num: list[float]
+    w_fuel: list[float]
+    w_model: DataFrame  # model_slot, w_model: one row per model name seen in training
+
+    def score(self, encoded: DataFrame, name: str) -> DataFrame:
+        """Add ``name``, the prediction on log scale; NULL for rows that are not encoded."""
+        total = F.lit(self.intercept) + F.col("w_model")
+        for i, w in enumerate(self.w_num):
+            total = total + F.lit(w) * F.get("x_num", F.lit(i))
+        fuel = F.get(F.array(*[F.lit(w) for w in self.w_fuel]).cast("array<double>"), F.col("fuel_slot"))
+        return encoded.join(checked_broadcast(self.w_model), "model_slot", "left").withColumn(name, total + fuel).drop("w_model")
+
+
+def train_linear(train: DataFrame, n_fuels: int) -> LinearModel:
+    """Ordinary least squares with an intercept and no regularisation.
+
+    In the normal equations the model names have a diagonal block, so each name's
+    unknown follows from its own sums. The names are eliminated on the executors,
+    which leaves the driver a system of the numeric features and the fuels,
+    however many names there are.
+    """
+    z = [F.lit(1.0), *(F.get("x_num", F.lit(i)) for i in range(K)), *((F.col("fuel_slot") == k).cast("double") for k in range(n_fuels))]
+    pairs = [(i, j) for i in range(len(z)) for j in range(i, len(z))]
+    sums = [F.sum(z[i] * z[j]).alias(f"zz_{i}_{j}") for i, j in pairs] + [F.sum(z[i] * F.col("label")).alias(f"zy_{i}") for i in range(len(z))]
+    by_model = train.groupBy("model_slot").agg(*sums).checkpoint(eager=True)
+
+    of_name = [F.col(f"zz_0_{i}") / F.col("zz_0_0") for i in range(len(z))]
+    left = [F.sum(F.col(f"zz_{i}_{j}") - of_name[i] * F.col(f"zz_0_{j}")).alias(f"zz_{i}_{j}") for i, j in pairs]
+    left += [F.sum(F.col(f"zy_{i}") - of_name[i] * F.col("zy_0")).alias(f"zy_{i}") for i in range(len(z))]
+    found = by_model.agg(*left, *[F.sum(f"zz_{i}_{i}").alias(f"squares_{i}") for i in range(len(z))]).first()
+    system = np.array([[found[f"zz_{min(i, j)}_{max(i, j)}"] or 0.0 for j in range(len(z))] for i in range(len(z))])
+    side, squares = (np.array([found[f"{name}_{i}"] or 0.0 for i in range(len(z))]) for name in ("zy", "squares"))
+    w = min_norm_solve(system, side, squares).tolist()
+
+    rest = F.col("zy_0") / F.col("zz_0_0") - sum((F.lit(w[i]) * of_name[i] for i in range(1, len(z))), F.lit(w[0]))
+    return LinearModel(w[0], w[1 : 1 + K], w[1 + K :], by_model.select("model_slot", rest.alias("w_model")))
 
 
 # ---------------------------------------------------------------- network
@@ -138,8 +113,8 @@ class MLPModel:
         layers = [(np.array(r["weights"]).reshape(r["n_in"], -1), np.array(r["bias"])) for r in ordered]
         return MLPModel(layers, n_models, n_fuels)
 
-    def predict(self) -> Column:
-        """Prediction on log scale from ``x_num``, ``model_slot`` and ``fuel_slot``; NULL where one of them is."""
+    def score(self, encoded: DataFrame, name: str) -> DataFrame:
+        """Add ``name``, the prediction on log scale; NULL for rows that are not encoded."""
         ship_by_value(__name__)
 
         def run(x_num: pd.Series, model_slot: pd.Series, fuel_slot: pd.Series) -> pd.Series:
@@ -151,7 +126,7 @@ class MLPModel:
                 out[known], _ = _forward(self.layers, x, *slots, self.n_models)
             return pd.Series(out)
 
-        return F.pandas_udf(run, "double")("x_num", "model_slot", "fuel_slot")
+        return encoded.withColumn(name, F.pandas_udf(run, "double")("x_num", "model_slot", "fuel_slot"))
 
 
 def _first_layer(W, x_num, ms, fs, K_, nm):
@@ -170,51 +145,49 @@ def _forward(layers, x_num, ms, fs, nm):
 
 
 def _grads(layers, x_num, ms, fs, y, nm):
+    """Gradients of the squared error; those of the first layer as its rows for numbers, slot rows and their numbers."""
     pred, acts = _forward(layers, x_num, ms, fs, nm)
-    n = len(y)
-    g = (2.0 / n) * (pred - y)[:, None]
+    g = (2.0 / len(y)) * (pred - y)[:, None]
     grads = [None] * len(layers)
     for li in range(len(layers) - 1, 0, -1):
         h, a = acts[li - 1]
-        W, _ = layers[li]
         grads[li] = (a.T @ g, g.sum(axis=0))
-        g = (g @ W.T) * (h > 0)
-    W0 = layers[0][0]
-    gW0 = np.zeros_like(W0)
-    gW0[:K] = x_num.T @ g
-    np.add.at(gW0, K + ms, g)
-    np.add.at(gW0, K + nm + fs, g)
-    grads[0] = (gW0, g.sum(axis=0))
-    return grads
-
-
-def _descend(layers, rows: pd.DataFrame, steps: int, seed: int, batch_size: int, lr: float, nm: int):
-    """``steps`` Adam steps over shuffled mini-batches, passing over the rows as often as that takes."""
+        g = (g @ layers[li][0].T) * (h > 0)
+    rows, place = np.unique(np.concatenate([np.arange(K), K + ms, K + nm + fs]), return_inverse=True)
+    first = np.zeros((len(rows), g.shape[1]))
+    first[:K] = x_num.T @ g
+    np.add.at(first, place[K:], np.concatenate([g, g]))
+    grads[0] = (first, g.sum(axis=0))
+    return grads, rows
+
+
+def _descend(layers, rows: pd.DataFrame, epochs: range, seed: int, batch_size: int, lr: float, total: int, nm: int):
+    """Adam over shuffled mini-batches for some of ``total`` epochs, in which the rate falls to zero.
+
+    A step touches only the first layer's rows of the names in its batch, so
+    that its cost doesn't grow with the number of names.
+    """
     layers = [(W.copy(), b.copy()) for W, b in layers]
-    m = [(np.zeros_like(W), np.zeros_like(b)) for W, b in layers]
-    v = [(np.zeros_like(W), np.zeros_like(b)) for W, b in layers]
+    moments = [[(np.zeros_like(p), np.zeros_like(p)) for p in layer] for layer in layers]
     rows = rows.sort_values("car_id", kind="mergesort")
     x_num = np.stack(rows["x_num"].to_numpy()).astype(np.float64)
-    ms = rows["model_slot"].to_numpy(np.int64)
-    fs = rows["fuel_slot"].to_numpy(np.int64)
+    ms, fs = rows["model_slot"].to_numpy(np.int64), rows["fuel_slot"].to_numpy(np.int64)
     y = rows["label"].to_numpy(np.float64)
-    rng = np.random.default_rng(seed)
-    b1, b2, eps = 0.9, 0.999, 1e-7
-    starts = range(0, len(y), batch_size)
-    for t in range(1, steps + 1):
-        at = (t - 1) % len(starts)
-        if at == 0:
-            order = rng.permutation(len(y))
-        idx = order[starts[at] : starts[at] + batch_size]
-        grads = _grads(layers, x_num[idx], ms[idx], fs[idx], y[idx], nm)
-        rate = lr * (1 - (t - 1) / steps)
-        for li, (gW, gb) in enumerate(grads):
-            for k, gr in ((0, gW), (1, gb)):
-                m[li][k][...] = b1 * m[li][k] + (1 - b1) * gr
-                v[li][k][...] = b2 * v[li][k] + (1 - b2) * gr * gr
-                mh = m[li][k] / (1 - b1**t)
-                vh = v[li][k] / (1 - b2**t)
-                layers[li][k][...] -= rate * mh / (np.sqrt(vh) + eps)
+    rng = np.random.default_rng([seed, epochs.start])
+    b1, b2, eps, t = 0.9, 0.999, 1e-7, 0
+    for epoch in epochs:
+        order = rng.permutation(len(y))
+        for begin in range(0, len(y), batch_size):
+            idx, t = order[begin : begin + batch_size], t + 1
+            grads, touched = _grads(layers, x_num[idx], ms[idx], fs[idx], y[idx], nm)
+            rate = lr * (1 - (epoch + begin / len(y)) / total) * np.sqrt(1 - b2**t) / (1 - b1**t)
+            for li, layer in enumerate(layers):
+                for k, gradient in enumerate(grads[li]):
+                    at = touched if li == k == 0 else slice(None)
+                    m, v = moments[li][k]
+                    m[at] = b1 * m[at] + (1 - b1) * gradient
+                    v[at] = b2 * v[at] + (1 - b2) * gradient**2
+                    layer[k][at] -= rate * m[at] / (np.sqrt(v[at]) + eps)
     return layers
 
 
@@ -225,6 +198,7 @@ def _init_layers(width_in: int, hidden, mean_label: float, seed: int):
     for a, b in zip(sizes[:-1], sizes[1:]):
         lim = math.sqrt(6.0 / a)
         layers.append((rng.uniform(-lim, lim, size=(a, b)), np.zeros(b)))
+    layers[0][0][K:] *= 0.1  # names with few cars stay near the average
     layers[-1] = (layers[-1][0] * 0.1, np.array([mean_label]))
     return layers
 
@@ -234,32 +208,49 @@ def train_mlp(
     n_models: int,
     n_fuels: int,
     hidden=(100, 70, 35),
-    steps: int = 4_000,
-    batch_size: int = 32,
-    lr: float = 1e-3,
+    epochs: int = 30,
+    batch_size: int = 4,
+    lr: float = 4e-3,
     seed: int = 0,
-    max_rows: int = 200_000,
+    shard_rows: int = 100_000,
+    rounds: int = 6,
 ) -> MLPModel:
-    """Train the network on at most about ``max_rows`` rows, picked by a hash of their id.
+    """Train the network for ``epochs`` passes over all training rows.
 
-    The number of steps is fixed, so training is the same procedure and costs
-    the same whatever the size of the table. One task holds the sample; only
-    the finished weights reach the driver.
+    Rows are dealt to shards of about ``shard_rows`` by a hash of their id. In each
+    of ``rounds`` every shard trains a copy of the network on its own rows for the
+    round's share of the epochs, in a task of its own. The copies are averaged on
+    the executors, weighted by their rows, and only the averaged weights reach the driver.
     """
     ship_by_value(__name__)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
-    layers = _init_layers(K + n_models + n_fuels, hidden, float(stats["mean"] or 0.0), seed)
-    share = F.pmod(F.xxhash64(F.lit(seed), F.col("car_id")), F.lit(1 << 30)) / (1 << 30)
-    sample = train.select("car_id", "x_num", "model_slot", "fuel_slot", "label").filter(share < max_rows / max(1, stats["n"]))
-
-    def run(batches):
-        frames = [pdf for pdf in batches if len(pdf)]
-        if frames:
-            fitted = _descend(layers, pd.concat(frames, ignore_index=True), steps, seed, batch_size, lr, n_models)
-            yield pd.DataFrame(MLPModel(fitted, n_models, n_fuels).to_rows(), columns=["layer", "n_in", "weights", "bias"])
-
-    out = sample.repartition(1).mapInPandas(run, LAYER_ROWS).collect()
-    return MLPModel.from_rows(out, n_models, n_fuels) if out else MLPModel(layers, n_models, n_fuels)
+    # Rounded, since the last digits of a mean depend on the order of the rows.
+    model = MLPModel(_init_layers(K + n_models + n_fuels, hidden, round(stats["mean"] or 0.0, 6), seed), n_models, n_fuels)
+    if not stats["n"]:
+        return model
+    shards = math.ceil(stats["n"] / shard_rows)
+    shard = F.pmod(F.xxhash64(F.lit(seed), F.col("car_id")), F.lit(shards)).cast("int")
+    dealt = train.select("car_id", "x_num", "model_slot", "fuel_slot", "label", shard.alias("shard"))
+    dealt = materialize(dealt.repartitionById(shards, "shard"), "training-shards", partition_by="shard")
+    cuts = [round(k * epochs / rounds) for k in range(rounds + 1)]
+    for part in map(range, cuts, cuts[1:]):
+        shared = train.sparkSession.sparkContext.broadcast(model.layers)
+
+        def run(rows: pd.DataFrame) -> pd.DataFrame:
+            fitted = _descend(shared.value, rows, part, seed, batch_size, lr, epochs, n_models)
+            flat = [(li, k, place, values) for li, layer in enumerate(fitted) for k, p in enumerate(layer) for place, values in enumerate(np.atleast_2d(p))]
+            return pd.DataFrame([(*f[:3], (f[3] * len(rows)).tolist(), len(rows)) for f in flat], columns=["layer", "part", "place", "w", "n"])
+
+        copies = dealt.groupBy("shard").applyInPandas(run, "layer int, part int, place int, w array<double>, n long")
+        # Decimal sums are the same in any order, so that training is repeatable.
+        each = copies.select("layer", "part", "place", "n", F.posexplode("w").alias("at", "w")).groupBy("layer", "part", "place", "at")
+        averaged = each.agg((F.sum(F.col("w").cast("decimal(28,14)")).cast("double") / F.sum("n")).alias("w")).groupBy("layer", "part", "place").agg(F.array_sort(F.collect_list(F.struct("at", "w"))).alias("w"))
+        merged = [[np.atleast_2d(p).copy() for p in layer] for layer in model.layers]
+        for r in averaged.select("layer", "part", "place", F.col("w.w").alias("w")).toLocalIterator():
+            merged[r["layer"]][r["part"]][r["place"]] = r["w"]
+        model = MLPModel([(W, b[0]) for W, b in merged], n_models, n_fuels)
+        shared.unpersist()
+    return model
 
 
 def r_squared(scored: DataFrame) -> DataFrame:

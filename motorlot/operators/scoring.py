@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from motorlot.functions.text import strip_ws
 from motorlot.operators.features import Encoders, dense_features, encode
+from motorlot.operators.indexing import checked_broadcast
 from motorlot.operators.models import LinearModel, MLPModel
 
 FORM_FIELDS = ["brand", "model", "year", "km", "transmission", "fuel", "class"]
@@ -63,8 +64,8 @@ def encode_requests(validated: DataFrame, enc: Encoders, catalog: DataFrame, fue
         fuels.select(F.col("label").alias("_fv"), F.col("fuel").alias("_stored"))
     ).distinct()
     df = (
-        validated.join(pairs, (F.col("brand") == F.col("_cb")) & (F.col("model") == F.col("_cm")), "left")
-        .join(names, F.lower(F.col("fuel")) == F.col("_fv"), "left")
+        validated.join(checked_broadcast(pairs), (F.col("brand") == F.col("_cb")) & (F.col("model") == F.col("_cm")), "left")
+        .join(checked_broadcast(names), F.lower(F.col("fuel")) == F.col("_fv"), "left")
     )
     ok = F.col("status") == "ok"
     status = (
@@ -97,15 +98,14 @@ def with_dense_features(encoded: DataFrame, enc: Encoders) -> DataFrame:
 
 def predict_prices(encoded: DataFrame, model: LinearModel | MLPModel) -> DataFrame:
     """Price in EGP, exp(y) - 1 of the model's log-price output, for requests with status ok."""
-    return encoded.withColumn(
-        "predicted_price", F.when((F.col("status") == "ok") & F.col("x_num").isNotNull(), F.expm1(model.predict()))
-    )
+    price = F.when((F.col("status") == "ok") & F.col("x_num").isNotNull(), F.expm1("log_price"))
+    return model.score(encoded, "log_price").withColumn("predicted_price", price).drop("log_price")
 
 
 def price_quote(scored: DataFrame, averages: DataFrame) -> DataFrame:
     """Rounded estimate (halves to even) beside the model's rounded mean price, or a no-data message."""
     avg = averages.select(F.col("brand").alias("_ab"), F.col("model").alias("_am"), F.col("avg_price").alias("_avg"))
-    j = scored.join(avg, (F.col("brand") == F.col("_ab")) & (F.col("model") == F.col("_am")), "left")
+    j = scored.join(checked_broadcast(avg), (F.col("brand") == F.col("_ab")) & (F.col("model") == F.col("_am")), "left")
     estimate = F.bround(F.col("predicted_price"), 0).cast("bigint")
     avg_price = F.when(estimate.isNotNull(), F.bround(F.col("_avg"), 0).cast("bigint"))
     message = F.when(

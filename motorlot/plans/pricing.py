@@ -54,16 +54,16 @@ def _test(f: Fitted) -> DataFrame:
 
 
 def fit_linear(f: Fitted) -> models.LinearModel:
-    return models.train_linear(_train(f), f.encoders.n_models, f.encoders.n_fuels)
+    return models.train_linear(_train(f), f.encoders.n_fuels)
 
 
 def predictions(f: Fitted, model: models.LinearModel | models.MLPModel) -> DataFrame:
     """Actual and predicted log price of the hold-out listings."""
-    return _test(f).select("car_id", F.col("label").alias("actual"), model.predict().alias("predicted"))
+    return model.score(_test(f), "predicted").select("car_id", F.col("label").alias("actual"), "predicted")
 
 
-def fit_mlp(f: Fitted, batch_size: int = 32, steps: int = 4_000, seed: int = 0) -> models.MLPModel:
-    return models.train_mlp(_train(f), f.encoders.n_models, f.encoders.n_fuels, steps=steps, batch_size=batch_size, seed=seed)
+def fit_mlp(f: Fitted, batch_size: int = 4, seed: int = 0) -> models.MLPModel:
+    return models.train_mlp(_train(f), f.encoders.n_models, f.encoders.n_fuels, batch_size=batch_size, seed=seed)
 
 
 def catalog(f: Fitted) -> DataFrame:
@@ -115,7 +115,7 @@ def train_linear_price(spark: SparkSession, root: str) -> DataFrame:
     return predictions(f, fit_linear(f))
 
 
-def train_price_mlp(spark: SparkSession, root: str, batch_size: int = 32) -> DataFrame:
+def train_price_mlp(spark: SparkSession, root: str, batch_size: int = 4) -> DataFrame:
     """Neural network fit on log price; predictions for the hold-out listings."""
     f = fit(spark, root)
     return predictions(f, fit_mlp(f, batch_size=batch_size))
@@ -162,7 +162,7 @@ def model_bundle_roundtrip(spark: SparkSession, root: str, path: str | None = No
     return predictions(Fitted(f.modelled, loaded.encoders, test), loaded.linear)
 
 
-def train_price_model(spark: SparkSession, root: str, path: str | None = None, batch_size: int = 32) -> DataFrame:
+def train_price_model(spark: SparkSession, root: str, path: str | None = None, batch_size: int = 4) -> DataFrame:
     """Whole training job: evaluation rows of both models plus the training row count; saves the bundle."""
     f = fit(spark, root)
     path = path or new_work_dir(spark, "bundle")
@@ -219,6 +219,14 @@ def price_quote(spark: SparkSession, root: str) -> DataFrame:
     return scoring.price_quote(scored, b.averages).select("request_id", "estimate", "avg_price", "message")
 
 
+def quote_requests(requests: DataFrame, bundle: Bundle, model: models.LinearModel | models.MLPModel) -> DataFrame:
+    """Status, price estimate and quote text of every request, from a model of the bundle."""
+    validated = scoring.validate_requests(requests)
+    encoded = scoring.encode_requests(validated, bundle.encoders, bundle.catalog, bundle.fuels)
+    quoted = scoring.price_quote(scoring.predict_prices(encoded, model), bundle.averages)
+    return quoted.select("request_id", "status", "predicted_price", "message")
+
+
 def score_requests(
     spark: SparkSession, requests: DataFrame, bundle_path: str, out: str, network: bool = False
 ) -> DataFrame:
@@ -230,10 +238,7 @@ def score_requests(
     model = b.mlp if network else b.linear
     if model is None:
         raise ValueError(f"the bundle in {bundle_path} was saved without a network")
-    validated = scoring.validate_requests(requests)
-    scored = scoring.predict_prices(scoring.encode_requests(validated, b.encoders, b.catalog, b.fuels), model)
-    quotes = scoring.price_quote(scored, b.averages).select("request_id", "status", "predicted_price", "message")
-    quotes.write.mode("overwrite").parquet(out)
+    quote_requests(requests, b, model).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -48,6 +48,12 @@ def state_complete(spark: SparkSession, path: str) -> bool:
     return all(storage.is_complete(spark, f"{path}/{t}") for t in (BODY_TABLE, CLASS_TABLE, FACT_TABLE))
 
 
+def stored_days(spark: SparkSession, state_root: str) -> list[_dt.date]:
+    """The days below ``state_root`` whose three tables committed, in order."""
+    names = [n for n in storage.list_dirs(spark, state_root) if re.fullmatch(r"\d{4}-\d{2}-\d{2}", n)]
+    return [_dt.date.fromisoformat(n) for n in names if state_complete(spark, f"{state_root.rstrip('/')}/{n}")]
+
+
 def latest_state(spark: SparkSession, state_root: str) -> tuple[wh.WarehouseState, _dt.date]:
     """The newest day below ``state_root`` whose three tables committed, and its date."""
     for name in reversed(storage.list_dirs(spark, state_root)):

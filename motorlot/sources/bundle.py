@@ -15,7 +15,7 @@ from motorlot.operators.features import Encoders
 from motorlot.operators.models import LAYER_ROWS, LinearModel, MLPModel
 from motorlot.schemas import struct
 
-_LINEAR = struct("intercept double, w_num array<double>, w_model array<double>, w_fuel array<double>")
+_LINEAR = struct("intercept double, w_num array<double>, w_fuel array<double>")
 _META = struct("as_of_year int, n_models int, n_fuels int")
 _MLP = struct(LAYER_ROWS)
 
@@ -32,7 +32,8 @@ class Bundle:
 
 def save_bundle(spark: SparkSession, b: Bundle, path: str) -> None:
     lin = b.linear
-    spark.createDataFrame([(lin.intercept, lin.w_num, lin.w_model, lin.w_fuel)], _LINEAR).write.mode("overwrite").parquet(f"{path}/linear")
+    spark.createDataFrame([(lin.intercept, lin.w_num, lin.w_fuel)], _LINEAR).write.mode("overwrite").parquet(f"{path}/linear")
+    lin.w_model.write.mode("overwrite").parquet(f"{path}/linear_models")
     e = b.encoders
     spark.createDataFrame([(e.as_of_year, e.n_models, e.n_fuels)], _META).write.mode("overwrite").parquet(f"{path}/meta")
     e.scaler.write.mode("overwrite").parquet(f"{path}/scaler")
@@ -57,7 +58,7 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     )
     layers = spark.read.parquet(f"{path}/mlp").collect()
     return Bundle(
-        linear=LinearModel(lin["intercept"], list(lin["w_num"]), list(lin["w_model"]), list(lin["w_fuel"])),
+        linear=LinearModel(lin["intercept"], list(lin["w_num"]), list(lin["w_fuel"]), spark.read.parquet(f"{path}/linear_models")),
         encoders=enc,
         catalog=spark.read.parquet(f"{path}/catalog"),
         fuels=spark.read.parquet(f"{path}/fuels"),

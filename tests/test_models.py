@@ -58,7 +58,10 @@ def test_mlp_gradient(spark):
         p, _ = models._forward(ls, x, ms, fs, nm)
         return np.mean((p - y) ** 2)
 
-    grads = models._grads(layers, x, ms, fs, y, nm)
+    grads, rows = models._grads(layers, x, ms, fs, y, nm)
+    whole = np.zeros_like(layers[0][0])
+    whole[rows] = grads[0][0]
+    grads[0] = (whole, grads[0][1])
     eps = 1e-6
     for li in range(len(layers)):
         for k in range(2):
@@ -75,18 +78,47 @@ def test_mlp_gradient(spark):
 
 def test_mlp_quality_and_repeatability(spark, fitted):
     lin = models.r_squared(pricing.predictions(fitted, pricing.fit_linear(fitted))).first()["r2"]
-    mlp_a = pricing.predictions(fitted, pricing.fit_mlp(fitted, steps=4_000))
-    r2 = models.r_squared(mlp_a).first()["r2"]
-    assert r2 >= lin - 0.05
-    small = pricing.fit_mlp(fitted, steps=100)
-    again = pricing.fit_mlp(fitted, steps=100)
-    assert all(np.array_equal(a[0], b[0]) for a, b in zip(small.layers, again.layers))
+    train, sizes = fitted.encoded.filter("split = 'train'"), (fitted.encoders.n_models, fitted.encoders.n_fuels)
+    for shard_rows in (100_000, train.count() // 3):
+        model = models.train_mlp(train, *sizes, shard_rows=shard_rows)
+        assert models.r_squared(pricing.predictions(fitted, model)).first()["r2"] >= lin - 0.05
+    small = [models.train_mlp(rows, *sizes, epochs=2, rounds=2, shard_rows=500) for rows in (train, train.repartition(5))]
+    assert all(np.array_equal(a[0], b[0]) for a, b in zip(*(m.layers for m in small)))
+
+
+def test_every_training_row_is_used_once_an_epoch(spark, monkeypatch):
+    """The steps of all shards add up to the epochs over all rows."""
+    rows = [(str(k), [float(k % 7)] * 5, k % 3, 0, 1.0) for k in range(100)]
+    train = spark.createDataFrame(rows, "car_id string, x_num array<double>, model_slot int, fuel_slot int, label double")
+    steps = spark.sparkContext.accumulator(0)
+    descend = models._descend
+
+    def counted(layers, rows, epochs, *rest):
+        steps.add(len(rows) * len(epochs))
+        return descend(layers, rows, epochs, *rest)
+
+    monkeypatch.setattr(models, "_descend", counted)
+    models.train_mlp(train, 3, 1, epochs=5, rounds=2, shard_rows=30)
+    assert steps.value == 5 * len(rows)
+
+
+def test_linear_model_takes_many_model_names(spark):
+    """Twenty thousand names with three cars each, whose prices follow the model exactly."""
+    cars = spark.range(60_000).select(
+        (F.col("id") % 20_000).cast("int").alias("model_slot"),
+        (F.col("id") % 2).cast("int").alias("fuel_slot"),
+        F.array(*[(F.pmod(F.xxhash64("id", F.lit(k)), F.lit(1000)) / 1000).alias("x") for k in range(models.K)]).alias("x_num"),
+    )
+    label = F.col("model_slot") / 1000 + 0.5 * F.col("fuel_slot") + F.get("x_num", F.lit(0)) - 2 * F.get("x_num", F.lit(4))
+    cars = cars.withColumn("label", label)
+    wrong = models.train_linear(cars, 2).score(cars, "predicted").where("not abs(predicted - label) < 1e-6")
+    assert wrong.count() == 0
 
 
 def test_bundle_roundtrip_is_exact(spark, sf01, fitted):
     model = pricing.fit_linear(fitted)
     path = new_work_dir(spark, "test-bundle")
-    b = pricing.build_bundle(spark, sf01, fitted, model, pricing.fit_mlp(fitted, steps=20))
+    b = pricing.build_bundle(spark, sf01, fitted, model, models.train_mlp(fitted.encoded.limit(50), fitted.encoders.n_models, fitted.encoders.n_fuels, epochs=1, rounds=1))
     save_bundle(spark, b, path)
     save_bundle(spark, b, path)
     loaded = load_bundle(spark, path)
