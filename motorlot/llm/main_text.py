@@ -3,7 +3,8 @@
 Every block of text passes points for its length and commas to the elements
 around it, fewer the farther away they are, discounted by the share of its text
 that is links. The element with the most points is the article's container; it
-is kept with those siblings that score well or read like paragraphs. Elements
+is kept with those siblings that score well or are its titles, lists or
+paragraphs. Elements
 that by their tag, role or class hold menus, adverts, forms, comments and the
 like are left out beforehand, unless the article itself stands in them: a page's
 wrapper may be named after the sidebar that it also holds.
@@ -36,6 +37,10 @@ _ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"
 _ENDS = {tag: (frozenset(ended.split()), frozenset(shield.split())) for tag, (ended, shield) in _ENDS.items()}
 _P = (frozenset(["p"]), frozenset("article aside blockquote body div main section table td".split()))
 
+_TITLES = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Parts of an article that may stand beside its container.
+_BESIDE = frozenset("ul ol dl table figure pre blockquote".split())
+
 _LEFT_OUT = frozenset("head nav footer aside form button select dialog object canvas menu".split())
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu".split())
 # Words in class and id that mark parts around an article.
@@ -65,8 +70,11 @@ def _left_out(tag: str, attributes: str, in_article: bool) -> float | None:
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "role" and value in _ROLES or name == "aria-hidden" and value == "true":
             return 0.0
-        if name in ("class", "id"):
+        # Headings and paragraphs are text, and their ids are anchors; so are most ids in an article.
+        if name == "class" and tag not in _TITLES or name == "id" and tag not in _TITLES and tag != "p":
             for word in value.split():
+                if name == "id" and in_article and not _AROUND.fullmatch(word):
+                    continue
                 if _AROUND.search(word) or not in_article and re.search(r"(?<![a-z])header(?![a-z])", word):
                     shares.append(1.0 if _HOLDS.match(word) else 0.0 if _NOTICE.search(word) else 0.1)
     return min(shares, default=None)
@@ -215,10 +223,13 @@ def extract_main_text(page: str | None) -> str:
     kept = [best]
     if tree.tags[best] != "article":
         for k in range(1, len(tree.tags)):
-            if tree.parents[k] == tree.parents[best] and k != best and score.get(k, 0) >= 0.2 * score[best]:
-                kept.append(k)
+            if tree.parents[k] == tree.parents[best] and k != best:
+                listed = tree.tags[k] in _BESIDE and linked.get(k, 1) < 0.25 * chars.get(k, 0)
+                if listed or score.get(k, 0) >= 0.2 * score[best]:
+                    kept.append(k)
         for block, text, links in blocks:
-            if tree.parents[block] == tree.parents[best] and tree.tags[block] == "p" and links < 0.25 * len(text):
+            own = tree.tags[block] == "p" or tree.tags[block] in _TITLES
+            if own and tree.parents[block] == tree.parents[best] and links < 0.25 * len(text):
                 kept.append(block)
     return " ".join(text for block, text, _ in blocks if any(k <= block < tree.ends[k] for k in kept))
 

@@ -1,14 +1,16 @@
 """Quality rules whose cutoffs are chosen under a guaranteed limit on false rejections.
 
 Every text gets simple counts (words, symbols, repeated lines, repeated word
-windows, capitals). Rules compare ratios of these counts with a cutoff per
-length band. Labelled good texts that pass the base rules serve as a holdout:
-a cutoff is allowed only if an exact binomial test shows, at the corrected
-level, that it rejects no more than the allowed share of good texts of the
-band. Cutoffs are tested from the loosest to the strictest and testing stops at
-the first failure, so the level needs correcting only for the number of rules
-and bands. Among allowed cutoffs the loosest one that rejects the most labelled
-bad texts is taken. A rule without an allowed cutoff rejects nothing.
+windows, capitals). A third of the labelled good texts that pass the base rules
+shows how high each ratio of these counts gets in a length band. A text's score
+is its largest ratio, measured by these heights, so one cutoff a band serves all
+rules. The other labelled texts are the holdout: a cutoff is allowed only if an
+exact binomial test shows, at the corrected level, that it rejects no more than
+the allowed share of the band's good texts. Cutoffs are tested from the loosest
+to the strictest and testing stops at the first failure, so the level needs
+correcting only for the number of bands. Among allowed cutoffs the loosest one
+that rejects the most labelled bad texts is taken. A band without an allowed
+cutoff, such as one with under about 200 good texts, rejects nothing more.
 """
 
 from __future__ import annotations
@@ -27,12 +29,14 @@ ship_by_value(__name__)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks")
 # Share of good texts that all rules together may reject in a band, and the
-# probability that this fails for any rule or band.
+# probability that this fails for any band.
 MAX_FALSE_REJECTION = 0.02
 FAILURE_PROBABILITY = 0.05
 # Upper ends of the length bands in words; the last band is open.
 BANDS = (200, 1000)
-# Cutoffs that are tried for every ratio, loosest first.
+# Least height of a ratio, for bands whose good texts have none of it.
+MIN_HEIGHT = 0.001
+# Cutoffs that are tried for the score, loosest first.
 CUTOFFS = tuple(round(2 * 0.9**k, 6) for k in range(60))
 
 _WORD = byte_table(r"[^\x20\x09-\x0D]")
@@ -129,7 +133,7 @@ def at_most(k: int, n: int, p: float) -> float:
 
 
 def choose_cutoff(good: list[int], bad: list[int], n_good: int, share: float, level: float) -> float | None:
-    """The cutoff for one rule and band, or None; ``good[i]`` and ``bad[i]`` texts exceed ``CUTOFFS[i]``."""
+    """The cutoff for one band, or None; ``good[i]`` and ``bad[i]`` texts exceed ``CUTOFFS[i]``."""
     best = None
     for i, cutoff in enumerate(CUTOFFS):
         if good[i] > share * n_good or at_most(good[i], n_good, share) > level:
@@ -147,29 +151,29 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame) -> dict[tuple[str, int],
     """
     known = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     ratios = _ratios()
-    rows = measured.where("not base_failed").select("doc_id", _band().alias("band"), *(r.alias(f"r_{k}") for k, r in ratios.items()))
-    # For each ratio, how many cutoffs a text exceeds: the cutoffs shrink, so it exceeds all after the first one.
-    exceeded = [F.expr(f"size(filter(array({', '.join(f'{c}D' for c in CUTOFFS)}), c -> r_{k} > c))").alias(k) for k in ratios]
-    placed = rows.join(known, "doc_id").select("band", "label", *exceeded)
-    counts: dict = {}
-    texts: dict = {}
-    folded = placed.select("band", "label", F.explode(F.array(*(F.struct(F.lit(k).alias("rule"), F.col(k).alias("n")) for k in ratios))).alias("r"))
-    for row in folded.groupBy("band", "label", "r.rule", "r.n").count().collect():
-        key = (row.rule, row.band, row.label)
-        texts[key] = texts.get(key, 0) + row["count"]
-        over = counts.setdefault(key, [0] * len(CUTOFFS))
-        for i in range(len(CUTOFFS) - row.n, len(CUTOFFS)):
-            over[i] += row["count"]
-    tests = len(ratios) * (len(BANDS) + 1)
-    none = [0] * len(CUTOFFS)
+    rows = measured.where("not base_failed").select("doc_id", _band().alias("band"), *(r.alias(k) for k, r in ratios.items()))
+    for_heights = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    rows = rows.join(known, "doc_id").withColumn("for_heights", for_heights)
+
+    highest = rows.where("for_heights and label = 1").groupBy("band").agg(*(F.greatest(F.max(k), F.lit(MIN_HEIGHT)).alias(k) for k in ratios))
+    heights = {row.band: {k: row[k] for k in ratios} for row in highest.collect()}
+    if not heights:
+        return {}
+    scores = F.coalesce(*(F.when(F.col("band") == band, F.greatest(*(F.col(k) / h for k, h in own.items()))) for band, own in heights.items()))
+    # How many cutoffs a text exceeds: they shrink, so it exceeds all after the first one.
+    exceeded = F.expr(f"size(filter(array({', '.join(f'{c}D' for c in CUTOFFS)}), c -> score > c))")
+    placed = rows.where("not for_heights").withColumn("score", scores).where("score is not null").groupBy("band", "label", exceeded.alias("n")).count()
+    over = {(band, label): [0] * (len(CUTOFFS) + 1) for band in heights for label in (0, 1)}
+    for row in placed.collect():
+        # The last place counts all texts.
+        for i in range(len(CUTOFFS) - row.n, len(CUTOFFS) + 1):
+            over[row.band, row.label][i] += row["count"]
     chosen = {}
-    for rule in ratios:
-        for band in range(len(BANDS) + 1):
-            good, bad = (counts.get((rule, band, label), none) for label in (1, 0))
-            n = texts.get((rule, band, 1), 0)
-            cutoff = choose_cutoff(good, bad, n, MAX_FALSE_REJECTION / len(ratios), FAILURE_PROBABILITY / tests) if n else None
-            if cutoff is not None:
-                chosen[rule, band] = cutoff
+    for band, own in heights.items():
+        *good, n = over[band, 1]
+        cutoff = choose_cutoff(good, over[band, 0], n, MAX_FALSE_REJECTION, FAILURE_PROBABILITY / (len(BANDS) + 1)) if n else None
+        if cutoff is not None:
+            chosen |= {(rule, band): cutoff * height for rule, height in own.items()}
     return chosen
 
 
