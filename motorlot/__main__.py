@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from motorlot.plans import analysis, crawl, jobs, landing, market, pricing, warehouse
+from motorlot.plans import analysis, crawl, history, jobs, landing, market, pricing, warehouse
 from motorlot.session import build_session
 
-MODULES = [analysis, warehouse, landing, crawl, pricing, market, jobs]
+MODULES = [analysis, warehouse, landing, crawl, pricing, market, history, jobs]
 
 
 def available_jobs() -> dict:

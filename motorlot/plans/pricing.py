@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from motorlot.operators import features as fx
 from motorlot.operators import models, reports, scoring
+from motorlot.operators.stats import exact_quantiles
 from motorlot.plans.frames import analysis_frames
 from motorlot.session import ensure_checkpoint_dir, new_work_dir
 from motorlot.sources import tables
@@ -66,6 +67,28 @@ def fit_mlp(f: Fitted, batch_size: int = 4, seed: int = 0) -> models.MLPModel:
     return models.train_mlp(_train(f), f.encoders.n_models, f.encoders.n_fuels, batch_size=batch_size, seed=seed)
 
 
+def price_factors(f: Fitted, share: float = 0.8, folds: int = 5) -> DataFrame:
+    """Factors low and high around an estimate that hold ``share`` of asking prices between them.
+
+    They are quantiles of price over estimate for training cars, each estimated by
+    a model fitted on the other folds, since a model is too sure of its own cars.
+    """
+    train = _train(f).withColumn("fold", F.pmod(F.xxhash64("car_id"), F.lit(folds)))
+    errors = None
+    for k in range(folds):
+        model = models.train_linear(train.where(F.col("fold") != k), f.encoders.n_fuels)
+        part = model.score(train.where(F.col("fold") == k), "y").select((F.col("label") - F.col("y")).alias("error"))
+        errors = part if errors is None else errors.unionByName(part)
+    cuts = exact_quantiles(errors, "error", {"low": (1 - share) / 2, "high": (1 + share) / 2})
+    return cuts.select(F.exp(F.least("low", F.lit(0.0))).alias("low"), F.exp(F.greatest("high", F.lit(0.0))).alias("high"))
+
+
+def with_range(scored: DataFrame, estimate: str, factors: DataFrame) -> DataFrame:
+    """Add ``low`` and ``high``, the likely price range around the column ``estimate``."""
+    one = factors.select("low").scalar(), factors.select("high").scalar()
+    return scored.withColumns({name: F.col(estimate) * factor for name, factor in zip(("low", "high"), one)})
+
+
 def catalog(f: Fitted) -> DataFrame:
     """One serving row per training listing with its brand rank and model slot."""
     ranks = f.encoders.ranks.select("brand", "brand_rank")
@@ -242,6 +265,24 @@ def score_requests(
     return spark.read.parquet(out)
 
 
+def price_ranges(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Estimates of the hold-out cars with a range that holds four of five asking prices.
+
+    The range is saved with the serving bundle, and one for every valid request
+    is written beside it.
+    """
+    f, out = fit(spark, root), out or new_work_dir(spark, "price-ranges")
+    bundle = build_bundle(spark, root, f, fit_linear(f))
+    bundle.ranges = price_factors(f)
+    save_bundle(spark, bundle, f"{out}/bundle")
+    loaded = load_bundle(spark, f"{out}/bundle")
+    quotes = quote_requests(tables.requests(spark, root), loaded, loaded.linear).where("status = 'ok'")
+    asked = with_range(quotes, "predicted_price", loaded.ranges).select("request_id", F.col("predicted_price").alias("estimate"), "low", "high")
+    asked.write.mode("overwrite").parquet(f"{out}/requests")
+    scored = loaded.linear.score(_test(f), "y").withColumn("estimate", F.expm1("y"))
+    return with_range(scored, "estimate", loaded.ranges).select("car_id", "price", "estimate", "low", "high")
+
+
 def batch_price_quotes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Train and save the bundle, then score all requests with the saved bundle."""
     out = out or new_work_dir(spark, "quotes")

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from motorlot.operators.features import Encoders
 from motorlot.operators.models import LAYER_ROWS, LinearModel, MLPModel
 from motorlot.schemas import struct
+from motorlot.sources import storage
 
 _LINEAR = struct("intercept double, w_num array<double>, w_fuel array<double>")
 _META = struct("as_of_year int, n_models int, n_fuels int")
@@ -28,6 +29,7 @@ class Bundle:
     fuels: DataFrame
     averages: DataFrame
     mlp: MLPModel | None = None
+    ranges: DataFrame | None = None  # low, high: factors around an estimate of the linear model
 
 
 def save_bundle(spark: SparkSession, b: Bundle, path: str) -> None:
@@ -45,6 +47,10 @@ def save_bundle(spark: SparkSession, b: Bundle, path: str) -> None:
     spark.createDataFrame(b.mlp.to_rows() if b.mlp is not None else [], _MLP).write.mode("overwrite").parquet(f"{path}/mlp")
 
 
+    if b.ranges is not None:
+        b.ranges.write.mode("overwrite").parquet(f"{path}/ranges")
+
+
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     lin = spark.read.parquet(f"{path}/linear").first()
     meta = spark.read.parquet(f"{path}/meta").first()
@@ -64,4 +70,5 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
         fuels=spark.read.parquet(f"{path}/fuels"),
         averages=spark.read.parquet(f"{path}/averages"),
         mlp=MLPModel.from_rows(layers, meta["n_models"], meta["n_fuels"]) if layers else None,
+        ranges=spark.read.parquet(f"{path}/ranges") if storage.is_complete(spark, f"{path}/ranges") else None,
     )
