@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs are chosen under a guaranteed limit on false rejections.
 
 Every text gets simple counts (words, symbols, repeated lines, repeated word
-windows, capitals). A third of the labelled good texts that pass the base rules
+windows, capitals). A fifth of the labelled good texts that pass the base rules
 shows how high each ratio of these counts gets in a length band. A text's score
 is its largest ratio, measured by these heights, so one cutoff a band serves all
 rules. The other labelled texts are the holdout: a cutoff is allowed only if an
@@ -10,7 +10,7 @@ the allowed share of the band's good texts. Cutoffs are tested from the loosest
 to the strictest and testing stops at the first failure, so the level needs
 correcting only for the number of bands. Among allowed cutoffs the loosest one
 that rejects the most labelled bad texts is taken. A band without an allowed
-cutoff, such as one with under about 200 good texts, rejects nothing more.
+cutoff, such as one with under about 250 good texts, rejects nothing more.
 """
 
 from __future__ import annotations
@@ -152,7 +152,7 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame) -> dict[tuple[str, int],
     known = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     ratios = _ratios()
     rows = measured.where("not base_failed").select("doc_id", _band().alias("band"), *(r.alias(k) for k, r in ratios.items()))
-    for_heights = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    for_heights = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     rows = rows.join(known, "doc_id").withColumn("for_heights", for_heights)
 
     highest = rows.where("for_heights and label = 1").groupBy("band").agg(*(F.greatest(F.max(k), F.lit(MIN_HEIGHT)).alias(k) for k in ratios))
