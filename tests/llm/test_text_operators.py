@@ -99,18 +99,29 @@ def test_a_line_as_long_as_a_passage_counts_by_itself(stored):
 def test_line_runs_match_brute_force(stored, ends):
     rng = random.Random(3)
     rows = [(k, ends[k % len(ends)].join(rng.choice(["a", "b", "c", "", " d"]) + str(rng.randrange(6)) for _ in range(rng.randrange(12)))) for k in range(60)]
-    for length in (1, 2, 3):
+    for length, size in ((1, 0), (2, 0), (3, 0), (2, 5), (1, 7)):
         seen, expected = set(), {}
         for k, text in rows:
             lines, gone = text.split("\n"), set()
             at = [i for i, line in enumerate(lines) if line.strip()]
-            for i in range(len(at) - length + 1):
-                run = tuple(lines[j].strip() for j in at[i : i + length])
-                gone |= set(at[i : i + length]) if run in seen else set()
-                seen.add(run)
+            for i in range(len(at)):
+                run = ()
+                for j in range(i, len(at)):  # every run that starts here, the longest earlier one last
+                    run += (lines[at[j]].strip(),)
+                    if run in seen and len(run) >= length and len("".join(run)) >= size:
+                        gone |= set(at[i : j + 1])
+                    seen.add(run)
             expected[k] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
-        found = line_runs.remove_repeated_lines(stored(rows), length).collect()
+        found = line_runs.remove_repeated_lines(stored(rows), length, size).collect()
         assert {r.doc_id: r.text for r in found} == expected
+        assert all(r.n_removed == r.n_lines - len(expected[r.doc_id].split("\n")) for r in found if expected[r.doc_id])
+
+
+def test_short_code_lines_stay_and_long_copies_go(stored):
+    code = "\n".join(f"made up statement {k}" for k in range(300))
+    texts = ["a\n}\nend", "b\n}\nend", code, f"c\n{code}\n}}\nend", "same\n" * 200, "same\n" * 90]
+    found = {r.doc_id: r.text for r in line_runs.remove_repeated_lines(stored(list(enumerate(texts)))).collect()}
+    assert found == dict(enumerate([*texts[:3], "c\n}\nend", "same\n", ""]))
 
 
 def test_repeated_passage_is_cut_from_later_documents(stored):
