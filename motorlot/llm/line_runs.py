@@ -82,13 +82,14 @@ def later_copies(levels: list[DataFrame], min_lines: int) -> DataFrame | None:
             after = levels[k].select("row", F.col("pos").alias("next"), "rank")
             inside = found.withColumn("next", F.col("pos") + F.col("length")).join(after, ["row", "next"], "left")
             members = members.union(inside.select(members.columns))
-        # Stored, so that the join reads plain shuffles, whose large partitions Spark can split.
         members = materialize(members, "members")
         keys = ["first", "length", "rank"]
         inner = members.where("rank is not null").groupBy(*keys).agg(F.min(place).alias("head"), F.count("*").alias("n")).where("n > 1")
+        # Stored, so that the join reads plain shuffles, whose large partitions Spark can split.
+        inner = materialize(inner.drop("n"), "inner")
         stays = F.when(F.col("head").isNull() | (F.col("head") == place), F.struct("first", "length"))
         moves = F.when(F.col("head").isNotNull(), F.struct(F.col("head").alias("first"), (F.col("length") + (1 << k)).alias("length")))
-        dealt = members.join(inner.drop("n"), keys, "left").select("row", "pos", "passage", F.explode(F.array(stays, moves)).alias("node"))
+        dealt = members.join(inner, keys, "left").select("row", "pos", "passage", F.explode(F.array(stays, moves)).alias("node"))
         found = materialize(dealt.where("node.length > 0").select("row", "pos", "passage", "node.*"), "intervals")
     if found is None:
         return None
