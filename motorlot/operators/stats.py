@@ -45,13 +45,18 @@ def value_counts(df: DataFrame, value: str, groups: list[str]) -> DataFrame:
     return df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w"))
 
 
-def ranked_values(df: DataFrame, value: str, groups: list[str]) -> DataFrame:
-    """Stored value counts with ``_cum``, their inclusive running total in ``value`` order, and the group's total ``n``."""
+def ranked_values(df: DataFrame, value: str, groups: list[str], distinct: bool = False) -> DataFrame:
+    """Stored value counts with ``_cum``, their inclusive running total in ``value`` order, and the group's total ``n``.
+
+    With ``distinct`` each value of a group counts once.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = value_counts(df, value, groups).repartitionByRange(n_parts, *groups, value)
-    ranged = counts.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    counts = value_counts(df, value, groups)
+    if distinct:
+        counts = counts.withColumn("_w", F.lit(1).cast("long"))
+    ranged = counts.repartitionByRange(n_parts, *groups, value).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     local_w = Window.partitionBy("_pid", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_run", F.sum("_w").over(local_w))
     # One row per partition and group.
@@ -119,8 +124,7 @@ def numeric_summary(df: DataFrame, column: str) -> DataFrame:
         F.max("v").alias("max"),
     )
     q = quantiles_of(ranked, "v", QUARTILES, [], method="lower")
-    for name in QUARTILES:
-        moments = moments.withColumn(name, q.select(name).scalar())
+    moments = moments.withColumn("_q", q.select(F.struct(*QUARTILES)).scalar()).select("*", "_q.*")
     return moments.select(
         F.lit(column).alias("column_name"),
         "count",
@@ -152,7 +156,11 @@ def approx_quartiles(df: DataFrame, column: str, accuracy: int = 10_000) -> Data
 
 def histogram(values: DataFrame, max_bins: int = 50) -> DataFrame:
     """Equal-width bins per series, Freedman-Diaconis bin count capped at ``max_bins``."""
-    ranked = ranked_values(values, "v", ["series"])
+    return histogram_of(ranked_values(values, "v", ["series"]), max_bins)
+
+
+def histogram_of(ranked: DataFrame, max_bins: int = 50) -> DataFrame:
+    """The bins, as ``histogram`` gives them, of series that ``ranked_values`` stored."""
     edges = ranked.groupBy("series").agg(F.min("v").alias("min"), F.max("v").alias("max"))
     st = quantiles_of(ranked, "v", QUARTILES, ["series"]).join(checked_broadcast(edges), "series")
     h = F.lit(2.0) * (F.col("q3") - F.col("q1")) * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3.0))
@@ -192,14 +200,19 @@ def histogram(values: DataFrame, max_bins: int = 50) -> DataFrame:
 
 
 def density_curve(values: DataFrame, points: int = 200) -> DataFrame:
-    """Gaussian kernel density on an even grid from min to max, Scott's bandwidth s * n^(-1/5).
+    """Gaussian kernel density on an even grid from min to max, Scott's bandwidth s * n^(-1/5)."""
+    ensure_checkpoint_dir(values.sparkSession)
+    return density_of(value_counts(values, "v", ["series"]).checkpoint(eager=True), points)
+
+
+def density_of(vc: DataFrame, points: int = 200) -> DataFrame:
+    """The curves, as ``density_curve`` gives them, of stored value counts (series, v, _w).
 
     Each distinct value adds its weighted kernel to every grid point (an
     array per value, exploded and summed with map-side combining), so no
     value list is gathered in one place.
     """
-    ensure_checkpoint_dir(values.sparkSession)
-    vc = value_counts(values, "v", ["series"]).checkpoint(eager=True)
+    vc = vc.select("series", "v", "_w")
     w, v = F.col("_w"), F.col("v")
     means = vc.groupBy("series").agg((F.sum(w * v) / F.sum(w)).alias("mean"))
     st = vc.join(checked_broadcast(means), "series").groupBy("series").agg(
@@ -228,7 +241,11 @@ def density_curve(values: DataFrame, points: int = 200) -> DataFrame:
 
 def box_stats(values: DataFrame, groups: list[str]) -> DataFrame:
     """Interpolated quartiles, whiskers at the last values within 1.5 IQR, and outlier counts."""
-    ranked = ranked_values(values, "v", groups)
+    return box_stats_of(ranked_values(values, "v", groups), groups)
+
+
+def box_stats_of(ranked: DataFrame, groups: list[str]) -> DataFrame:
+    """The box statistics, as ``box_stats`` gives them, of values that ``ranked_values`` stored."""
     q = quantiles_of(ranked, "v", QUARTILES, groups)
     iqr = F.col("q3") - F.col("q1")
     fences = q.drop("n").withColumns({"_flo": F.col("q1") - 1.5 * iqr, "_fhi": F.col("q3") + 1.5 * iqr})
@@ -253,11 +270,10 @@ def price_spread(capped: DataFrame, distinct_prices: bool = True) -> DataFrame:
         capped.select(F.lit("fuel").alias("by_column"), F.col("fuel").alias("group_value"), "price"),
     ]
     v = parts[0].unionByName(parts[1]).unionByName(parts[2]).select("by_column", "group_value", F.col("price").alias("v"))
-    if distinct_prices:
-        v = v.distinct()
     # A NULL group value is a group of its own: carry it as a flagged key.
     v = v.withColumn("_gnull", F.col("group_value").isNull()).withColumn("_g", F.coalesce("group_value", F.lit("")))
-    out = box_stats(v, ["by_column", "_gnull", "_g"])
+    groups = ["by_column", "_gnull", "_g"]
+    out = box_stats_of(ranked_values(v, "v", groups, distinct=distinct_prices), groups)
     return out.select(
         "by_column", F.when(~F.col("_gnull"), F.col("_g")).alias("group_value"), "n", "q1", "median", "q3", "lo", "hi", "n_outliers"
     )

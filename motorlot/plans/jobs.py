@@ -40,7 +40,8 @@ def market_analysis(spark: SparkSession, root: str, out: str | None = None, stat
     clean = materialize(frames_of(view, tables.cities(spark, root), last).clean, "clean-listings")
     capped = cleaning.cap_price(clean)
     modelled = cleaning.drop_new_car_noise(capped)
-    series = materialize(stats.series_frame({"clean": clean, "capped": capped, "modelled": modelled}), "series")
+    series = stats.series_frame({"clean": clean, "capped": capped, "modelled": modelled})
+    ranked = materialize(stats.ranked_values(series, "v", ["series"]), "ranked-series")
     outputs = {
         "clean_listings": clean,
         "brand_share": reports.brand_share(clean),
@@ -56,9 +57,9 @@ def market_analysis(spark: SparkSession, root: str, out: str | None = None, stat
         "price_outliers": cleaning.price_outliers(clean),
         "price_pairs": cleaning.price_pairs(modelled),
         "numeric_summary": stats.numeric_summary(clean, "price").unionByName(stats.numeric_summary(modelled, "km")),
-        "histogram": stats.histogram(series),
-        "density_curve": stats.density_curve(series),
-        "box_stats": stats.box_stats(series, ["series"]),
+        "histogram": stats.histogram_of(ranked),
+        "density_curve": stats.density_of(ranked),
+        "box_stats": stats.box_stats_of(ranked, ["series"]),
         "price_spread": stats.price_spread(capped),
         "price_correlation": stats.price_correlation(modelled),
         "model_counts": reports.model_counts(view),

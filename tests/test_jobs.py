@@ -16,7 +16,7 @@ def same(a, b):
 def test_market_analysis_tables(spark, sf001):
     manifest = {r["table_name"]: r for r in jobs.market_analysis(spark, sf001).collect()}
     assert len(manifest) == 21
-    for name in ("brand_share", "governorate_share", "category_counts", "numeric_summary", "model_counts"):
+    for name in ("brand_share", "governorate_share", "category_counts", "numeric_summary", "model_counts", "histogram", "box_stats"):
         written = spark.read.parquet(manifest[name]["path"])
         assert same(written, getattr(analysis, name)(spark, sf001)), name
         assert manifest[name]["rows"] == written.count()
