@@ -129,6 +129,10 @@ class MLPModel:
         return encoded.withColumn(name, F.pandas_udf(run, "double")("x_num", "model_slot", "fuel_slot"))
 
 
+_DECAY = 0.9, 0.999  # of Adam's moments
+_NUMBERS = np.arange(K)
+
+
 def _first_layer(W, x_num, ms, fs, K_, nm):
     return x_num @ W[:K_] + W[K_ + ms] + W[K_ + nm + fs]
 
@@ -139,55 +143,90 @@ def _forward(layers, x_num, ms, fs, nm):
     h = _first_layer(W0, x_num, ms, fs, K, nm) + b0
     for W, b in layers[1:]:
         a = np.maximum(h, 0.0)
-        acts.append((h, a))
-        h = a @ W + b
+        acts.append(a)
+        h = a @ W
+        h += b
     return h[:, 0], acts
 
 
 def _grads(layers, x_num, ms, fs, y, nm):
     """Gradients of the squared error; those of the first layer as its rows for numbers, slot rows and their numbers."""
     pred, acts = _forward(layers, x_num, ms, fs, nm)
-    g = (2.0 / len(y)) * (pred - y)[:, None]
+    g = ((2.0 / len(y)) * (pred - y))[:, None]
+    ones = np.ones(len(y))
     grads = [None] * len(layers)
     for li in range(len(layers) - 1, 0, -1):
-        h, a = acts[li - 1]
-        grads[li] = (a.T @ g, g.sum(axis=0))
-        g = (g @ layers[li][0].T) * (h > 0)
-    rows, place = np.unique(np.concatenate([np.arange(K), K + ms, K + nm + fs]), return_inverse=True)
-    first = np.zeros((len(rows), g.shape[1]))
-    first[:K] = x_num.T @ g
-    np.add.at(first, place[K:], np.concatenate([g, g]))
-    grads[0] = (first, g.sum(axis=0))
-    return grads, rows
+        a = acts[li - 1]
+        grads[li] = (a.T @ g, ones @ g)
+        g = g @ layers[li][0].T
+        g *= np.sign(a)
+    slots = np.concatenate([ms, nm + fs])
+    order = slots.argsort(kind="stable")
+    ordered = slots[order]
+    new = np.ones(len(slots), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    start = new.nonzero()[0]
+    by_slot = np.add.reduceat(g[order % len(y)], start)
+    grads[0] = (np.concatenate([x_num.T @ g, by_slot]), ones @ g)
+    return grads, np.concatenate([_NUMBERS, K + ordered[start]])
+
+
+def _adam(state: np.ndarray, gradient: np.ndarray, rate: float, eps: float) -> None:
+    """One step in place; ``state`` has weights and the decaying sums of gradients and of their squares."""
+    weights, mean, square = state
+    mean *= _DECAY[0]
+    mean += gradient
+    square *= _DECAY[1]
+    gradient *= gradient
+    square += gradient
+    np.sqrt(square, out=gradient)
+    gradient += eps
+    np.divide(mean, gradient, out=gradient)
+    gradient *= rate
+    weights -= gradient
 
 
 def _descend(layers, rows: pd.DataFrame, epochs: range, seed: int, batch_size: int, lr: float, total: int, nm: int):
     """Adam over shuffled mini-batches for some of ``total`` epochs, in which the rate falls to zero.
 
     A step touches only the first layer's rows of the names in its batch, so
-    that its cost doesn't grow with the number of names.
+    that its cost doesn't grow with the number of names. These are copied behind all
+    other weights, which lie in one array, and updated with them: batches are
+    small, so the number of array operations decides the time.
     """
-    layers = [(W.copy(), b.copy()) for W, b in layers]
-    moments = [[(np.zeros_like(p), np.zeros_like(p)) for p in layer] for layer in layers]
     rows = rows.sort_values("car_id", kind="mergesort")
     x_num = np.stack(rows["x_num"].to_numpy()).astype(np.float64)
     ms, fs = rows["model_slot"].to_numpy(np.int64), rows["fuel_slot"].to_numpy(np.int64)
     y = rows["label"].to_numpy(np.float64)
+
+    first = np.zeros((3, *layers[0][0].shape))  # weights and both moments, as in state
+    first[0] = layers[0][0]
+    rest = [layers[0][1], *(p for layer in layers[1:] for p in layer)]
+    ends = np.cumsum([p.size for p in rest]).tolist()
+    width, shared = first.shape[2], ends[-1]
+    state = np.zeros((3, shared + (K + 2 * batch_size) * width))
+    state[0, :shared] = np.concatenate([p.ravel() for p in rest])
+    views = [part.reshape(p.shape) for part, p in zip(np.split(state[0], ends), rest)]
+    layers = list(zip([first[0], *views[1::2]], views[::2]))
+
     rng = np.random.default_rng([seed, epochs.start])
-    b1, b2, eps, t = 0.9, 0.999, 1e-7, 0
+    (b1, b2), t = _DECAY, 0
+    scale = math.sqrt(1 - b2)
     for epoch in epochs:
         order = rng.permutation(len(y))
+        shuffled = x_num[order], ms[order], fs[order], y[order]
         for begin in range(0, len(y), batch_size):
-            idx, t = order[begin : begin + batch_size], t + 1
-            grads, touched = _grads(layers, x_num[idx], ms[idx], fs[idx], y[idx], nm)
-            rate = lr * (1 - (epoch + begin / len(y)) / total) * np.sqrt(1 - b2**t) / (1 - b1**t)
-            for li, layer in enumerate(layers):
-                for k, gradient in enumerate(grads[li]):
-                    at = touched if li == k == 0 else slice(None)
-                    m, v = moments[li][k]
-                    m[at] = b1 * m[at] + (1 - b1) * gradient
-                    v[at] = b2 * v[at] + (1 - b2) * gradient**2
-                    layer[k][at] -= rate * m[at] / (np.sqrt(v[at]) + eps)
+            t += 1
+            grads, touched = _grads(layers, *(c[begin : begin + batch_size] for c in shuffled), nm)
+            (named, bias), *others = grads
+            gradient = np.concatenate([bias, *(p.ravel() for layer in others for p in layer), named.ravel()])
+            now = state[:, : len(gradient)]
+            now[:, shared:] = first.take(touched, axis=1).reshape(3, -1)
+            rate = lr * (1 - (epoch + begin / len(y)) / total) * math.sqrt(1 - b2**t) / (1 - b1**t)
+            _adam(now, gradient, rate * (1 - b1) / scale, 1e-7 / scale)
+            if t % 1024 == 0:  # fading moments would end as subnormal numbers, which are slow
+                now[1:][np.abs(now[1:]) < 1e-200] = 0
+            first[:, touched] = now[:, shared:].reshape(3, -1, width)
     return layers
 
 
@@ -203,6 +242,11 @@ def _init_layers(width_in: int, hidden, mean_label: float, seed: int):
     return layers
 
 
+def _each_in_a_task(dealt: DataFrame, shards: int):
+    """Rows grouped by shard, each shard in a task of its own; a hash would put several into one and none into others."""
+    return dealt.repartitionById(shards, "shard").groupBy("shard")
+
+
 def train_mlp(
     train: DataFrame,
     n_models: int,
@@ -241,7 +285,7 @@ def train_mlp(
             flat = [(li, k, place, values) for li, layer in enumerate(fitted) for k, p in enumerate(layer) for place, values in enumerate(np.atleast_2d(p))]
             return pd.DataFrame([(*f[:3], (f[3] * len(rows)).tolist(), len(rows)) for f in flat], columns=["layer", "part", "place", "w", "n"])
 
-        copies = dealt.groupBy("shard").applyInPandas(run, "layer int, part int, place int, w array<double>, n long")
+        copies = _each_in_a_task(dealt, shards).applyInPandas(run, "layer int, part int, place int, w array<double>, n long")
         # Decimal sums are the same in any order, so that training is repeatable.
         each = copies.select("layer", "part", "place", "n", F.posexplode("w").alias("at", "w")).groupBy("layer", "part", "place", "at")
         averaged = each.agg((F.sum(F.col("w").cast("decimal(28,14)")).cast("double") / F.sum("n")).alias("w")).groupBy("layer", "part", "place").agg(F.array_sort(F.collect_list(F.struct("at", "w"))).alias("w"))

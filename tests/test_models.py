@@ -102,6 +102,23 @@ def test_every_training_row_is_used_once_an_epoch(spark, monkeypatch):
     assert steps.value == 5 * len(rows)
 
 
+def test_each_shard_trains_in_a_task_of_its_own(spark, monkeypatch):
+    """More shards than shuffle partitions; the hex digits of the sum count the shards of each task."""
+    rows = [(str(k), [float(k % 7)] * 5, k % 3, 0, 1.0) for k in range(240)]
+    train = spark.createDataFrame(rows, "car_id string, x_num array<double>, model_slot int, fuel_slot int, label double")
+    tasks = spark.sparkContext.accumulator(0)
+
+    def counted(layers, rows, *rest):
+        from pyspark import TaskContext
+
+        tasks.add(16 ** TaskContext.get().partitionId())
+        return layers
+
+    monkeypatch.setattr(models, "_descend", counted)
+    models.train_mlp(train, 3, 1, epochs=1, rounds=1, shard_rows=20)
+    assert f"{tasks.value:x}".strip("0").count("1") == 12 and set(f"{tasks.value:x}") <= {"0", "1"}
+
+
 def test_linear_model_takes_many_model_names(spark):
     """Twenty thousand names with three cars each, whose prices follow the model exactly."""
     cars = spark.range(60_000).select(
