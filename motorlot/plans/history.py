@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlot.operators.history import next_changes, versions
+from motorlot.operators.history import current_versions, next_changes, versions
 from motorlot.plans import warehouse as wp
 from motorlot.schemas import FACT, FACT_COLUMNS, struct
 from motorlot.session import new_work_dir
@@ -32,17 +32,19 @@ def folded_days(spark: SparkSession, history: str) -> list[_dt.date]:
     return [_dt.date.fromisoformat(n) for n in complete]
 
 
-def _read(spark: SparkSession, history: str, days: list[_dt.date]) -> DataFrame:
+def _read(spark: SparkSession, history: str, days: list[_dt.date]) -> tuple[DataFrame, DataFrame]:
+    """The versions that the days opened and closed."""
+
     def table(name, schema):
         paths = [f"{history}/{day}/{name}" for day in days]
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
-    return versions(table("opened", _OPENED), table("closed", _CLOSED))
+    return table("opened", _OPENED), table("closed", _CLOSED)
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
     """Every version of every car: car_id, valid_from, valid_to and its values."""
-    return _read(spark, history, folded_days(spark, history))
+    return versions(*_read(spark, history, folded_days(spark, history)))
 
 
 def fold_state(spark: SparkSession, history: str, fact: DataFrame, day: _dt.date) -> None:
@@ -51,7 +53,7 @@ def fold_state(spark: SparkSession, history: str, fact: DataFrame, day: _dt.date
     if days and day < days[-1]:
         raise ValueError(f"{day} is older than {days[-1]}, the newest state in {history}")
     before = [d for d in days if d < day]
-    current = _read(spark, history, before).where("valid_to is null")
+    current = current_versions(*_read(spark, history, before))
     opened, closed = next_changes(current, fact, day, before[-1] if before else None)
     opened.write.mode("overwrite").parquet(f"{history}/{day}/opened")
     closed.write.mode("overwrite").parquet(f"{history}/{day}/closed")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from motorlot.operators import extract, models
 from motorlot.plans import history, market, pricing
 from motorlot.plans import warehouse as wp
+from motorlot.schemas import FACT
 from motorlot.session import new_work_dir
 from motorlot.sources import tables
 
@@ -69,6 +70,23 @@ def test_backtest_prices_each_days_new_cars(spark, odd, states):
     assert models.r_squared(logs).first()["r2"] > 0.75
 
 
+def test_a_state_is_read_once_to_fold_it_in(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    folder = new_work_dir(spark, "test-history")
+    for day, price in ((1, 5), (2, 6)):
+        cars = [(str(k), *[price if f.name == "price" and k < 3 else None for f in FACT.fields[1:]]) for k in range(10)]
+        fact = spark.createDataFrame(cars, FACT).mapInArrow(counted, FACT)
+        history.fold_state(spark, folder, fact, dt.date(2023, 11, day))
+        assert read.value == 10 * day
+    assert history.read_history(spark, folder).count() == 13
+
+
 def test_ranges_hold_four_of_five_prices(spark, sf01):
     out = new_work_dir(spark, "test-ranges")
     cars = pricing.price_ranges(spark, sf01, out).toPandas()
