@@ -160,16 +160,16 @@ def find_leaks(automaton: Automaton, first: np.ndarray, hashes: np.ndarray) -> t
     return hit, items
 
 
-def _item_blocks(items: DataFrame) -> Iterator[list[tuple[str | None, str]]]:
-    """Test items (id, text) in blocks for one automaton each; only one block is in memory at a time."""
+def _item_blocks(items: DataFrame) -> Iterator[tuple[list[tuple[str | None, str]], bool]]:
+    """Test items (id, text) in blocks for one automaton each, and whether a block is the last; only one is in memory at a time."""
     block, size = [], 0
     for row in items.select("item_id", "text").where("text is not null").toLocalIterator():
         if size >= AUTOMATON_WORDS:
-            yield block
+            yield block, False
             block, size = [], 0
         block.append((None if row.item_id is None else str(row.item_id), row.text))
         size += len(row.text.split())
-    yield block
+    yield block, True
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame, with_text: bool = True) -> DataFrame:
@@ -184,18 +184,27 @@ def remove_leaks(docs: DataFrame, items: DataFrame, with_text: bool = True) -> D
     ``docs`` named like a result, or ``hits``, are replaced.
     """
     docs = docs.drop(*_FOUND)
-    for k, block in enumerate(_item_blocks(items)):
-        docs = _read_texts(materialize(docs, "leaks") if k else docs, build_automaton(block))
-    kept = [c for c in docs.columns if c not in _FOUND]
-    return _cut_texts(docs).drop("hits") if with_text else docs.select(*(c for c in kept if c != "text"), *_FOUND[:-1])
+    for k, (block, last) in enumerate(_item_blocks(items)):
+        docs = _read_texts(materialize(docs, "leaks") if k else docs, build_automaton(block), cut=last and with_text)
+    return docs.drop("hits") if with_text else docs.drop("hits", "text")
 
 
 # What a reading finds: counts, items, and the leaked words as pairs of first and last word number.
 _FOUND = ("n_words", "n_hit", "leaked_items", "hits")
 
 
-def _read_texts(docs: DataFrame, automaton: Automaton) -> DataFrame:
-    """Read the documents through one automaton, adding to what earlier readings found."""
+def _without(data: np.ndarray, text: np.ndarray, starts: np.ndarray, ends: np.ndarray, hits: np.ndarray) -> str:
+    """A text, given by its bounds in ``data``, without the bytes from the first to the last word of every hit."""
+    edges = np.concatenate([text[:1], np.stack([starts[hits[::2]], ends[hits[1::2]]], axis=1).ravel(), text[1:]])
+    return b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])).decode()
+
+
+def _read_texts(docs: DataFrame, automaton: Automaton, cut: bool) -> DataFrame:
+    """Read the documents through one automaton, adding to what earlier readings found.
+
+    With ``cut`` the texts lose all hits in the same pass, since a second one would
+    need further Python workers beside these.
+    """
     # Plain collections, since executors may not have this package.
     shared = docs.sparkSession.sparkContext.broadcast(vars(automaton))
     later = "hits" in docs.columns
@@ -204,7 +213,8 @@ def _read_texts(docs: DataFrame, automaton: Automaton) -> DataFrame:
         automaton = Automaton(**shared.value)
         for batch in text_blocks(batches):
             columns = dict(zip(batch.schema.names, batch.columns))
-            _, _, first, hashes = _words(*utf8(columns["text"]))
+            data, offsets = utf8(columns["text"])
+            starts, ends, first, hashes = _words(data, offsets)
             hit, items = find_leaks(automaton, first, hashes)
             leaked = [items.get(k, set()) for k in range(batch.num_rows)]
             if later:
@@ -218,6 +228,11 @@ def _read_texts(docs: DataFrame, automaton: Automaton) -> DataFrame:
             for k in np.flatnonzero(n_hit).tolist():
                 edge = np.diff(np.concatenate([[0], hit[first[k] : first[k + 1]].view(np.int8), [0]]))
                 hits[k] = np.stack([np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1], axis=1).ravel()
+            if cut and n_hit.any():
+                texts = columns["text"].to_pylist()
+                for k in np.flatnonzero(n_hit).tolist():
+                    texts[k] = _without(data, offsets[k : k + 2], starts[first[k] :], ends[first[k] :], hits[k])
+                columns["text"] = pa.array(texts, pa.string())
             columns |= {
                 "n_words": pa.array(np.diff(first), pa.int64()),
                 "n_hit": pa.array(n_hit, pa.int64()),
@@ -228,21 +243,3 @@ def _read_texts(docs: DataFrame, automaton: Automaton) -> DataFrame:
 
     found = {"n_words": "long", "n_hit": "long", "leaked_items": "array<string>", "hits": "array<int>"}
     return docs.mapInArrow(read, docs.schema if later else widened(docs.schema, **found))
-
-
-def _cut_texts(docs: DataFrame) -> DataFrame:
-    """Remove the bytes from the first to the last word of every hit; other texts stay as they are."""
-
-    def cut(batches):
-        for batch in text_blocks(batches):
-            texts = batch.column("text").to_pylist()
-            for k, pairs in enumerate(batch.column("hits").to_pylist()):
-                if pairs:
-                    data, offsets = utf8(pa.array([texts[k]]))
-                    starts, ends, _, _ = _words(data, offsets)
-                    edges = [0, *(int(x) for a, b in zip(pairs[::2], pairs[1::2]) for x in (starts[a], ends[b])), len(data)]
-                    texts[k] = b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])).decode()
-            at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", pa.array(texts, pa.string()))
-
-    return docs.mapInArrow(cut, docs.schema)

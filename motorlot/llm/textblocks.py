@@ -22,7 +22,7 @@ from motorlot.executors import ship_by_value
 ship_by_value(__name__)
 
 # Bytes of text handled at once; a block needs about 40 bytes of memory per byte.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)

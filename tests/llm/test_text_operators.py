@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from motorlot.llm import (
@@ -21,6 +23,7 @@ from motorlot.llm import (
     quality_rules,
     sentence_spans,
     shards,
+    textblocks,
 )
 from motorlot.llm.components import connected_components
 
@@ -251,6 +254,24 @@ def test_leaks_match_brute_force(stored, monkeypatch, block):
         assert found[k].text.split() == [w for i, w in enumerate(text.split()) if i not in hit]
 
 
+def test_leaks_are_found_and_cut_in_one_pass(stored):
+    """A second pass would hold as many Python workers again in an executor's memory."""
+    items = stored([(1, EN)], "item_id long, text string")
+    plan = decontaminate.remove_leaks(stored(ODD), items)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+def test_word_blocks_take_little_memory():
+    """Blocks of long and short texts are hashed within 50 MB, whatever the batch holds."""
+    batch = pa.RecordBatch.from_pydict({"text": [EN * 40] * 4000})
+    tracemalloc.start()
+    for block in textblocks.text_blocks([batch]):
+        decontaminate._words(*textblocks.utf8(block.column("text")))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50_000_000
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav><div class="sidebar"><p>One, two, three.</div>
     <div id=content><h2>Title</h2><p>First, <b>bo</b>ld &amp;  plain.<p title="a>b">Second,<br>long, line.<script>x</script>
