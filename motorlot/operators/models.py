@@ -130,7 +130,9 @@ class MLPModel:
 
 
 _DECAY = 0.9, 0.999  # of Adam's moments
-_NUMBERS = np.arange(K)
+_PRECISION = np.float32  # of training, as is usual for networks; weights are stored and used in double precision
+_STACK = 8  # networks that train side by side in a task,
+_STACKED_ROWS = 10_000  # if each has at least so many rows
 
 
 def _first_layer(W, x_num, ms, fs, K_, nm):
@@ -149,26 +151,55 @@ def _forward(layers, x_num, ms, fs, nm):
     return h[:, 0], acts
 
 
+def _joined(layers, names) -> list[np.ndarray]:
+    """Each layer as one array with its bias; of the first layer's names only those at the rows ``names``."""
+    (W, b), *others = layers
+    return [np.concatenate([b[None], W[:K], W[names]]), *(np.concatenate([W, b[None]]) for W, b in others)]
+
+
+def _parted(joined) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The weights and bias of each layer of ``_joined``."""
+    first, *others = joined
+    return [(first[1:], first[0]), *((p[:-1], p[-1]) for p in others)]
+
+
+def _inputs(x_num, ms, fs):
+    """What batches feed to a joined first layer that holds the names of each of their cars, and what leads its gradient back.
+
+    Cars of a batch with the same name have a row each, and all of these get the whole gradient of the name.
+    """
+    one = np.ones((*ms.shape, 1), x_num.dtype)
+    own = np.broadcast_to(np.eye(ms.shape[-1], dtype=x_num.dtype), (*ms.shape, ms.shape[-1]))
+    same = ((slots[..., None] == slots[..., None, :]).astype(x_num.dtype) for slots in (ms, fs))
+    return np.concatenate([one, x_num, own, own], -1), np.concatenate([one, x_num, *same], -1)
+
+
+def _backpropagate(weights, grads, forth, back, y, share) -> None:
+    """Fill ``grads`` with the gradients of joined layers, for one network or a stack of them with a batch each.
+
+    ``share`` is what each car's error counts.
+    """
+    acts, h = [], forth @ weights[0]
+    for W in weights[1:]:
+        a = np.ones((*h.shape[:-1], h.shape[-1] + 1), h.dtype)
+        np.maximum(h, 0, out=a[..., :-1])
+        acts.append(a)
+        h = a @ W
+    g = (h - y) * share
+    for a, W, grad in zip(acts[::-1], weights[:0:-1], grads[:0:-1]):
+        np.matmul(a.swapaxes(-1, -2), g, out=grad)
+        g = g @ W[..., :-1, :].swapaxes(-1, -2)
+        g *= np.sign(a[..., :-1])
+    np.matmul(back.swapaxes(-1, -2), g, out=grads[0])
+
+
 def _grads(layers, x_num, ms, fs, y, nm):
-    """Gradients of the squared error; those of the first layer as its rows for numbers, slot rows and their numbers."""
-    pred, acts = _forward(layers, x_num, ms, fs, nm)
-    g = ((2.0 / len(y)) * (pred - y))[:, None]
-    ones = np.ones(len(y))
-    grads = [None] * len(layers)
-    for li in range(len(layers) - 1, 0, -1):
-        a = acts[li - 1]
-        grads[li] = (a.T @ g, ones @ g)
-        g = g @ layers[li][0].T
-        g *= np.sign(a)
-    slots = np.concatenate([ms, nm + fs])
-    order = slots.argsort(kind="stable")
-    ordered = slots[order]
-    new = np.ones(len(slots), bool)
-    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
-    start = new.nonzero()[0]
-    by_slot = np.add.reduceat(g[order % len(y)], start)
-    grads[0] = (np.concatenate([x_num.T @ g, by_slot]), ones @ g)
-    return grads, np.concatenate([_NUMBERS, K + ordered[start]])
+    """Gradients of one batch's mean squared error; those of the first layer as some of its rows and their numbers."""
+    names = np.concatenate([K + ms, K + nm + fs])
+    weights = _joined(layers, names)
+    grads = [np.empty_like(W) for W in weights]
+    _backpropagate(weights, grads, *_inputs(x_num, ms, fs), y[:, None], 2 / len(y))
+    return _parted(grads), np.concatenate([np.arange(K), names])
 
 
 def _adam(state: np.ndarray, gradient: np.ndarray, rate: float, eps: float) -> None:
@@ -189,45 +220,71 @@ def _adam(state: np.ndarray, gradient: np.ndarray, rate: float, eps: float) -> N
 def _descend(layers, rows: pd.DataFrame, epochs: range, seed: int, batch_size: int, lr: float, total: int, nm: int):
     """Adam over shuffled mini-batches for some of ``total`` epochs, in which the rate falls to zero.
 
-    A step touches only the first layer's rows of the names in its batch, so
-    that its cost doesn't grow with the number of names. These are copied behind all
-    other weights, which lie in one array, and updated with them: batches are
-    small, so the number of array operations decides the time.
+    Batches are small, so the number of array operations decides the time. Many
+    rows therefore train a stack of up to ``_STACK`` networks, one batch each in the same
+    operations. Every epoch deals all rows anew among them and ends with their average.
+
+    A step touches only the first layer's rows of the names in its batches, so
+    that its cost doesn't grow with the number of names. These are copied beside the
+    other weights, which lie in one array, and updated with them.
     """
     rows = rows.sort_values("car_id", kind="mergesort")
-    x_num = np.stack(rows["x_num"].to_numpy()).astype(np.float64)
+    x_num = np.stack(rows["x_num"].to_numpy()).astype(_PRECISION)
     ms, fs = rows["model_slot"].to_numpy(np.int64), rows["fuel_slot"].to_numpy(np.int64)
-    y = rows["label"].to_numpy(np.float64)
-
-    first = np.zeros((3, *layers[0][0].shape))  # weights and both moments, as in state
-    first[0] = layers[0][0]
-    rest = [layers[0][1], *(p for layer in layers[1:] for p in layer)]
-    ends = np.cumsum([p.size for p in rest]).tolist()
-    width, shared = first.shape[2], ends[-1]
-    state = np.zeros((3, shared + (K + 2 * batch_size) * width))
-    state[0, :shared] = np.concatenate([p.ravel() for p in rest])
-    views = [part.reshape(p.shape) for part, p in zip(np.split(state[0], ends), rest)]
-    layers = list(zip([first[0], *views[1::2]], views[::2]))
+    y = rows["label"].to_numpy(_PRECISION)[:, None]
+    seen, slots = np.unique(np.stack([ms, nm + fs], 1), return_inverse=True)
+    slots = slots.reshape(-1, 2)
+
+    stack = min(max(len(y) // _STACKED_ROWS, 1), _STACK)
+    joined = _joined(layers, np.full(2 * batch_size, K))
+    ends = np.cumsum([stack * p.size for p in joined]).tolist()
+    state, gradient = np.zeros((3, ends[-1]), _PRECISION), np.zeros(ends[-1], _PRECISION)
+
+    def by_layer(flat):
+        parts = np.split(flat, ends[:-1], axis=-1)
+        return [part.reshape(*flat.shape[:-1], stack, *p.shape) for part, p in zip(parts, joined)]
+
+    states, weights, grads = by_layer(state), by_layer(state[0]), by_layer(gradient)
+    for W, p in zip(weights, joined):
+        W[:] = p
+    used = states[0][:, :, 1 + K :]
+    names = np.zeros((3, stack, len(seen), used.shape[-1]), _PRECISION)  # weights and both moments, as in state
+    names[0] = layers[0][0][K + seen]
+    by_name = names.reshape(3, -1, used.shape[-1])
 
     rng = np.random.default_rng([seed, epochs.start])
     (b1, b2), t = _DECAY, 0
     scale = math.sqrt(1 - b2)
+    each = stack * batch_size
+    steps = math.ceil(len(y) / each)
+    real = (np.arange(steps * each) < len(y)).reshape(steps, stack, batch_size, 1)
+    share = (2 * real / np.maximum(real.sum(axis=2, keepdims=True), 1)).astype(_PRECISION)
     for epoch in epochs:
         order = rng.permutation(len(y))
-        shuffled = x_num[order], ms[order], fs[order], y[order]
-        for begin in range(0, len(y), batch_size):
+        # The last batches are filled up with a car that counts nothing there.
+        order = np.append(order, np.full(steps * each - len(y), order[-1])).reshape(steps, stack, batch_size)
+        forth, back = _inputs(x_num[order], ms[order], fs[order])
+        actual = y[order]
+        places = slots[order].swapaxes(2, 3).reshape(steps, stack, -1) + len(seen) * np.arange(stack)[:, None]
+        for step, at in enumerate(places):
             t += 1
-            grads, touched = _grads(layers, *(c[begin : begin + batch_size] for c in shuffled), nm)
-            (named, bias), *others = grads
-            gradient = np.concatenate([bias, *(p.ravel() for layer in others for p in layer), named.ravel()])
-            now = state[:, : len(gradient)]
-            now[:, shared:] = first.take(touched, axis=1).reshape(3, -1)
-            rate = lr * (1 - (epoch + begin / len(y)) / total) * math.sqrt(1 - b2**t) / (1 - b1**t)
-            _adam(now, gradient, rate * (1 - b1) / scale, 1e-7 / scale)
-            if t % 1024 == 0:  # fading moments would end as subnormal numbers, which are slow
-                now[1:][np.abs(now[1:]) < 1e-200] = 0
-            first[:, touched] = now[:, shared:].reshape(3, -1, width)
-    return layers
+            used[:] = by_name.take(at, axis=1)
+            _backpropagate(weights, grads, forth[step], back[step], actual[step], share[step])
+            rate = lr * (1 - (epoch + step * each / len(y)) / total) * math.sqrt(1 - b2**t) / (1 - b1**t)
+            _adam(state, gradient, rate * (1 - b1) / scale, 1e-7 / scale)
+            if t % 128 == 0:  # fading moments would end as subnormal numbers, which are slow
+                state[1:][np.abs(state[1:]) < 1e-30] = 0
+            by_name[:, at] = used
+        if stack > 1:
+            for part in states:
+                part[:] = part.mean(axis=1, keepdims=True)
+            # A name's weights count by its cars, so that copies without any don't hold it back.
+            cars = np.bincount(places.ravel(), minlength=stack * len(seen)).reshape(stack, -1)
+            names[:] = np.einsum("kcnw,cn->knw", names, (cars / cars.sum(axis=0)).astype(_PRECISION))[:, None]
+    (W, b), *others = _parted([W[0].astype(np.float64) for W in weights])
+    first = layers[0][0].copy()
+    first[:K], first[K + seen] = W[:K], names[0, 0]
+    return [(first, b), *others]
 
 
 def _init_layers(width_in: int, hidden, mean_label: float, seed: int):

@@ -1,6 +1,7 @@
 """Price models: split laws, OLS against numpy, gradient check, quality law, bundle round trip."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +120,18 @@ def test_each_shard_trains_in_a_task_of_its_own(spark, monkeypatch):
     assert f"{tasks.value:x}".strip("0").count("1") == 12 and set(f"{tasks.value:x}") <= {"0", "1"}
 
 
+def test_many_rows_train_networks_side_by_side(monkeypatch):
+    """Six networks share the operations of a step, every batch still has four cars, and their average fits."""
+    rng, n, steps, adam = np.random.default_rng(0), 60_000, [], models._adam
+    rows = pd.DataFrame({"car_id": np.arange(n).astype(str), "x_num": list(rng.normal(size=(n, models.K))), "model_slot": rng.integers(0, 50, n), "fuel_slot": rng.integers(0, 2, n)})
+    rows["label"] = 12 + 0.3 * rows["x_num"].str[0] + rows["model_slot"] / 50
+    monkeypatch.setattr(models, "_adam", lambda *args: steps.append(1) or adam(*args))
+    layers = models._descend(models._init_layers(models.K + 52, (100, 70, 35), 12.0, 0), rows, range(2), 0, 4, 4e-3, 2, 50)
+    assert len(steps) == 2 * n / 4 / 6
+    predicted, _ = models._forward(layers, np.stack(rows["x_num"]), rows["model_slot"].to_numpy(), rows["fuel_slot"].to_numpy(), 50)
+    assert np.mean((predicted - rows["label"]) ** 2) < 0.01 * rows["label"].var()
+
+
 def test_linear_model_takes_many_model_names(spark):
     """Twenty thousand names with three cars each, whose prices follow the model exactly."""
     cars = spark.range(60_000).select(
