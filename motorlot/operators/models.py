@@ -321,7 +321,8 @@ def train_mlp(
     Rows are dealt to shards of about ``shard_rows`` by a hash of their id. In each
     of ``rounds`` every shard trains a copy of the network on its own rows for the
     round's share of the epochs, in a task of its own. The copies are averaged on
-    the executors, weighted by their rows, and only the averaged weights reach the driver.
+    the executors, weighted by their rows, or for the weights of a name by its rows.
+    Only the averaged weights reach the driver.
     """
     ship_by_value(__name__)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
@@ -339,8 +340,13 @@ def train_mlp(
 
         def run(rows: pd.DataFrame) -> pd.DataFrame:
             fitted = _descend(shared.value, rows, part, seed, batch_size, lr, epochs, n_models)
-            flat = [(li, k, place, values) for li, layer in enumerate(fitted) for k, p in enumerate(layer) for place, values in enumerate(np.atleast_2d(p))]
-            return pd.DataFrame([(*f[:3], (f[3] * len(rows)).tolist(), len(rows)) for f in flat], columns=["layer", "part", "place", "w", "n"])
+            cars = np.bincount(np.concatenate([K + rows["model_slot"], K + n_models + rows["fuel_slot"]]), minlength=len(fitted[0][0]))
+            cars[:K] = len(rows)
+            flat = [
+                (li, k, place, values, int(cars[place]) if (li, k) == (0, 0) else len(rows))
+                for li, layer in enumerate(fitted) for k, p in enumerate(layer) for place, values in enumerate(np.atleast_2d(p))
+            ]
+            return pd.DataFrame([(*at, (values * n).tolist(), n) for *at, values, n in flat if n], columns=["layer", "part", "place", "w", "n"])
 
         copies = _each_in_a_task(dealt, shards).applyInPandas(run, "layer int, part int, place int, w array<double>, n long")
         # Decimal sums are the same in any order, so that training is repeatable.

@@ -132,6 +132,23 @@ def test_many_rows_train_networks_side_by_side(monkeypatch):
     assert np.mean((predicted - rows["label"]) ** 2) < 0.01 * rows["label"].var()
 
 
+def test_a_name_is_averaged_over_the_shards_that_have_it(spark, monkeypatch):
+    """Ten shards, of which one has the only car of a name."""
+    rows = [(str(k), [0.0] * 5, int(k == 7), 0, 1.0) for k in range(100)]
+    train = spark.createDataFrame(rows, "car_id string, x_num array<double>, model_slot int, fuel_slot int, label double")
+    first = models.K
+
+    def learned(layers, rows, *rest):
+        (W, b), *others = layers
+        W = W.copy()
+        W[first + rows["model_slot"]] = 5.0
+        return [(W, b), *others]
+
+    monkeypatch.setattr(models, "_descend", learned)
+    model = models.train_mlp(train, 2, 1, epochs=1, rounds=1, shard_rows=10)
+    assert np.allclose(model.layers[0][0][first : first + 2], 5.0)
+
+
 def test_linear_model_takes_many_model_names(spark):
     """Twenty thousand names with three cars each, whose prices follow the model exactly."""
     cars = spark.range(60_000).select(
