@@ -130,7 +130,6 @@ class MLPModel:
 
 
 _DECAY = 0.9, 0.999  # of Adam's moments
-_PRECISION = np.float32  # of training, as is usual for networks; weights are stored and used in double precision
 _STACK = 8  # networks that train side by side in a task,
 _STACKED_ROWS = 10_000  # if each has at least so many rows
 
@@ -223,22 +222,25 @@ def _descend(layers, rows: pd.DataFrame, epochs: range, seed: int, batch_size: i
     Batches are small, so the number of array operations decides the time. Many
     rows therefore train a stack of up to ``_STACK`` networks, one batch each in the same
     operations. Every epoch deals all rows anew among them and ends with their average.
+    Stacks train in single precision, which halves the memory that a step goes through;
+    for a network alone that would save little.
 
     A step touches only the first layer's rows of the names in its batches, so
     that its cost doesn't grow with the number of names. These are copied beside the
     other weights, which lie in one array, and updated with them.
     """
+    stack = min(max(len(rows) // _STACKED_ROWS, 1), _STACK)
+    precision = np.float32 if stack > 1 else np.float64
     rows = rows.sort_values("car_id", kind="mergesort")
-    x_num = np.stack(rows["x_num"].to_numpy()).astype(_PRECISION)
+    x_num = np.stack(rows["x_num"].to_numpy()).astype(precision)
     ms, fs = rows["model_slot"].to_numpy(np.int64), rows["fuel_slot"].to_numpy(np.int64)
-    y = rows["label"].to_numpy(_PRECISION)[:, None]
+    y = rows["label"].to_numpy(precision)[:, None]
     seen, slots = np.unique(np.stack([ms, nm + fs], 1), return_inverse=True)
     slots = slots.reshape(-1, 2)
 
-    stack = min(max(len(y) // _STACKED_ROWS, 1), _STACK)
     joined = _joined(layers, np.full(2 * batch_size, K))
     ends = np.cumsum([stack * p.size for p in joined]).tolist()
-    state, gradient = np.zeros((3, ends[-1]), _PRECISION), np.zeros(ends[-1], _PRECISION)
+    state, gradient = np.zeros((3, ends[-1]), precision), np.zeros(ends[-1], precision)
 
     def by_layer(flat):
         parts = np.split(flat, ends[:-1], axis=-1)
@@ -248,7 +250,7 @@ def _descend(layers, rows: pd.DataFrame, epochs: range, seed: int, batch_size: i
     for W, p in zip(weights, joined):
         W[:] = p
     used = states[0][:, :, 1 + K :]
-    names = np.zeros((3, stack, len(seen), used.shape[-1]), _PRECISION)  # weights and both moments, as in state
+    names = np.zeros((3, stack, len(seen), used.shape[-1]), precision)  # weights and both moments, as in state
     names[0] = layers[0][0][K + seen]
     by_name = names.reshape(3, -1, used.shape[-1])
 
@@ -258,7 +260,7 @@ def _descend(layers, rows: pd.DataFrame, epochs: range, seed: int, batch_size: i
     each = stack * batch_size
     steps = math.ceil(len(y) / each)
     real = (np.arange(steps * each) < len(y)).reshape(steps, stack, batch_size, 1)
-    share = (2 * real / np.maximum(real.sum(axis=2, keepdims=True), 1)).astype(_PRECISION)
+    share = (2 * real / np.maximum(real.sum(axis=2, keepdims=True), 1)).astype(precision)
     for epoch in epochs:
         order = rng.permutation(len(y))
         # The last batches are filled up with a car that counts nothing there.
@@ -280,7 +282,7 @@ def _descend(layers, rows: pd.DataFrame, epochs: range, seed: int, batch_size: i
                 part[:] = part.mean(axis=1, keepdims=True)
             # A name's weights count by its cars, so that copies without any don't hold it back.
             cars = np.bincount(places.ravel(), minlength=stack * len(seen)).reshape(stack, -1)
-            names[:] = np.einsum("kcnw,cn->knw", names, (cars / cars.sum(axis=0)).astype(_PRECISION))[:, None]
+            names[:] = np.einsum("kcnw,cn->knw", names, (cars / cars.sum(axis=0)).astype(precision))[:, None]
     (W, b), *others = _parted([W[0].astype(np.float64) for W in weights])
     first = layers[0][0].copy()
     first[:K], first[K + seen] = W[:K], names[0, 0]
