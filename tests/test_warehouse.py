@@ -64,6 +64,18 @@ def test_two_day_cases(spark, two_days):
     assert sorted(classes)[:2] == [0, 1]
 
 
+def test_staging_sorts_by_car_before_date(spark):
+    """Dates have few values, so a sort that begins with them compares most rows as a whole."""
+    raw = spark.createDataFrame(
+        [("7", dt.date(2024, 1, d), dt.date(2023, 12, 1), i, "90") for d in (1, 2) for i in (0, 1)],
+        "car_id string, snapshot_date date, ad_date date, indx int, price string",
+    )
+    staged = wh.stage_listings(raw, columns=["car_id", "ad_date", "price"])
+    assert sorted(tuple(r) for r in staged.collect()) == [(dt.date(2024, 1, d), "7", dt.date(2023, 12, 1), 90) for d in (1, 2)]
+    sorts = re.findall(r"Sort \[(\w+)#", staged._jdf.queryExecution().executedPlan().toString())
+    assert sorts and set(sorts) == {"car_id"}
+
+
 def test_modal_and_unanimous_ties(spark):
     obs = spark.createDataFrame([(D1, 1, "A", "M", "sedan"), (D1, 2, "A", "M", "sedan"), (D1, 3, "A", "M", "SUV"),
                                  (D1, 4, "B", "N", "sedan"), (D1, 5, "B", "N", "SUV")], OBS)
